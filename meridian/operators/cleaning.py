@@ -54,9 +54,14 @@ def find_duplicates(df: DataFrame, keys: Sequence[str], count_col: str = "dupe_c
     are aggregated and joined back null-safely, so hot keys are combined
     map-side.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
-    cond = [df[k].eqNullSafe(counts[k]) for k in keys]
-    return df.join(counts, cond, "inner").select(*[df[c] for c in df.columns], counts[count_col])
+    renamed = [f"_k{i}" for i in range(len(keys))]
+    counts = (
+        df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
+        .agg(F.count(F.lit(1)).alias(count_col))
+        .where(F.col(count_col) > 1)
+    )
+    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
+    return df.join(counts, cond, "inner").drop(*renamed)
 
 
 def cleaned_tokens(c: Column | str) -> Column:
