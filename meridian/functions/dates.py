@@ -10,14 +10,14 @@ from meridian.functions.text import col_of
 
 def parse_mdy(c: Column | str) -> Column:
     """``MM/DD/YYYY`` text to a date."""
-    return F.try_to_date(col_of(c), F.lit("MM/dd/yyyy"))
+    return F.try_to_date(col_of(c), "MM/dd/yyyy")
 
 
 def parse_iso_or_mdy(c: Column | str) -> Column:
     """ISO (``2003-01-04...``) or ``MM/DD/YYYY`` text to a date."""
     c = col_of(c)
     return F.coalesce(
-        F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")),
+        F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"),
         parse_mdy(c),
     )
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.numbers import safe_div, whole_number
-from meridian.operators.cleaning import find_duplicates
 from meridian.operators.ranking import keep_extreme
 from meridian.operators.summaries import missing_values, profile_columns
 from meridian.session import run_dir
@@ -162,9 +161,3 @@ def profile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_titles_job(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_titles(read_table(spark, folder, "industry_titles"))
-
-
-def duplicate_inspections_job(spark: SparkSession, folder: str) -> DataFrame:
-    raw = read_table(spark, folder, "inspections")
-    return find_duplicates(raw, ["camis", "inspection_date"]).select(
-        "camis", "inspection_date", "violation_code", "grade", "score", "dupe_count")

@@ -55,3 +55,16 @@ def local_session(cores: int = 8, partitions: int = 8) -> SparkSession:
         .config("spark.driver.memory", os.environ.get("MERIDIAN_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
+
+
+def checkpointed(df):
+    """Reliably checkpoint ``df`` into the shared checkpoint folder.
+
+    Used before loops that reuse one small derived table many times: the
+    lineage is cut, and a lost executor recomputes nothing before it.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
