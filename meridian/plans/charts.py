@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from meridian.functions.numbers import round_half_even, safe_div
 from meridian.operators.cleaning import clean_strings
 from meridian.operators.ranking import flag_extreme, keep_extreme, overall
+from meridian.operators.summaries import audit_nulls
 from meridian.operators.windows import longest_true_run, step_runs
-from meridian.sources.tables import read_table
+from meridian.session import run_dir
+from meridian.sources.tables import read_table, write_table
 
 TITLE_COLS = ("show_title", "season_title")
 
@@ -34,6 +36,34 @@ def _country(spark: SparkSession, folder: str) -> DataFrame:
     return chart_rows(read_table(spark, folder, "country_weekly"))
 
 
+def _one_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the smallest show title wins (non-null first), then the other columns."""
+    rest = [c for c in rows.columns if c not in keys and c != "show_title"]
+    order = F.struct(F.col("show_title").isNull().alias("_null"), F.col("show_title").alias("_t"),
+                     *[F.col(c).alias(f"_o_{c}") for c in rest], F.struct(*rows.columns).alias("_row"))
+    return rows.groupBy(*keys).agg(F.min(order).alias("_m")).select("_m._row.*")
+
+
+def clean_global(raw: DataFrame) -> DataFrame:
+    """The global list, one row per week, category and rank, with whole-minute runtimes."""
+    cleaned = clean_strings(raw, trim=TITLE_COLS).distinct()
+    one = _one_per_key(cleaned, ["week", "category", "weekly_rank"])
+    return one.select("week", "category", "weekly_rank", "show_title", "season_title", "weekly_hours_viewed",
+                      "runtime", round_half_even(F.col("runtime") * 60).cast("long").alias("runtime_minutes"),
+                      "weekly_views", "cumulative_weeks_in_top_10")
+
+
+COUNTRY_TRIM = ("show_title", "season_title", "country_name")
+
+
+def clean_country(raw: DataFrame) -> DataFrame:
+    """The per-market lists, one row per market, week, category and rank."""
+    cleaned = clean_strings(raw, trim=COUNTRY_TRIM, token_cols=COUNTRY_TRIM).distinct()
+    one = _one_per_key(cleaned, ["country_name", "week", "category", "weekly_rank"])
+    return one.select("country_name", "country_iso2", "week", "category", "weekly_rank", "show_title",
+                      "season_title", "cumulative_weeks_in_top_10")
+
+
 # --- per-market lists ------------------------------------------------------
 
 
@@ -208,3 +238,20 @@ def audience_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
     return title_scorecard(_global(spark, folder))
+
+
+def load_global_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and store the global list; store the null audit of the raw list beside it."""
+    raw = read_table(spark, folder, "global_weekly")
+    base = run_dir(spark, "global_chart")
+    clean = clean_global(raw)
+    write_table(audit_nulls(raw), f"{base}/null_audit")
+    return write_table(clean, f"{base}/table").select(*clean.columns)
+
+
+def load_country_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and store the per-market lists, partitioned by the year of the week."""
+    clean = clean_country(read_table(spark, folder, "country_weekly"))
+    base = run_dir(spark, "country_chart")
+    stored = write_table(clean.withColumn("week_year", F.year("week")), f"{base}/table", ["week_year"])
+    return stored.select(*clean.columns)
