@@ -31,8 +31,8 @@ def lenient_double(c: Column | str) -> Column:
 
 
 def lenient_int(c: Column | str) -> Column:
-    """Whole-number part of a lenient parse, so ``2.7`` gives 2."""
-    return F.floor(lenient_double(c)).try_cast("int")
+    """Whole-number part of a lenient parse, truncated toward zero: ``2.7`` gives 2, ``-2.7`` gives -2."""
+    return lenient_double(c).try_cast("int")
 
 
 def whole_number(c: Column | str) -> Column:
