@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meridian.functions.dates import parse_mdy
 from meridian.functions.numbers import inv_logit, normal_pdf, normal_upper_tail, row_mean, safe_div
 from meridian.operators.cleaning import find_duplicates, first_per_key
+from meridian.operators.dip import dip_test
 from meridian.operators.models import fit_logit
 from meridian.operators.ranking import overall
 from meridian.operators.stats import quantiles, rescale_min_max, standardize
@@ -265,6 +266,18 @@ def score_density(clean: DataFrame, points: int = 512) -> DataFrame:
                        safe_div(F.col("_k"), F.col("n") * F.col("bandwidth")).alias("density"), "bandwidth")
 
 
+def score_dip(clean: DataFrame, reps: int = 2000, seed: int = 20250101) -> DataFrame:
+    """Dip test of unimodality of scores per grade and per district, with simulated p-values.
+
+    ``grouping`` says which split a row belongs to (``grade`` or
+    ``district``) and ``group`` names the grade or district.
+    """
+    by_grade = clean.select(F.lit("grade").alias("grouping"), F.col("grade").alias("group"), "score")
+    by_district = clean.where(F.col("district").isNotNull()).select(
+        F.lit("district").alias("grouping"), F.col("district").alias("group"), "score")
+    return dip_test(by_grade.unionByName(by_district), ["grouping", "group"], "score", reps=reps, seed=seed)
+
+
 # Measures compared pairwise, in order.
 CORRELATION_MEASURES = ("share_a", "mean_score", "poverty", "rent_burden", "unemployment")
 
@@ -354,5 +367,9 @@ def score_density_job(spark, folder):
     return score_density(_clean(spark, folder))
 
 
+def score_dip_job(spark, folder):
+    return score_dip(_clean(spark, folder))
+
+
 def correlations_job(spark, folder):
     return measure_correlations(grade_shares(_clean(spark, folder)))
