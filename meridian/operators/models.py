@@ -51,7 +51,7 @@ def _with_fitted(design: DataFrame, betas: DataFrame) -> DataFrame:
 
 
 def _dev_term(s, n, mu):
-    return 2.0 * (xlogy(s, s / mu) + xlogy(n - s, (n - s) / (n - mu)))
+    return 2.0 * (xlogy(s, F.try_divide(s, mu)) + xlogy(n - s, F.try_divide(n - s, n - mu)))
 
 
 def _pair_sums(weight: F.Column, kmax: int, prefix: str):
@@ -106,17 +106,22 @@ def fit_logit(design: DataFrame, max_iter: int = 25, tol: float = 1e-8) -> dict[
             betas = spark.createDataFrame([(m, [float(v) for v in beta[m]]) for m in active],
                                           "model_id string, beta array<double>")
             fitted = _with_fitted(design, betas)
-        z = F.col("eta") + (F.col("s") - F.col("mu")) / F.col("w")
+        # A zero weight means a fitted share of exactly 0 or 1: the estimates diverge.
+        z = F.col("eta") + F.try_divide(F.col("s") - F.col("mu"), F.col("w"))
         x = F.col("x")
         sums = fitted.groupBy("model_id").agg(
             *_pair_sums(F.col("w"), kmax, "a"),
             *[F.sum(F.col("w") * z * F.try_element_at(x, F.lit(i + 1))).alias(f"b{i}") for i in range(kmax)],
             F.sum(_dev_term(F.col("s"), F.col("n"), F.col("mu"))).alias("dev"),
+            F.count_if(~(F.col("w") > 0)).alias("degenerate"),
         ).collect()
         for r in sums:
             m = r["model_id"]
             k = fits[m].k
             dev = r["dev"]
+            if r["degenerate"]:
+                active.pop(m, None)
+                continue
             if not first and dev is not None and abs(dev - dev_old[m]) / (abs(dev) + 0.1) < tol:
                 fits[m].converged = True
                 active.pop(m, None)

@@ -80,7 +80,7 @@ def income_per_person(panel: DataFrame) -> DataFrame:
                        & F.col("population").isNotNull())
     per = rows.groupBy(state_of(F.col("name")).alias("state"), "year").agg(
         safe_div(F.sum(F.col("household_income") * F.col("households")), F.sum("population")).alias("income_per_person"))
-    return flag_extreme(per, "income_per_person", "top", ["year"])
+    return flag_extreme(per, "income_per_person", "top", ["year"]).select("state", "year", "income_per_person", "top")
 
 
 def household_size(panel: DataFrame) -> DataFrame:
