@@ -1,9 +1,10 @@
 """Extremes, top-k and ordered categories.
 
-Whole-table extremes are scalar subqueries: Spark computes them in a separate
-job with partial aggregation and inlines the value, so no window ever moves
-every row into one task. Per-group extremes aggregate first and join back,
-which also stays partial-aggregation friendly on skewed groups.
+Whole-table statistics are computed in one aggregate job (partial
+aggregation in every task, one small row at the end) and enter the plan as
+literals, so no window moves every row into one task and no statistic is
+re-derived inside another. Per-group extremes aggregate first and join
+back, which also stays partial-aggregation friendly on skewed groups.
 """
 
 from __future__ import annotations
@@ -15,8 +16,21 @@ from pyspark.sql import functions as F
 
 
 def overall(df: DataFrame, agg: Column) -> Column:
-    """A whole-table aggregate of ``df`` usable as a value in another query."""
-    return df.select(agg).scalar()
+    """A whole-table aggregate of ``df``, computed now and returned as a typed literal."""
+    return overall_many(df, agg)[0]
+
+
+def overall_many(df: DataFrame, *aggs: Column) -> list[Column]:
+    """Several whole-table aggregates of ``df`` from one job, as typed literals.
+
+    Only the single result row reaches the driver. Callers that take
+    several statistics of an expensive ``df`` should store it first
+    (``meridian.session.checkpointed``) so each statistic reads the stored
+    rows instead of recomputing them.
+    """
+    named = df.select(*[a.alias(f"_s{i}") for i, a in enumerate(aggs)])
+    row = named.first()
+    return [F.lit(row[f"_s{i}"]).cast(named.schema[f"_s{i}"].dataType) for i in range(len(aggs))]
 
 
 def keep_extreme(df: DataFrame, value: str, by: Sequence[str] = (), largest: bool = True) -> DataFrame:

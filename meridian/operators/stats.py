@@ -1,8 +1,8 @@
 """Whole-table statistics applied per row, and grouped summaries.
 
-Global statistics (min, max, mean, standard deviation, median) are scalar
-subqueries computed once with partial aggregation; the rows never meet in a
-single unpartitioned window.
+Global statistics (min, max, mean, standard deviation, median) are computed
+once per call with partial aggregation and enter the plan as literals; the
+rows never meet in a single unpartitioned window.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meridian.operators.ranking import overall
+from meridian.operators.ranking import overall, overall_many
 
 
 def rescale_min_max(df: DataFrame, value: str, out: str, lo: float = 0.0, hi: float = 100.0) -> DataFrame:
@@ -20,8 +20,7 @@ def rescale_min_max(df: DataFrame, value: str, out: str, lo: float = 0.0, hi: fl
 
     Nulls stay null; a constant column maps to the midpoint.
     """
-    vmin = overall(df, F.min(value))
-    vmax = overall(df, F.max(value))
+    vmin, vmax = overall_many(df, F.min(value), F.max(value))
     v = F.col(value)
     scaled = F.when(vmax == vmin, F.lit((lo + hi) / 2)).otherwise(
         lo + (v - vmin) * (hi - lo) / (vmax - vmin))
@@ -30,8 +29,7 @@ def rescale_min_max(df: DataFrame, value: str, out: str, lo: float = 0.0, hi: fl
 
 def standardize(df: DataFrame, value: str, out: str) -> DataFrame:
     """z-score with the sample standard deviation; null where undefined."""
-    mean = overall(df, F.avg(value))
-    sd = overall(df, F.stddev_samp(value))
+    mean, sd = overall_many(df, F.avg(value), F.stddev_samp(value))
     return df.withColumn(out, F.try_divide(F.col(value) - mean, sd))
 
 

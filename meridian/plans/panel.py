@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.numbers import row_mean, safe_div
-from meridian.operators.ranking import flag_extreme, keep_extreme, overall, top_k
+from meridian.operators.ranking import flag_extreme, keep_extreme, overall, overall_many, top_k
 from meridian.operators.stats import rescale_min_max
 from meridian.operators.windows import rolling_mean
-from meridian.session import run_dir
+from meridian.session import checkpointed, run_dir
 from meridian.sources.tables import materialize_once, read_table, sink_csv
 
 # Survey measures carried by the panel, in column order.
@@ -96,7 +96,8 @@ def burden_rows(panel: DataFrame) -> DataFrame:
     """Rent over income, indexed so the pooled (interpolated) median is 100."""
     rows = panel.where(F.col("household_income").isNotNull() & F.col("monthly_rent").isNotNull()
                        & (F.col("household_income") != 0))
-    rows = rows.withColumn("burden", F.col("monthly_rent") / F.col("household_income"))
+    # Stored once: the median, the extremes and the final rows all read it.
+    rows = checkpointed(rows.withColumn("burden", F.col("monthly_rent") / F.col("household_income")))
     median = overall(rows, F.median("burden"))
     return rows.withColumn("burden_index", safe_div(F.col("burden") * 100.0, median))
 
@@ -104,8 +105,7 @@ def burden_rows(panel: DataFrame) -> DataFrame:
 def burden_index(panel: DataFrame, swing: float = 70) -> DataFrame:
     """Burden index with the extreme rows and areas whose index range exceeds ``swing``."""
     rows = burden_rows(panel)
-    hi = overall(rows, F.max("burden_index"))
-    lo = overall(rows, F.min("burden_index"))
+    hi, lo = overall_many(rows, F.max("burden_index"), F.min("burden_index"))
     spread = rows.groupBy("geoid").agg((F.max("burden_index") - F.min("burden_index")).alias("_range"))
     extreme = F.when(F.col("burden_index") == hi, "max").when(F.col("burden_index") == lo, "min")
     return rows.join(spread, "geoid").select(
@@ -157,7 +157,7 @@ def composite_score(growth: DataFrame, weights=(0.35, 0.65)) -> DataFrame:
     The weighted terms are averaged rather than summed, so the score tops out
     at half the scale; that is the published definition.
     """
-    scored = rescale_min_max(growth, "per_1000", "a")
+    scored = rescale_min_max(checkpointed(growth), "per_1000", "a")
     scored = rescale_min_max(scored, "roll", "b")
     scored = scored.withColumn("composite", row_mean(F.col("a") * weights[0], F.col("b") * weights[1]))
     return flag_extreme(scored, "composite", "top").select("geoid", "year", "a", "b", "composite", "top")
