@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -12,46 +12,52 @@ from meridian.functions.text import is_token
 
 
 def profile_columns(df: DataFrame, samples: int = 4) -> DataFrame:
-    """Per column in schema order: type, the smallest distinct values as text, counts.
+    """Per column in schema order: type, its smallest distinct values as text, counts.
 
-    The smallest values come from ``dense_rank() <= samples`` over the whole
-    column, which Spark plans as a partial ``WindowGroupLimit`` before the
-    single-partition step, so only a handful of values per task move.
+    The ``samples`` smallest distinct values are found in ``samples`` passes,
+    each one aggregate over all columns at once (the smallest value above
+    the previous pick), so every task only forwards one partial minimum per
+    column however many rows tie on a value. Distinct counts and the row
+    count come from one more aggregate.
     """
     spark = df.sparkSession
     fields = df.schema.fields
+    picks: list[list[str]] = [[] for _ in fields]
+    last: list = [None] * len(fields)
+    done = [False] * len(fields)
+    for _ in range(samples):
+        if all(done):
+            break
+        aggs = []
+        for i, f in enumerate(fields):
+            c = F.col(f"`{f.name}`")
+            if done[i]:
+                m = F.lit(None).cast(f.dataType)
+            elif last[i] is None:
+                m = F.min(c)
+            else:
+                m = F.min(F.when(c > F.lit(last[i]).cast(f.dataType), c))
+            aggs.append(m.alias(f"_m{i}"))
+        # Spark renders each value as text, so samples read as the column cast to string.
+        row = df.agg(*aggs).select(*[F.col(f"_m{i}").alias(f"_v{i}") for i in range(len(fields))],
+                                   *[F.col(f"_m{i}").cast("string").alias(f"_t{i}") for i in range(len(fields))]
+                                   ).first()
+        for i in range(len(fields)):
+            if done[i]:
+                continue
+            if row[f"_v{i}"] is None:
+                done[i] = True
+            else:
+                last[i] = row[f"_v{i}"]
+                picks[i].append(row[f"_t{i}"])
     counts = df.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.count_distinct(F.col(f.name)).alias(f"_d{i}") for i, f in enumerate(fields)],
-    )
-    sample_rows = None
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        smallest = (
-            df.select(c.alias("_v")).where(F.col("_v").isNotNull())
-            .withColumn("_r", F.dense_rank().over(Window.orderBy("_v")))
-            .where(F.col("_r") <= samples)
-            .select("_v").distinct()
-            .agg(F.transform(F.array_sort(F.collect_list("_v")), lambda v: v.cast("string")).alias("samples"))
-            .select(F.lit(i + 1).alias("position"), "samples")
-        )
-        sample_rows = smallest if sample_rows is None else sample_rows.unionByName(smallest)
-    meta = spark.createDataFrame(
-        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
-        "position int, column_name string, type string",
-    )
-    distinct = counts.select(
-        F.col("_rows").alias("rows"),
-        F.inline(F.array(*[F.struct(F.lit(i + 1).alias("position"), F.col(f"_d{i}").alias("distinct_values"))
-                           for i in range(len(fields))])),
-    )
-    return (
-        meta.join(sample_rows, "position", "left")
-        .join(distinct, "position", "left")
-        .select("position", "column_name", "type",
-                F.coalesce("samples", F.array().cast("array<string>")).alias("samples"),
-                "distinct_values", "rows")
-    )
+        *[F.count_distinct(F.col(f"`{f.name}`")).alias(f"_d{i}") for i, f in enumerate(fields)],
+    ).first()
+    rows = [(i + 1, f.name, f.dataType.simpleString(), picks[i],
+             int(counts[f"_d{i}"]), int(counts["_rows"])) for i, f in enumerate(fields)]
+    return spark.createDataFrame(rows, "position int, column_name string, type string, samples array<string>, "
+                                       "distinct_values bigint, rows bigint")
 
 
 def audit_nulls(df: DataFrame) -> DataFrame:

@@ -67,3 +67,30 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     got = sorted(tuple(r) for r in mode_per_key(df, ["k"], "name").collect())
     base = sorted(tuple(r) for r in mode_per_key(df.coalesce(1), ["k"], "name").collect())
     assert got == base
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_profile_columns_against_pandas(spark, scale):
+    import os
+
+    import pandas as pd
+
+    from conftest import data_root
+    from meridian.operators.summaries import profile_columns
+
+    path = os.path.join(data_root(), scale, "wage_records.parquet")
+    raw = spark.read.parquet(path)
+    got = {r["column_name"]: r for r in profile_columns(raw).collect()}
+    pdf = pd.read_parquet(path)
+    for pos, name in enumerate(pdf.columns, start=1):
+        r = got[name]
+        vals = pdf[name].dropna().unique()
+        assert r["position"] == pos and r["rows"] == len(pdf)
+        assert r["distinct_values"] == len(vals)
+        smallest = sorted(vals)[:4]
+        text = [str(v) if not isinstance(v, float) else repr(float(v)) for v in smallest]
+        assert len(r["samples"]) == len(smallest)
+        if pdf[name].dtype == object:
+            assert list(r["samples"]) == text
+        else:
+            assert [float(v) for v in r["samples"]] == [float(v) for v in smallest]
