@@ -223,6 +223,24 @@ def loess(series: DataFrame, points: int = 80, span: float = 0.2) -> DataFrame:
     return sums.select("series_id", "point", F.col("x0").alias("x"), F.try_divide(num, det).alias("fit"))
 
 
+# --- SQL statements -----------------------------------------------------------
+
+
+def revision_series_sql() -> str:
+    """The monthly revision series as one SQL statement over the raw tables."""
+    from meridian.plans import load_sql
+
+    return load_sql("series_revisions").format(levels=load_sql("payroll_levels"),
+                                               revisions=load_sql("revision_tables"))
+
+
+def summary_sql() -> str:
+    """The per-series summary as one SQL statement over the raw tables."""
+    from meridian.plans import load_sql
+
+    return load_sql("series_summary").format(series=revision_series_sql())
+
+
 # --- jobs -----------------------------------------------------------------------
 
 
