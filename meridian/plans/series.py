@@ -241,6 +241,20 @@ def summary_sql() -> str:
     return load_sql("series_summary").format(series=revision_series_sql())
 
 
+def largest_revisions_sql() -> str:
+    """The largest revisions per series as one SQL statement over the raw tables."""
+    from meridian.plans import load_sql
+
+    return load_sql("largest_revisions").format(series=revision_series_sql())
+
+
+def revision_profile_sql() -> str:
+    """The revision profile per series as one SQL statement over the raw tables."""
+    from meridian.plans import load_sql
+
+    return load_sql("revision_profile").format(series=revision_series_sql())
+
+
 # --- jobs -----------------------------------------------------------------------
 
 
