@@ -41,9 +41,12 @@ def _linear(x: F.Column, beta: F.Column) -> F.Column:
     return F.aggregate(F.zip_with(x, beta, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _with_fitted(design: DataFrame, betas: DataFrame) -> DataFrame:
-    eta = _linear(F.col("x"), F.col("beta"))
-    return (design.join(F.broadcast(betas), "model_id")
+def _with_fitted(design: DataFrame, betas: dict[str, np.ndarray]) -> DataFrame:
+    """Add eta, p, mu and w for the models in ``betas``; their coefficients enter as a literal map."""
+    table = F.create_map(*[v for m, b in betas.items()
+                           for v in (F.lit(m), F.array(*[F.lit(float(c)) for c in b]))])
+    eta = _linear(F.col("x"), F.try_element_at(table, F.col("model_id")))
+    return (design.where(F.col("model_id").isin(*betas.keys()))
             .withColumn("eta", eta)
             .withColumn("p", 1.0 / (1.0 + F.exp(-F.col("eta"))))
             .withColumn("mu", F.col("n") * F.col("p"))
@@ -80,7 +83,6 @@ def fit_logit(design: DataFrame, max_iter: int = 25, tol: float = 1e-8) -> dict[
     converge, or whose information matrix is singular, are reported with
     ``converged=False`` and no estimates.
     """
-    spark = design.sparkSession
     design = checkpointed(design.select("model_id", F.col("s").cast("double").alias("s"),
                                         F.col("n").cast("double").alias("n"), "x"))
     sizes = design.groupBy("model_id").agg(F.max(F.size("x")).alias("k"), F.count(F.lit(1)).alias("rows"),
@@ -103,9 +105,7 @@ def fit_logit(design: DataFrame, max_iter: int = 25, tol: float = 1e-8) -> dict[
                      .withColumn("mu", F.col("n") * F.col("p")).withColumn("w", F.col("mu") * (1.0 - F.col("p"))))
             fitted = start
         else:
-            betas = spark.createDataFrame([(m, [float(v) for v in beta[m]]) for m in active],
-                                          "model_id string, beta array<double>")
-            fitted = _with_fitted(design, betas)
+            fitted = _with_fitted(design, {m: beta[m] for m in active})
         # A zero weight means a fitted share of exactly 0 or 1: the estimates diverge.
         z = F.col("eta") + F.try_divide(F.col("s") - F.col("mu"), F.col("w"))
         x = F.col("x")
@@ -143,9 +143,7 @@ def fit_logit(design: DataFrame, max_iter: int = 25, tol: float = 1e-8) -> dict[
     for m, f in good.items():
         f.beta = beta[m]
     if good:
-        betas = spark.createDataFrame([(m, [float(v) for v in beta[m]]) for m in good],
-                                      "model_id string, beta array<double>")
-        fitted = _with_fitted(design, betas)
+        fitted = _with_fitted(design, {m: beta[m] for m in good})
         resid2 = (F.col("s") - F.col("mu")) ** 2
         S, N = F.sum("s"), F.sum("n")
         final = fitted.groupBy("model_id").agg(
