@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from meridian.functions.text import NULL_TOKENS, clean_text, null_tokens, trim_unicode
+from meridian.operators.joins import broadcast_if_small
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -61,7 +62,8 @@ def find_duplicates(df: DataFrame, keys: Sequence[str], count_col: str = "dupe_c
         .where(F.col(count_col) > 1)
     )
     cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
-    return df.join(counts, cond, "inner").drop(*renamed)
+    # Broadcast when the repeated keys are few, so a hot key never lands in one join task.
+    return df.join(broadcast_if_small(counts), cond, "inner").drop(*renamed)
 
 
 def cleaned_tokens(c: Column | str) -> Column:

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meridian.operators.joins import broadcast_if_small
 from meridian.session import checkpointed
 
 # Uniform replicates are drawn exactly up to this size, and binned above it.
@@ -191,7 +192,7 @@ def dip_test(df: DataFrame, groups: Sequence[str], value: str, reps: int = 2000,
     spread = counted.groupBy(*groups).agg(F.count(F.lit(1)).alias("_k"), F.min("_v").alias("_lo"),
                                           F.max("_v").alias("_hi"))
     step = (F.col("_hi") - F.col("_lo")) / max_distinct
-    binned = counted.join(spread, groups).select(
+    binned = counted.join(broadcast_if_small(spread), groups).select(
         *groups, F.when((F.col("_k") > max_distinct) & (step > 0),
                         F.col("_lo") + F.round((F.col("_v") - F.col("_lo")) / step) * step)
         .otherwise(F.col("_v")).alias("_v"), "_c")
