@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-import reference_impl as ref
+import pandas_impl as ref
 from meridian.plans import inspections as I
 from oracle import assert_same
 

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-import reference_impl as ref
+import pandas_impl as ref
 from meridian.functions.distributions import t_quantile, t_two_sided
 from meridian.plans import series as S
 
