@@ -20,6 +20,7 @@ from meridian.operators.dip import dip_test
 from meridian.operators.models import fit_logit
 from meridian.operators.ranking import overall
 from meridian.operators.stats import quantiles, rescale_min_max, standardize
+from meridian.plans import load_sql
 from meridian.operators.summaries import audit_nulls
 from meridian.session import checkpointed, run_dir
 from meridian.sources.tables import read_table, read_with_position, write_table
@@ -298,6 +299,30 @@ def measure_correlations(shares: DataFrame, measures=CORRELATION_MEASURES) -> Da
     return wide.select(F.inline(rows))
 
 
+# --- SQL statements -----------------------------------------------------------
+
+
+def clean_inspections_sql() -> str:
+    """The clean inspections as one SQL statement over the raw tables (stored order = scan order)."""
+    return load_sql("clean_inspections")
+
+
+def grade_shares_sql() -> str:
+    return load_sql("grade_shares").format(clean=clean_inspections_sql())
+
+
+def score_histogram_sql() -> str:
+    return load_sql("score_histogram").format(clean=clean_inspections_sql())
+
+
+def score_box_sql() -> str:
+    return load_sql("score_box").format(clean=clean_inspections_sql())
+
+
+def correlations_sql() -> str:
+    return load_sql("district_correlations").format(shares=grade_shares_sql())
+
+
 # --- jobs -----------------------------------------------------------------------
 
 
