@@ -319,6 +319,10 @@ def score_box_sql() -> str:
     return load_sql("score_box").format(clean=clean_inspections_sql())
 
 
+def score_density_sql() -> str:
+    return load_sql("score_density").format(clean=clean_inspections_sql())
+
+
 def correlations_sql() -> str:
     return load_sql("district_correlations").format(shares=grade_shares_sql())
 
