@@ -33,6 +33,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Reading back cuts the lineage: later steps start from stored files, so a
     lost executor only redoes the work after the write.
     """
+    if partition_by:
+        # Cluster rows by the partition values into advisory-size tasks first, so each task
+        # writes a few large files instead of one small file per value it happens to hold.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
