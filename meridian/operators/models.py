@@ -75,16 +75,129 @@ def _matrix(row, prefix: str, k: int) -> np.ndarray:
     return m
 
 
-def fit_logit(design: DataFrame, max_iter: int = 25, tol: float = 1e-8) -> dict[str, Fit]:
+def fit_logit(design: DataFrame, max_iter: int = 25, tol: float = 1e-8,
+              local_rows: int = 200_000) -> dict[str, Fit]:
     """Fit every model in ``design``; returns one :class:`Fit` per ``model_id``.
 
     Convergence follows the usual GLM rule: the relative change in deviance
     ``|d - d_old| / (|d| + 0.1)`` falls below ``tol``. Models that do not
     converge, or whose information matrix is singular, are reported with
     ``converged=False`` and no estimates.
+
+    When no model has more than ``local_rows`` rows, each model is fitted
+    inside one grouped task (all models in one Spark job); otherwise every
+    Newton step is one grouped aggregate over the whole design.
     """
     design = checkpointed(design.select("model_id", F.col("s").cast("double").alias("s"),
                                         F.col("n").cast("double").alias("n"), "x"))
+    largest = design.groupBy("model_id").count().agg(F.max("count")).first()[0] or 0
+    if largest <= local_rows:
+        return _fit_per_group(design, max_iter, tol)
+    return _fit_distributed(design, max_iter, tol)
+
+
+_GROUP_FIT_SCHEMA = ("model_id string, k int, n_obs long, converged boolean, beta array<double>, "
+                     "cov array<double>, cov_hc1 array<double>, loglik double, deviance double, "
+                     "null_deviance double")
+
+
+def _xlogy(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(x == 0, 0.0, x * np.log(np.where(x == 0, 1.0, y)))
+
+
+def _deviance(s: np.ndarray, n: np.ndarray, mu: np.ndarray) -> float:
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return float(np.sum(2.0 * (_xlogy(s, s / mu) + _xlogy(n - s, (n - s) / (n - mu)))))
+
+
+def irls_logit(s: np.ndarray, n: np.ndarray, x: np.ndarray, max_iter: int = 25, tol: float = 1e-8) -> dict:
+    """One binomial logit fit by IRLS on arrays (successes, trials, design rows).
+
+    Same start, steps and stopping rule as the distributed fit; returns the
+    estimates, model-based and HC1 covariances, log-likelihood and deviances.
+    """
+    k = x.shape[1]
+    out = dict(k=k, n_obs=len(s), converged=False, beta=None, cov=None, cov_hc1=None, loglik=None,
+               deviance=None, null_deviance=None)
+    p = (s + 0.5) / (n + 1.0)
+    eta = np.log(p / (1.0 - p))
+    beta = np.zeros(k)
+    dev_old = math.inf
+    for step in range(max_iter + 1):
+        if step > 0:
+            eta = x @ beta
+            p = 1.0 / (1.0 + np.exp(-eta))
+        mu = n * p
+        w = mu * (1.0 - p)
+        if not np.all(w > 0):
+            return out
+        dev = _deviance(s, n, mu)
+        if step > 0 and abs(dev - dev_old) / (abs(dev) + 0.1) < tol:
+            out["converged"] = True
+            break
+        dev_old = dev
+        z = eta + (s - mu) / w
+        try:
+            new = np.linalg.solve(x.T @ (w[:, None] * x), x.T @ (w * z))
+        except np.linalg.LinAlgError:
+            return out
+        if not np.all(np.isfinite(new)):
+            return out
+        beta = new
+    if not out["converged"]:
+        return out
+    p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+    mu = n * p
+    w = mu * (1.0 - p)
+    try:
+        bread = np.linalg.inv(x.T @ (w[:, None] * x))
+    except np.linalg.LinAlgError:
+        out["converged"] = False
+        return out
+    meat = x.T @ (((s - mu) ** 2)[:, None] * x)
+    scale = len(s) / (len(s) - k) if len(s) > k else math.nan
+    log_choose = np.array([math.lgamma(a + 1) - math.lgamma(b + 1) - math.lgamma(a - b + 1) for a, b in zip(n, s)])
+    s_tot, n_tot = float(s.sum()), float(n.sum())
+    p0 = s_tot / n_tot
+    xlx = float(np.sum(_xlogy(s, s) + _xlogy(n - s, n - s) - _xlogy(n, n)))
+    out.update(beta=beta, cov=bread, cov_hc1=bread @ meat @ bread * scale,
+               loglik=float(np.sum(log_choose + _xlogy(s, p) + _xlogy(n - s, 1.0 - p))),
+               deviance=_deviance(s, n, mu),
+               null_deviance=2.0 * (xlx - _xlog(s_tot, p0) - _xlog(n_tot - s_tot, 1.0 - p0)))
+    return out
+
+
+def _fit_per_group(design: DataFrame, max_iter: int, tol: float) -> dict[str, Fit]:
+    def fit_one(pdf):
+        import pandas as pd
+
+        k = max(len(v) for v in pdf["x"])
+        x = np.array([np.pad(np.asarray(v, dtype=float), (0, k - len(v))) for v in pdf["x"]])
+        r = irls_logit(pdf["s"].to_numpy(float), pdf["n"].to_numpy(float), x, max_iter, tol)
+
+        def flat(m):
+            return None if m is None else [float(v) for v in np.asarray(m).ravel()]
+
+        return pd.DataFrame([dict(model_id=pdf["model_id"].iloc[0], k=r["k"], n_obs=r["n_obs"],
+                                  converged=r["converged"], beta=flat(r["beta"]), cov=flat(r["cov"]),
+                                  cov_hc1=flat(r["cov_hc1"]), loglik=r["loglik"], deviance=r["deviance"],
+                                  null_deviance=r["null_deviance"])])
+
+    fits = {}
+    for r in design.groupBy("model_id").applyInPandas(fit_one, _GROUP_FIT_SCHEMA).collect():
+        k = r["k"]
+        f = Fit(r["model_id"], k, n_obs=r["n_obs"], converged=bool(r["converged"]))
+        if f.converged:
+            f.beta = np.array(r["beta"])
+            f.cov = np.array(r["cov"]).reshape(k, k)
+            f.cov_hc1 = np.array(r["cov_hc1"]).reshape(k, k)
+            f.loglik, f.deviance, f.null_deviance = r["loglik"], r["deviance"], r["null_deviance"]
+        fits[f.model_id] = f
+    return fits
+
+
+def _fit_distributed(design: DataFrame, max_iter: int, tol: float) -> dict[str, Fit]:
     sizes = design.groupBy("model_id").agg(F.max(F.size("x")).alias("k"), F.count(F.lit(1)).alias("rows"),
                                            F.sum("s").alias("S"), F.sum("n").alias("N")).collect()
     fits = {r["model_id"]: Fit(r["model_id"], int(r["k"]), n_obs=int(r["rows"])) for r in sizes}

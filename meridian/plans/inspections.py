@@ -82,8 +82,12 @@ def grade_shares(clean: DataFrame) -> DataFrame:
 
 
 def model_districts(clean: DataFrame) -> DataFrame:
-    """District rows with shares and the indicators standardised over these districts."""
-    df = grade_shares(clean)
+    """District rows with shares and the indicators standardised over these districts.
+
+    The district table is stored first: the three standardisations each take
+    whole-table statistics of it, and must not recompute the inspections.
+    """
+    df = checkpointed(grade_shares(clean))
     for c in INDICATORS:
         df = standardize(df, c, f"z_{c}")
     return df

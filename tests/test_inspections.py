@@ -195,3 +195,23 @@ def test_audit_nulls(spark, folder):
             tokens = int(raw[c].dropna().map(lambda s: s.strip() in ("N/A", "NA", "n/a", "")).sum())
         assert (got.loc[c, "rows"], got.loc[c, "nulls"], got.loc[c, "tokens"]) == (len(raw), nulls, tokens)
         assert got.loc[c, "after_cleaning"] == nulls + tokens
+
+
+def test_grouped_and_distributed_fits_agree(spark, folder, expected_clean):
+    from meridian.operators.models import fit_logit
+
+    districts = I.model_districts(I._clean(spark, folder))
+    design = I.model_design(districts)
+    local = fit_logit(design)
+    spread = fit_logit(design, local_rows=0)
+    assert set(local) == set(spread)
+    for m, a in local.items():
+        b = spread[m]
+        assert a.converged == b.converged and a.n_obs == b.n_obs
+        if a.converged:
+            np.testing.assert_allclose(a.beta, b.beta, rtol=1e-7, atol=1e-9)
+            np.testing.assert_allclose(a.cov, b.cov, rtol=1e-6, atol=1e-12)
+            np.testing.assert_allclose(a.cov_hc1, b.cov_hc1, rtol=1e-6, atol=1e-12)
+            assert a.loglik == pytest.approx(b.loglik, rel=1e-9)
+            assert a.deviance == pytest.approx(b.deviance, rel=1e-7, abs=1e-9)
+            assert a.null_deviance == pytest.approx(b.null_deviance, rel=1e-9)
