@@ -11,7 +11,7 @@ WITH trimmed AS (
   FROM trimmed
 )
 SELECT show_title, CAST(year(week) AS INTEGER) AS year,
-       sum(weekly_hours_viewed) AS total_hours,
+       CAST(sum(weekly_hours_viewed) AS BIGINT) AS total_hours,
        coalesce(sum(coalesce(CAST(weekly_views AS DOUBLE),
                              CASE WHEN runtime <> 0 THEN weekly_hours_viewed / runtime END)), 0) AS total_views,
        count(*) FILTER (WHERE weekly_views IS NULL AND runtime IS NOT NULL AND runtime <> 0) AS estimated_rows

@@ -10,7 +10,7 @@ WITH trimmed AS (
     CASE WHEN season_title IN ('N/A', 'NA', 'n/a') THEN NULL ELSE season_title END AS season_title)
   FROM trimmed
 ), totals AS (
-  SELECT category, show_title, sum(weekly_hours_viewed) AS total_hours
+  SELECT category, show_title, CAST(sum(weekly_hours_viewed) AS BIGINT) AS total_hours
   FROM chart GROUP BY category, show_title
 )
 SELECT category, show_title, total_hours FROM totals t

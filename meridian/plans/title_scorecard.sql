@@ -10,10 +10,10 @@ WITH trimmed AS (
     CASE WHEN season_title IN ('N/A', 'NA', 'n/a') THEN NULL ELSE season_title END AS season_title)
   FROM trimmed
 ), card AS (
-  SELECT show_title, sum(weekly_hours_viewed) AS total_hours, count(DISTINCT week) AS weeks,
+  SELECT show_title, CAST(sum(weekly_hours_viewed) AS BIGINT) AS total_hours, count(DISTINCT week) AS weeks,
          avg(weekly_rank) AS mean_rank, min(weekly_rank) AS best_rank,
          count(DISTINCT CASE WHEN weekly_rank = 1 THEN week END) AS weeks_at_top,
-         sum(cumulative_weeks_in_top_10) AS cumulative_sum
+         CAST(sum(cumulative_weeks_in_top_10) AS BIGINT) AS cumulative_sum
   FROM chart GROUP BY show_title HAVING count(DISTINCT week) >= 5
 )
 SELECT *, (SELECT count(*) FROM card WHERE weeks_at_top > 0) AS toppers FROM card
