@@ -255,6 +255,13 @@ def revision_profile_sql() -> str:
     return load_sql("revision_profile").format(series=revision_series_sql())
 
 
+def loess_sql() -> str:
+    """The LOESS smooth per series as one SQL statement over the raw tables."""
+    from meridian.plans import load_sql
+
+    return load_sql("revision_loess").format(series=revision_series_sql())
+
+
 # --- jobs -----------------------------------------------------------------------
 
 
