@@ -189,14 +189,19 @@ def _fit_per_group(design: DataFrame, max_iter: int, tol: float) -> dict[str, Fi
         k = r["k"]
         f = Fit(r["model_id"], k, n_obs=r["n_obs"], converged=bool(r["converged"]))
         if f.converged:
-            f.beta = np.array(r["beta"])
-            f.cov = np.array(r["cov"]).reshape(k, k)
-            f.cov_hc1 = np.array(r["cov_hc1"]).reshape(k, k)
+            # Arrow turns NaN inside arrays into nulls; read them back as NaN.
+            f.beta = _floats(r["beta"])
+            f.cov = _floats(r["cov"]).reshape(k, k)
+            f.cov_hc1 = _floats(r["cov_hc1"]).reshape(k, k)
             f.loglik, f.deviance, f.null_deviance = r["loglik"], r["deviance"], r["null_deviance"]
         fits[f.model_id] = f
     return fits
 
 
+def _floats(values) -> np.ndarray:
+    return np.array([math.nan if v is None else v for v in values], dtype=float)
+
+
 def _fit_distributed(design: DataFrame, max_iter: int, tol: float) -> dict[str, Fit]:
     sizes = design.groupBy("model_id").agg(F.max(F.size("x")).alias("k"), F.count(F.lit(1)).alias("rows"),
                                            F.sum("s").alias("S"), F.sum("n").alias("N")).collect()

@@ -172,7 +172,7 @@ def grid_wald(spark: SparkSession, fits) -> DataFrame:
                 est = float(f.beta[i])
                 se_c = float(math.sqrt(f.cov[i, i]))
                 v = f.cov_hc1[i, i]
-                se_h = float(math.sqrt(v)) if v == v and v >= 0 else None
+                se_h = float(math.sqrt(v)) if v is not None and v == v and v >= 0 else None
                 rows.append((m, t, est, se_c, se_h))
             else:
                 rows.append((m, t, None, None, None))
