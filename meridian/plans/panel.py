@@ -16,7 +16,7 @@ from meridian.functions.numbers import row_mean, safe_div
 from meridian.operators.ranking import flag_extreme, keep_extreme, overall, overall_many, top_k
 from meridian.operators.stats import rescale_min_max
 from meridian.operators.windows import rolling_mean
-from meridian.session import checkpointed, run_dir
+from meridian.session import checkpointed, run_dir, stable_dir
 from meridian.sources.tables import materialize_once, read_table, sink_csv
 
 # Survey measures carried by the panel, in column order.
@@ -209,13 +209,19 @@ def _permits(spark, folder):
 
 
 def load_area_panel_job(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
-    """Build the panel once (partitioned by year), export it as gzip CSV, return it."""
-    base = run_dir(spark, "area_panel")
+    """Build the panel once (partitioned by year), export it as gzip CSV, return it.
+
+    The stored table lives at a place keyed by the input files, so a later
+    run on the same inputs reads it instead of rebuilding (unless
+    ``refresh``); each run writes its export to a new folder.
+    """
+    inputs = [f"{folder.rstrip('/')}/{t}.parquet" for t in ("area_estimates", "housing_permits")]
+    table = f"{stable_dir(spark, 'area_panel', inputs)}/table"
     panel = materialize_once(lambda: panel_with_permits(_est(spark, folder), _permits(spark, folder)),
-                             f"{base}/table", spark, refresh=refresh, partition_by=["year"])
+                             table, spark, refresh=refresh, partition_by=["year"])
     cols = ["geoid", "year", "name", *MEASURES, "permits"]
     out = panel.select(*cols)
-    sink_csv(out, f"{base}/export")
+    sink_csv(out, f"{run_dir(spark, 'area_panel_export')}/csv")
     return out
 
 

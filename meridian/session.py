@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -42,6 +43,30 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/meridian/{name}/{uuid.uuid4().hex}"
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the files under ``paths``: their names, sizes and modification times.
+
+    Stored results keyed by it are reused while the inputs stay the same
+    and rebuilt once any input file changes.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in sorted(paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def stable_dir(spark: SparkSession, name: str, inputs: list[str]) -> str:
+    """A folder for a job's stored result that later runs on the same inputs find again."""
+    return f"{shared_dir(spark)}/meridian/{name}/{input_fingerprint(spark, inputs)}"
+
+
 def local_session(cores: int = 8, partitions: int = 8) -> SparkSession:
     """A local session with the settings the library is tested under."""
     return (

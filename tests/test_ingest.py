@@ -81,3 +81,24 @@ def test_validate_reasons(spark):
         assert bool(got.at[tid, "valid"]) == (want is None)
         assert got.at[tid, "condition"] == t.tpcondition or (pd.isna(got.at[tid, "condition"]) and pd.isna(t.tpcondition))
     assert np.isin(got.reason.dropna().unique(), ["no_position", "outside_extent"]).all()
+
+
+def test_area_panel_is_built_once_per_input(spark):
+    import glob as _glob
+
+    from conftest import data_root
+    from meridian.plans import panel
+    from meridian.session import input_fingerprint, shared_dir
+
+    folder = os.path.join(data_root(), "odd")
+    first = sorted(tuple(r) for r in panel.load_area_panel_job(spark, folder).collect())
+    inputs = [os.path.join(folder, t + ".parquet") for t in ("area_estimates", "housing_permits")]
+    table = os.path.join(shared_dir(spark).replace("file:", ""), "meridian", "area_panel",
+                         input_fingerprint(spark, inputs), "table")
+    versions = sorted(_glob.glob(os.path.join(table, "version=*")))
+    again = sorted(tuple(r) for r in panel.load_area_panel_job(spark, folder).collect())
+    assert again == first
+    assert sorted(_glob.glob(os.path.join(table, "version=*"))) == versions
+    refreshed = sorted(tuple(r) for r in panel.load_area_panel_job(spark, folder, refresh=True).collect())
+    assert refreshed == first
+    assert len(_glob.glob(os.path.join(table, "version=*"))) == len(versions) + 1
