@@ -62,6 +62,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
+def keyed_dir(spark: SparkSession, name: str, key: str) -> str:
+    """A folder for a job's state that every run with the same ``key`` (for example a source folder) finds."""
+    return f"{shared_dir(spark)}/meridian/{name}/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+
+
 def stable_dir(spark: SparkSession, name: str, inputs: list[str]) -> str:
     """A folder for a job's stored result that later runs on the same inputs find again."""
     return f"{shared_dir(spark)}/meridian/{name}/{input_fingerprint(spark, inputs)}"
