@@ -37,14 +37,20 @@ def is_token(c: Column | str, tokens=NULL_TOKENS + ("",)) -> Column:
     return F.coalesce(trim_unicode(c).isin(*tokens), F.lit(False))
 
 
+# Characters after which a letter starts a word in title case: white space, hyphens, brackets.
+TITLE_BREAKS = (" ", "\t", "\n", "\r", "-", "(", ")", "[", "]", "{", "}")
+
+
 def title_case(c: Column | str) -> Column:
-    """Title case with a capital after spaces, hyphens and brackets.
+    """Title case: a capital at the start and after white space, hyphens and brackets; lower case elsewhere.
 
-    ``initcap`` starts a word only after white space under the binary
-    collation; under the ``UNICODE`` collation it follows word boundaries,
-    which also fall after hyphens and brackets.
+    Works on the string's characters with built-in array functions, so no
+    Python runs per row.
     """
-    return F.collate(F.initcap(F.collate(col_of(c), "UNICODE")), "UTF8_BINARY")
+    chars = F.split(col_of(c), "(?!$)")
+    cased = F.transform(chars, lambda ch, i: F.when(
+        (i == 0) | F.element_at(chars, i).isin(*TITLE_BREAKS), F.upper(ch)).otherwise(F.lower(ch)))
+    return F.when(col_of(c).isNotNull(), F.array_join(cased, ""))
 
 
 def digits_only(c: Column | str) -> Column:
