@@ -19,7 +19,7 @@ from meridian.operators.cleaning import find_duplicates, first_per_key
 from meridian.operators.dip import dip_test
 from meridian.operators.models import fit_logit
 from meridian.operators.ranking import overall
-from meridian.operators.stats import quantiles, rescale_min_max, standardize
+from meridian.operators.stats import rescale_min_max, standardize
 from meridian.plans import load_sql
 from meridian.operators.summaries import audit_nulls
 from meridian.session import checkpointed, run_dir
@@ -222,28 +222,44 @@ def supervised_index(spark: SparkSession, districts: DataFrame, fits, model_id:
 # --- score distribution ---------------------------------------------------------
 
 
+def score_counts(clean: DataFrame) -> DataFrame:
+    """(grade, score, count) over non-null scores, stored once.
+
+    Scores take few distinct values, so this table is small; every score
+    statistic below reads it instead of the inspections, which are then
+    cleaned and scanned once per query.
+    """
+    return checkpointed(clean.where(F.col("score").isNotNull())
+                        .groupBy("grade", "score").agg(F.count(F.lit(1)).alias("_c")))
+
+
 def score_histogram(clean: DataFrame, width: float = 2.0) -> DataFrame:
     """Counts in right-closed bins centred on multiples of ``width``, with the overall median."""
-    scores = clean.where(F.col("score").isNotNull())
-    median = overall(scores, F.median("score"))
-    bins = scores.groupBy(F.ceil(F.col("score") / width - 0.5).alias("_bin")).agg(F.count(F.lit(1)).alias("count"))
-    return bins.select((F.col("_bin") * width).cast("double").alias("center"), "count", median.alias("median"))
+    counts = score_counts(clean)
+    median = overall(counts, F.percentile("score", F.lit(0.5), F.col("_c")))
+    bins = counts.groupBy(F.ceil(F.col("score") / width - 0.5).alias("_bin")).agg(F.sum("_c").alias("count"))
+    return bins.select((F.col("_bin") * width).cast("double").alias("center"), F.col("count").cast("long"),
+                       median.alias("median"))
 
 
 def score_box(clean: DataFrame) -> DataFrame:
     """Quartiles, whiskers at the last scores within 1.5 IQR, and the outlier count, per grade."""
-    scores = clean.where(F.col("score").isNotNull()).select("grade", "score")
-    q = scores.groupBy("grade").agg(F.count(F.lit(1)).alias("n"), quantiles("score", [0.25, 0.5, 0.75]).alias("_q"))
+    counts = score_counts(clean)
+    c, s = F.col("_c"), F.col("score")
+    q = counts.groupBy("grade").agg(
+        F.sum(c).cast("long").alias("n"),
+        F.percentile(s, F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)]), c).alias("_q"))
     q = q.select("grade", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    s = F.col("score")
-    whiskers = scores.join(F.broadcast(q), "grade").groupBy("grade").agg(
+    # Both sides hold one row per grade or per distinct score, so the join stays small.
+    whiskers = counts.join(q, "grade").groupBy("grade").agg(
         F.min(F.when(s >= lo_fence, s)).alias("whisker_low"), F.max(F.when(s <= hi_fence, s)).alias("whisker_high"))
     out = q.join(whiskers, "grade")
-    counted = scores.join(F.broadcast(out.select("grade", "whisker_low", "whisker_high")), "grade").groupBy("grade").agg(
-        F.count_if((s < F.col("whisker_low")) | (s > F.col("whisker_high"))).alias("outliers"))
-    return out.join(counted, "grade").select("grade", "n", "q1", "median", "q3", "whisker_low", "whisker_high",
+    outside = counts.join(out.select("grade", "whisker_low", "whisker_high"), "grade").groupBy("grade").agg(
+        F.coalesce(F.sum(F.when((s < F.col("whisker_low")) | (s > F.col("whisker_high")), c)), F.lit(0))
+        .cast("long").alias("outliers"))
+    return out.join(outside, "grade").select("grade", "n", "q1", "median", "q3", "whisker_low", "whisker_high",
                                              "outliers")
 
 
@@ -253,10 +269,14 @@ def score_density(clean: DataFrame, points: int = 512) -> DataFrame:
     Scores are first reduced to (grade, value, count), so the grid meets the
     distinct values only; the cost is grid x distinct scores, not grid x rows.
     """
-    scores = clean.where(F.col("score").isNotNull()).select("grade", "score")
-    stats = scores.groupBy("grade").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("score").alias("sd"),
-        quantiles("score", [0.25, 0.75]).alias("_q"), F.min("score").alias("lo"), F.max("score").alias("hi"),
+    values = score_counts(clean).select("grade", "score", F.col("_c").alias("c"))
+    c = F.col("c")
+    means = values.groupBy("grade").agg(F.sum(c).alias("n"), (F.sum(c * F.col("score")) / F.sum(c)).alias("_mean"))
+    # Sample sd from the count table in two passes (mean first), which keeps it accurate.
+    stats = values.join(means, "grade").groupBy("grade", "n").agg(
+        F.sqrt(F.try_divide(F.sum(c * (F.col("score") - F.col("_mean")) ** 2), F.col("n") - 1)).alias("sd"),
+        F.percentile("score", F.array(F.lit(0.25), F.lit(0.75)), c).alias("_q"),
+        F.min("score").alias("lo"), F.max("score").alias("hi"),
     ).where(F.col("n") >= 2)
     spread = F.least(F.col("sd"), (F.col("_q")[1] - F.col("_q")[0]) / 1.34)
     spread = F.when(spread == 0, F.col("sd")).otherwise(spread)
@@ -264,7 +284,6 @@ def score_density(clean: DataFrame, points: int = 512) -> DataFrame:
     grid = stats.select("grade", "n", "bandwidth", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
                         "lo", "hi").withColumn(
         "x", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("point") / (points - 1))
-    values = scores.groupBy("grade", "score").agg(F.count(F.lit(1)).alias("c"))
     kern = normal_pdf((F.col("x") - F.col("score")) / F.col("bandwidth")) * F.col("c")
     dens = grid.join(values, "grade").groupBy("grade", "point", "x", "bandwidth", "n").agg(F.sum(kern).alias("_k"))
     return dens.select("grade", F.col("point").cast("int"), "x",
