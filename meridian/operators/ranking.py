@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meridian.session import checkpointed
+
 
 def overall(df: DataFrame, agg: Column) -> Column:
     """A whole-table aggregate of ``df``, computed now and returned as a typed literal."""
@@ -34,9 +36,15 @@ def overall_many(df: DataFrame, *aggs: Column) -> list[Column]:
 
 
 def keep_extreme(df: DataFrame, value: str, by: Sequence[str] = (), largest: bool = True) -> DataFrame:
-    """Rows whose ``value`` equals the largest (or smallest) in their group; ties kept."""
+    """Rows whose ``value`` equals the largest (or smallest) in their group; ties kept.
+
+    Without groups, ``df`` (typically an aggregate) is stored in the checkpoint
+    folder first, and the extreme and the rows are read from it.
+    """
     fn = F.max if largest else F.min
     if not by:
+        # The input is stored first, so finding the extreme does not recompute it.
+        df = checkpointed(df)
         return df.where(F.col(value) == overall(df, fn(value)))
     ext = df.groupBy(*by).agg(fn(value).alias("_extreme"))
     return (
@@ -47,9 +55,13 @@ def keep_extreme(df: DataFrame, value: str, by: Sequence[str] = (), largest: boo
 
 
 def flag_extreme(df: DataFrame, value: str, flag: str, by: Sequence[str] = (), largest: bool = True) -> DataFrame:
-    """Add boolean ``flag``: the row holds its group's largest (smallest) ``value``."""
+    """Add boolean ``flag``: the row holds its group's largest (smallest) ``value``.
+
+    Without groups, ``df`` is stored first, as in :func:`keep_extreme`.
+    """
     fn = F.max if largest else F.min
     if not by:
+        df = checkpointed(df)
         return df.withColumn(flag, F.coalesce(F.col(value) == overall(df, fn(value)), F.lit(False)))
     ext = df.groupBy(*by).agg(fn(value).alias("_extreme"))
     return (

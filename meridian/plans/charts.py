@@ -17,7 +17,7 @@ from meridian.operators.cleaning import clean_strings
 from meridian.operators.ranking import flag_extreme, keep_extreme, overall
 from meridian.operators.summaries import audit_nulls
 from meridian.operators.windows import longest_true_run, step_runs
-from meridian.session import run_dir
+from meridian.session import checkpointed, run_dir
 from meridian.sources.tables import read_table, write_table
 
 TITLE_COLS = ("show_title", "season_title")
@@ -86,9 +86,10 @@ def longest_run(chart: DataFrame, step_days: int = 7) -> DataFrame:
 
 def market_coverage(chart: DataFrame, min_weeks: int = 200) -> DataFrame:
     """Distinct weeks and last week per market, and whether it falls short."""
-    per = chart.groupBy("country_name").agg(
-        F.count_distinct("week").alias("weeks"), F.max("week").alias("last_week"))
-    markets = overall(chart, F.count_distinct("country_name"))
+    per = checkpointed(chart.groupBy("country_name").agg(
+        F.count_distinct("week").alias("weeks"), F.max("week").alias("last_week")))
+    # One row per market: counting them reads the stored table, not the chart.
+    markets = overall(per, F.count("country_name"))
     return per.select("country_name", "weeks", "last_week",
                       (F.col("weeks") < min_weeks).alias("short"),
                       markets.cast("long").alias("markets"))
@@ -193,6 +194,7 @@ def title_scorecard(chart: DataFrame, min_weeks: int = 5) -> DataFrame:
         F.count_distinct(F.when(F.col("weekly_rank") == 1, F.col("week"))).alias("weeks_at_top"),
         F.sum("cumulative_weeks_in_top_10").alias("cumulative_sum"),
     ).where(F.col("weeks") >= min_weeks)
+    card = checkpointed(card)
     toppers = overall(card, F.count_if(F.col("weeks_at_top") > 0))
     return card.withColumn("toppers", toppers.cast("long"))
 

@@ -190,7 +190,7 @@ def growth_classes(growth: DataFrame, k: int = 10) -> DataFrame:
 def trend_screen(panel: DataFrame, growth: DataFrame) -> DataFrame:
     """Areas with a falling burden index, rising population and above-average housing slope."""
     burden = _slopes(burden_rows(panel), "burden_index", "burden_slope").where(F.col("burden_slope").isNotNull())
-    trends = growth_trends(growth)
+    trends = checkpointed(growth_trends(growth))
     mean_h = overall(trends, F.avg("h"))
     return burden.join(trends, "geoid").where(
         (F.col("burden_slope") < 0) & (F.col("p") > 0) & (F.col("h") > mean_h)).select(
