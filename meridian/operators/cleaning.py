@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from meridian.functions.text import NULL_TOKENS, clean_text, null_tokens, trim_unicode
+from meridian.functions.text import NULL_TOKENS, null_tokens, trim_unicode
 from meridian.operators.joins import broadcast_if_small
 
 
@@ -64,7 +64,3 @@ def find_duplicates(df: DataFrame, keys: Sequence[str], count_col: str = "dupe_c
     cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
     # Broadcast when the repeated keys are few, so a hot key never lands in one join task.
     return df.join(broadcast_if_small(counts), cond, "inner").drop(*renamed)
-
-
-def cleaned_tokens(c: Column | str) -> Column:
-    return clean_text(c)
