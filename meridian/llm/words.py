@@ -18,6 +18,7 @@ _HASH_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
+_NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -121,12 +122,12 @@ def _cut(filled: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def words_of(column: pa.Array, lower: bool = False) -> Words:
-    """Find all words; with ``lower``, letters A-Z are lower-cased first."""
+def words_of(column: pa.Array, lower: bool = False, punctuation: bool = True) -> Words:
+    """Find all words; with ``lower``, letters A-Z are lower-cased first; without ``punctuation``, it parts words."""
     data, bounds = text_bytes(column)
     if lower:
         data = _LOWER[data]
-    starts, ends = _cut(~_BLANK[data], bounds)
+    starts, ends = _cut(~(_BLANK if punctuation else _NO_LETTER)[data], bounds)
     return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds))
 
 
