@@ -1,0 +1,30 @@
+"""Connected components of links held in a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meridian.session import run_dir
+from meridian.sources.tables import write_table
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Label every node of ``links`` (a, b) with the smallest node it can reach, as (node, component).
+
+    Each step passes the smallest label on to all neighbours and then follows labels to their own label, so the
+    number of steps grows with the logarithm of the longest chain. Steps are stored, so a lost executor costs one.
+    """
+    spark = links.sparkSession
+    both = links.select("a", "b").union(links.select("b", "a")).distinct()
+    edges = write_table(both, run_dir(spark, "links"))
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select("node", F.least("node", "least").alias("component"))
+    while True:
+        labels = write_table(labels, run_dir(spark, "labels")).select("node", "component")
+        near = edges.join(labels, edges["a"] == labels["node"]).groupBy(F.col("b").alias("node")).agg(F.min("component").alias("near"))
+        better = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("up"))
+        further = labels.select(F.col("node").alias("up"), F.col("component").alias("top"))
+        stepped = better.join(further, "up").select("node", "old", F.least("up", "top").alias("component"))
+        labels = write_table(stepped, run_dir(spark, "labels"))
+        if labels.where("component != old").isEmpty():
+            return labels.select("node", "component")
