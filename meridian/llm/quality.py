@@ -109,6 +109,16 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def _verdicts(text: pa.Array, ratios: np.ndarray, min_score: float) -> dict[str, np.ndarray]:
+    """Counts, score and verdict of each text."""
+    counts = text_counts(text)
+    buckets, bounds = _trigrams(*text_bytes(text))
+    sums = np.diff(np.r_[0, np.cumsum(ratios[buckets], dtype=np.float64)][bounds])
+    score = sums / np.maximum(np.diff(bounds), 1)
+    failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
+    return counts | {"score": score, "base_failed": failed, "kept": ~failed & (score >= min_score)}
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Counts, score and verdict of every document.
 
@@ -121,14 +131,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCO
 
     def judge(batches):
         for batch in slices(batches):
-            text = batch.column("text")
-            counts = text_counts(text)
-            buckets, bounds = _trigrams(*text_bytes(text))
-            sums = np.diff(np.r_[0, np.cumsum(ratios[buckets], dtype=np.float64)][bounds])
-            score = sums / np.maximum(np.diff(bounds), 1)
-            failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
-            found = {"doc_id": batch.column("doc_id")} | counts | {"score": score, "base_failed": failed, "kept": ~failed & (score >= min_score)}
-            yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in found.values()], list(found))
+            found = _verdicts(batch.column("text"), ratios, min_score)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found.values())], ["doc_id", *found])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         judge,
@@ -137,6 +141,17 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCO
     )
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns; texts don't leave their tasks."""
+    ratios = trigram_ratios(docs, trusted_ids(labels))
+
+    def select(batches):
+        for batch in slices(batches):
+            yield batch.filter(pa.array(_verdicts(batch.column("text"), ratios, min_score)["kept"]))
+
+    return docs.mapInArrow(select, docs.schema)
+
+
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by the rules and by its likeness to the documents labelled as good."""
     return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
