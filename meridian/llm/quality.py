@@ -20,7 +20,8 @@ BUCKETS = 1 << 16
 #: At most so many trusted texts shape the target distribution; their ids are broadcast.
 TRUSTED_ROWS = 20_000
 #: Mean log ratio per trigram from which on a text is kept.
-MIN_SCORE = -0.05
+MIN_SCORE = -0.2
+PRIOR = 10
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 _SYMBOL = np.zeros(256, np.int64)
@@ -49,9 +50,9 @@ def _trigrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def trigram_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """Log ratio of each bucket's share in trusted texts to its share in all texts, one added to each count.
+    """Log ratio of each bucket's share in trusted texts to its share in all texts.
 
-    Each task adds up its own buckets first, so the shuffle and the result are bounded by the number of buckets.
+    PRIOR is added to the count in trusted texts and to the count to expect there, so rare trigrams weigh little. Each task adds up its own buckets first, so the shuffle and the result are bounded by the number of buckets.
     """
 
     def count(batches):
@@ -71,12 +72,10 @@ def trigram_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         .groupBy("bucket").agg(F.sum("everywhere").alias("everywhere"), F.sum("good").alias("good"))
         .toPandas()
     )
-    everywhere, good = np.ones(BUCKETS), np.ones(BUCKETS)
-    everywhere[sums["bucket"]] += sums["everywhere"]
-    good[sums["bucket"]] += sums["good"]
-    if not sums["good"].sum():
-        return np.zeros(BUCKETS, np.float32)
-    return np.log(good / good.sum() / (everywhere / everywhere.sum())).astype(np.float32)
+    ratios = np.zeros(BUCKETS, np.float32)
+    expected = sums["everywhere"] * (sums["good"].sum() / max(sums["everywhere"].sum(), 1))
+    ratios[sums["bucket"]] = np.log((sums["good"] + PRIOR) / (expected + PRIOR))
+    return ratios
 
 
 def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
