@@ -5,18 +5,18 @@ shingles under one hash function, so two sets agree in about as large a share of
 shingles. Pairs must agree in at least 8 of 24; for sets just similar enough that fails three times in a million.
 
 1. Every distinct set is posted under each of its coordinate values. A set of which fewer than 8 values occur
-   elsewhere can't agree with any other in 8 and is skipped from here on, whatever common passages it holds.
-2. The rest are posted under pairs of values. Coordinates are dealt into seven blocks, so sets that agree in 8
-   have two of them in one block and meet under that pair. This prefix leaves few sets that meet by chance.
+   elsewhere can't agree with any other in 8 and is skipped from here on.
+2. The rest are posted under a prefix of their shingles, rare ones first, that is just too long to be missed by a
+   set similar enough. A passage that many texts share comes last, so it brings only texts together that hold
+   little else.
 3. Each set is compared with one set that many of its groups have in common. That joins large groups of copies
-   without comparing all their pairs. Only groups that still hold several components are then compared in full,
+   without comparing all their pairs. Sets left out are compared with the most similar of many sets from the
+   largest component that they meet. Only groups that still hold several components are then compared in full,
    all sets outside a group's largest component with all sets in the group.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,14 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COORDINATES = 24
 MIN_MATCHES = 8
-_BLOCKS = np.array_split(np.arange(COORDINATES), MIN_MATCHES - 1)
+#: How often sets are compared with one of a group's largest component before groups are compared in full.
+APPROACHES = 1
+#: Sets that are compared with each other in one piece.
+BLOCK_SETS = 256
+#: So many shingles count as common; the list is sent to all tasks.
+COMMON_SHINGLES = 50_000
+#: One set in so many is read to find common shingles. That decides the order of posting, not what is found.
+COUNTED_SETS = 8
 
 
 def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +59,7 @@ def signatures(docs: DataFrame) -> DataFrame:
             least = np.zeros((len(ids), COORDINATES), np.uint64)
             for k in range(COORDINATES if len(filled) else 0):
                 hashed = (values ^ factors[k]) * (factors[k] | np.uint64(1))
-                least[filled, k] = mix(np.minimum.reduceat(hashed, bounds[:-1][filled]) + np.uint64(k))
+                least[filled, k] = np.minimum.reduceat(hashed, bounds[:-1][filled])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), batch.column("text_id"), pa.array(np.diff(bounds)),
@@ -89,19 +96,47 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(similar).select("a", "b").distinct()
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """Each set under every pair of values from one block of coordinates."""
-    pairs = [F.xxhash64(F.col("signature")[int(i)], F.col("signature")[int(j)]) for block in _BLOCKS for i, j in combinations(block, 2)]
-    return sets.select("set_id", F.explode(F.array(*pairs)).alias("key"))
-
-
 def _candidates(signed: DataFrame) -> DataFrame:
     """One row for each distinct set that agrees with others in enough coordinates to be near any of them."""
     distinct = signed.where("set_id IS NOT NULL").dropDuplicates(["set_id"])
-    posted = distinct.select("set_id", F.explode("signature").alias("value"))
-    shared = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
-    enough = posted.join(shared, "value").groupBy("set_id").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_MATCHES)
-    return distinct.join(enough.select("set_id"), "set_id")
+    posted = distinct.select("set_id", F.posexplode("signature").alias("coordinate", "value"))
+    shared = posted.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    enough = posted.join(shared, ["coordinate", "value"]).groupBy("set_id").agg(F.count("*").alias("n"))
+    return distinct.join(enough.where(F.col("n") >= MIN_MATCHES).select("set_id"), "set_id")
+
+
+def _common_shingles(sets: DataFrame) -> np.ndarray:
+    """The shingles that most sets hold, from the most common on."""
+    some = sets.where(F.pmod("set_id", F.lit(COUNTED_SETS)) == 0).select(F.explode("shingles").alias("value"))
+    counts = some.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    return counts.orderBy(F.desc("n"), "value").limit(COMMON_SHINGLES).toPandas()["value"].to_numpy(np.int64)
+
+
+def _postings(sets: DataFrame, common: np.ndarray) -> DataFrame:
+    """Each set under its prefix: of all its shingles, the rarest quarter and one more.
+
+    ``common`` lists common shingles from the most common on. Any one order of all shingles gives right results.
+    """
+    places = np.argsort(common)
+    listed = common[places]
+
+    def post(batches):
+        for batch in batches:
+            for part in (batch.slice(k, 1000) for k in range(0, batch.num_rows, 1000)):
+                lists = part.column("shingles")
+                bounds = np.asarray(lists.offsets).astype(np.int64)
+                values, bounds = np.asarray(lists.values)[bounds[0] : bounds[-1]], bounds - bounds[0]
+                sizes = np.diff(bounds)
+                owners = np.repeat(np.arange(len(sizes)), sizes)
+                at = np.minimum(np.searchsorted(listed, values), max(len(listed) - 1, 0))
+                rank = np.where(listed[at] == values, len(listed) - places[at], 0) if len(listed) else np.zeros(len(values), np.int64)
+                order = np.argsort(owners * (len(listed) + 1) + rank, kind="stable")
+                prefix = sizes + (-MIN_PERCENT * sizes) // 100 + 1
+                first = order[np.arange(len(values)) - bounds[owners] < prefix[owners]]
+                kept = owners[first]
+                yield pa.RecordBatch.from_arrays([part.column("set_id").take(pa.array(kept)), pa.array(sizes[kept]), pa.array(values[first])], ["set_id", "size", "key"])
+
+    return sets.mapInArrow(post, "set_id long, size long, key long")
 
 
 def _leaders(posted: DataFrame) -> DataFrame:
@@ -111,20 +146,97 @@ def _leaders(posted: DataFrame) -> DataFrame:
     return counts.groupBy("a").agg(F.max(F.struct("n", "b")).alias("most")).select("a", F.col("most.b").alias("b"))
 
 
-def _across(posted: DataFrame, labels: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Pairs from different components that share a group and agree in enough coordinates."""
-    named = posted.join(labels, posted["set_id"] == labels["node"], "left").select("key", "set_id", F.coalesce("component", "set_id").alias("component"))
+def _mixed(posted: DataFrame, labels: DataFrame) -> DataFrame:
+    """Postings of the groups that hold several components, with each set's and the largest component."""
+    named = posted.join(labels, posted["set_id"] == labels["node"], "left").select("key", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
     sizes = named.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("n")).where("n > 1")
-    named = named.join(mixed.select("key", F.col("most.component").alias("largest")), "key")
-    own = named.where("component != largest").select("key", F.col("set_id").alias("a"), F.col("component").alias("of_a"))
-    other = named.select("key", F.col("set_id").alias("b"), F.col("component").alias("of_b"), "largest")
-    apart = (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("largest")) | (F.col("a") < F.col("b")))
-    pairs = own.join(other, "key").where(apart).select("a", "b").distinct()
+    return named.join(mixed.select("key", F.col("most.component").alias("largest")), "key")
+
+
+def _agreeing(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that agree in enough coordinates, with their number."""
     first = candidates.select(F.col("set_id").alias("a"), F.col("signature").alias("first"))
     second = candidates.select(F.col("set_id").alias("b"), F.col("signature").alias("second"))
     equal = F.size(F.filter(F.zip_with("first", "second", lambda x, y: x == y), lambda same: same))
-    return pairs.join(first, "a").join(second, "b").where(equal >= MIN_MATCHES).select("a", "b")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", equal.alias("n")).where(F.col("n") >= MIN_MATCHES)
+
+
+def _toward_largest(mixed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each set outside a largest component, the most similar of one set from it for each shared group."""
+    inside = mixed.where("component = largest").groupBy("key").agg(F.min_by("set_id", F.xxhash64("key", "set_id")).alias("b"))
+    pairs = mixed.where("component != largest").join(inside, "key").select(F.col("set_id").alias("a"), "b").distinct()
+    return _agreeing(pairs, candidates).groupBy("a").agg(F.max(F.struct("n", "b")).alias("most")).select("a", F.col("most.b").alias("b"))
+
+
+def _block_links(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
+    """Links between two blocks of sets, as few as connect what is linked."""
+    both = [np.concatenate([x for _, x in side]) for side in (left, right)]
+    common = np.intersect1d(*both)
+    shared = np.zeros((len(left), len(right)), np.float32)
+    at = [np.searchsorted(common, x) for x in both]
+    inside = [(i < len(common)) & (common[np.minimum(i, len(common) - 1)] == x) if len(common) else np.zeros(len(x), bool) for i, x in zip(at, both)]
+    rows = [np.repeat(np.arange(len(side)), [len(x) for _, x in side])[k] for side, k in zip((left, right), inside)]
+    at = [i[k] for i, k in zip(at, inside)]
+    for low in range(0, len(common), 8192):
+        parts = []
+        for side, row, column in zip((left, right), rows, at):
+            part = np.zeros((len(side), min(8192, len(common) - low)), np.float32)
+            here = (column >= low) & (column < low + 8192)
+            part[row[here], column[here] - low] = 1
+            parts.append(part)
+        shared += parts[0] @ parts[1].T
+    sizes = np.array([len(x) for _, x in left])[:, None] + np.array([len(x) for _, x in right])
+    names = {n: n for n, _ in (*left, *right)}
+
+    def top(n: int) -> int:
+        while names[n] != n:
+            names[n] = n = names[names[n]]
+        return n
+
+    links = []
+    for i, j in zip(*np.nonzero(100 * shared >= MIN_PERCENT * (sizes - shared))):
+        a, b = left[i][0], right[j][0]
+        if top(a) != top(b):
+            names[top(a)] = top(b)
+            links.append((a, b))
+    return links
+
+
+def _across(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) of sets outside a largest component with all sets that meet in its groups.
+
+    Both sides are cut into blocks of about BLOCK_SETS, and each pair of blocks is compared in one piece.
+    """
+    met = mixed.groupBy("largest", "set_id").agg(F.min("component").alias("component"))
+    outside = met.where("component != largest").select("largest", "set_id")
+    counts = met.groupBy("largest").agg(
+        F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n"), F.ceil(F.count_if(F.col("component") != F.col("largest")) / BLOCK_SETS).cast("int").alias("n_outside")
+    )
+    block = lambda n: F.pmod(F.xxhash64("set_id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    left = outside.join(counts, "largest").select("largest", block("n_outside").alias("i"), every(F.col("n")).alias("j"), F.lit(0).alias("side"), "set_id")
+    right = met.join(counts, "largest").select("largest", every(F.col("n_outside")).alias("i"), block("n").alias("j"), F.lit(1).alias("side"), "set_id")
+    keys = ["largest", "i", "j"]
+
+    def compare(batches):
+        current, sides = None, ([], [])
+        for batch in batches:
+            links = []
+            for *key, side, name, values in zip(*(batch.column(c).to_pylist() for c in (*keys, "side", "set_id")), batch.column("shingles")):
+                if key != current:
+                    links += _block_links(*sides) if all(sides) else []
+                    current, sides = key, ([], [])
+                sides[side].append((name, values.values.to_numpy()))
+            yield _pairs(links)
+        yield _pairs(_block_links(*sides) if all(sides) else [])
+
+    rows = left.union(right).join(sets.dropDuplicates(["set_id"]), "set_id")
+    return rows.select(*keys, "side", "set_id", "shingles").repartition(*keys).sortWithinPartitions(*keys, "side").mapInArrow(compare, "a long, b long")
+
+
+def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -139,11 +251,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = write_table(signatures(docs), run_dir(spark, "signatures"))
     candidates = write_table(_candidates(signed), run_dir(spark, "near-candidates"))
     sets = write_table(full_sets(docs, candidates), run_dir(spark, "near-sets"))
-    posted = write_table(_postings(candidates), run_dir(spark, "near-postings"))
+    posted = write_table(_postings(sets, _common_shingles(sets)).distinct(), run_dir(spark, "near-postings"))
     links = confirmed(_leaders(posted), sets)
     labels = components(links)
-    across = confirmed(_across(posted, labels, candidates), sets)
-    labels = components(across.union(labels.select("node", "component")))
+    for _ in range(APPROACHES):
+        nearest = _toward_largest(_mixed(posted, labels), candidates)
+        labels = components(confirmed(nearest, sets).union(labels))
+    mixed = write_table(_mixed(posted, labels), run_dir(spark, "near-mixed"))
+    labels = components(_across(mixed, sets).union(labels))
     least = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     named = least.join(labels, least["set_id"] == labels["node"], "left").select("set_id", "least", F.coalesce("component", "set_id").alias("component"))
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
