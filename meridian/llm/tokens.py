@@ -18,7 +18,7 @@ import pyarrow as pa
 from meridian.llm.words import hash_spans, text_bytes
 
 #: Words that a worker remembers before it starts afresh.
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_500_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:

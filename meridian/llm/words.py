@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 _HASH_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BLANK = np.zeros(256, bool)
