@@ -6,8 +6,8 @@ word left out, and lines that meet under a hash are near. Both hashes of 64 bits
 which stands for comparing the words. Of lines that are equal or near, only the earliest is kept, by ``doc_id`` and
 place.
 
-Near lines have their first or last four words in common, since one change can't touch both. So variants are made
-only of lines whose first or last four words also begin or end another line. A bit table of fixed size tells.
+One change can't touch both halves of a line. So variants are made only of lines that begin or end, for about half
+their length, like another line, and compared only if another line has them too. Tables of bits of a fixed size tell.
 """
 
 from __future__ import annotations
@@ -25,8 +25,7 @@ from meridian.sources.tables import read_table, write_table
 MIN_WORDS = 4
 #: Shorter lines are only compared exactly.
 MIN_NEAR_WORDS = 8
-END_WORDS = 4
-SLOTS = 1 << 24
+SLOTS = 1 << 26
 _PAGE_BITS = 1 << 15
 
 
@@ -42,26 +41,33 @@ class _Lines:
         long = high - low >= MIN_WORDS
         self.owners, self.places, self.low, self.high = owners[long], places[long], low[long], high[long]
         hashes = words.hashes()
-        self.powers = np.cumprod(np.full(int((self.high - self.low).max(initial=0)) + 1, _BASE, np.uint64))
-        self.sums = []
-        for salt in (0, 1):  # two independent hashes of each word
-            self.sums.append(mix(hashes + np.uint64(salt)))
         self.counts = self.high - self.low
-        self.places_in_line = np.arange(self.counts.sum()) - np.repeat(np.cumsum(self.counts) - self.counts, self.counts)
-        self.word = np.repeat(self.low, self.counts) + self.places_in_line
+        longest = int(self.counts.max(initial=0)) + 1
+        self.powers, self.inverse = (np.cumprod(np.r_[np.uint64(1), np.full(longest, x, np.uint64)], dtype=np.uint64) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+        self.hashes = [mix(hashes + np.uint64(salt)) for salt in (0, 1)]  # two independent hashes of each word
         self.bounds = np.r_[0, np.cumsum(self.counts)]
-        self.whole = self._total(self.sums[0])
-        self.ends = self._end(0, END_WORDS), self._end(1, END_WORDS)
+        self.places_in_line = np.arange(self.bounds[-1]) - np.repeat(self.bounds[:-1], self.counts)
+        self.word = np.repeat(self.low, self.counts) + self.places_in_line
+        self.sums = [np.r_[np.uint64(0), np.cumsum(h[self.word] * self.powers[self.places_in_line], dtype=np.uint64)] for h in self.hashes]
+        self.whole = self._part(0, self.bounds[:-1], self.bounds[1:])
+        self.near = np.flatnonzero(self.counts >= MIN_NEAR_WORDS)
+
+    def _part(self, salt: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return self.sums[salt][end] - self.sums[salt][start]
 
-    def _total(self, hashes: np.ndarray) -> np.ndarray:
-        sums = np.r_[np.uint64(0), np.cumsum(hashes[self.word] * self.powers[self.places_in_line], dtype=np.uint64)]
-        return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
+    def ends(self) -> np.ndarray:
+        """For each line that may have near ones, four hashes of its first and last words.
 
-    def _end(self, last: int, n: int) -> np.ndarray:
-        total = np.full(len(self.low), last, np.uint64)
-        for k in range(n):
-            total += self.sums[0][self.high - n + k if last else self.low + k] * self.powers[k]
-        return mix(total)
+        They cover the largest power of two that fits in half of the line, and in half of the line less one word,
+        so lines with one word more or less have a length in common.
+        """
+        low, high, counts = self.bounds[self.near], self.bounds[self.near + 1], self.counts[self.near]
+        found = []
+        for less in (1, 2):
+            n = 1 << np.log2((counts - less) / 2).astype(np.int64)
+            found.append(mix(self._part(0, low, low + n) + n.astype(np.uint64)))
+            found.append(mix(self._part(0, high - n, high) * self.inverse[counts - n] - n.astype(np.uint64)))
+        return np.stack(found, axis=1) if len(counts) else np.zeros((0, 4), np.uint64)
 
     def variants(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the chosen lines: line, hash and check of the line itself and of each variant without one word."""
@@ -71,13 +77,13 @@ class _Lines:
         line = np.repeat(chosen, counts)
         firsts = np.cumsum(counts) - counts
         found = []
-        for hashes in self.sums:
+        for salt, hashes in enumerate(self.hashes):
             here, earlier = hashes[word] * self.powers[place], np.zeros(len(word), np.uint64)
             earlier[1:] = hashes[word[1:]] * self.powers[np.maximum(place[1:] - 1, 0)]
             up, down = np.cumsum(here, dtype=np.uint64), np.cumsum(np.where(place > 0, earlier, np.uint64(0)), dtype=np.uint64)
             base_up = np.repeat(up[firsts] - here[firsts], counts)
             last = np.repeat(firsts + counts - 1, counts)
-            total = self._total(hashes)[chosen]
+            total = self._part(salt, self.bounds[chosen], self.bounds[chosen + 1])
             found.append(np.r_[total, up - here - base_up + down[last] - down])
         return np.r_[chosen, line], *found
 
@@ -88,51 +94,80 @@ def chosen_mask(n: int, chosen: np.ndarray) -> np.ndarray:
     return mask
 
 
-_ORDER = "doc_id long, text_id long, place int"
+def _records(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for x in columns.values()], list(columns))
+
+
+def all_lines(texts: DataFrame) -> DataFrame:
+    """Place and hash of every line that is long enough."""
 
+    def read(batches):
+        for batch in slices(batches):
+            x = _Lines(batch.column("text"))
+            ids = [batch.column(c).take(pa.array(x.owners)) for c in ("doc_id", "text_id")]
+            places = pa.array(x.places.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*ids, places, pa.array(x.whole.view(np.int64))], ["doc_id", "text_id", "place", "line"])
 
-def _batch(batch: pa.RecordBatch, owners: np.ndarray, places: np.ndarray, **hashes: np.ndarray) -> pa.RecordBatch:
-    ids = [batch.column(c).take(pa.array(owners)) for c in ("doc_id", "text_id")]
-    columns = [pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for x in hashes.values()]
-    return pa.RecordBatch.from_arrays([*ids, pa.array(places.astype(np.int32)), *columns], ["doc_id", "text_id", "place", *hashes])
+    return texts.mapInArrow(read, "doc_id long, text_id long, place int, line long")
 
 
-def all_lines(texts: DataFrame) -> DataFrame:
-    """Hashes of every line that is long enough."""
+def line_ends(texts: DataFrame) -> DataFrame:
+    """Hashes of the first and last words of lines that may have near ones, with a short hash of the line."""
 
     def read(batches):
         for batch in slices(batches):
             x = _Lines(batch.column("text"))
-            yield _batch(batch, x.owners, x.places, line=x.whole, near=x.counts >= MIN_NEAR_WORDS, head=x.ends[0], tail=x.ends[1])
+            ends = x.ends()
+            found = np.unique(np.stack([ends.ravel(), np.repeat(x.whole[x.near] >> np.uint64(33), 4)], axis=1), axis=0)
+            yield _records(key=found[:, 0].copy(), line=found[:, 1].astype(np.int32))
+
+    return texts.mapInArrow(read, "key long, line int")
 
-    return texts.mapInArrow(read, f"{_ORDER}, line long, near boolean, head long, tail long")
 
+def _chosen_variants(x: _Lines, ends: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    marks = _marked(ends, x.ends().ravel()).reshape(-1, 4).any(axis=1)
+    return x.variants(x.near[marks])
 
-def shared_ends(lines: DataFrame) -> bytes:
-    """A table of SLOTS bits that marks the first and last words of more than one distinct line."""
-    long = lines.where("near").select("line", F.explode(F.array("head", "tail")).alias("end"))
-    shared = long.groupBy("end").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b")
-    slot = F.col("end").bitwiseAND(SLOTS - 1)
+
+def _marked(table: bytes, hashes: np.ndarray) -> np.ndarray:
+    bits = np.frombuffer(table, np.uint8)[(hashes & np.uint64(SLOTS - 1)) >> np.uint64(3)]
+    return (bits >> (hashes & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def shared_keys(keys: DataFrame) -> bytes:
+    """A table of SLOTS bits that marks each ``key`` of more than one distinct line."""
+    shared = keys.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b")
+    slot = F.col("key").bitwiseAND(SLOTS - 1)
     pages = shared.groupBy(F.floor(slot / _PAGE_BITS).alias("page")).agg(F.bitmap_construct_agg(slot % _PAGE_BITS).alias("bits"))
     table = bytearray(SLOTS // 8)
-    for row in pages.collect():
+    for row in pages.toLocalIterator():
         table[row["page"] * _PAGE_BITS // 8 : (row["page"] + 1) * _PAGE_BITS // 8] = row["bits"]
     return bytes(table)
 
 
-def line_variants(texts: DataFrame, ends: bytes) -> DataFrame:
-    """Lines that may have near ones, under their own hash and those of their variants."""
+def variant_keys(texts: DataFrame, ends: bytes) -> DataFrame:
+    """Hashes of lines and of their variants, with a short hash of the line."""
 
-    def vary(batches):
-        table = np.frombuffer(ends, np.uint8)
-        marked = lambda x: table[(x & np.uint64(SLOTS - 1)) >> np.uint64(3)] >> (x & np.uint64(7)).astype(np.uint8) & 1
+    def read(batches):
+        for batch in slices(batches):
+            x = _Lines(batch.column("text"))
+            line, key, _ = _chosen_variants(x, ends)
+            yield _records(key=key, line=(x.whole[line] >> np.uint64(33)).astype(np.int32))
+
+    return texts.mapInArrow(read, "key long, line int")
+
+
+def line_variants(texts: DataFrame, ends: bytes, keys: bytes) -> DataFrame:
+    """Lines under those of their own and their variants' hashes that other lines have too."""
+
+    def read(batches):
         for batch in slices(batches):
             x = _Lines(batch.column("text"))
-            chosen = np.flatnonzero((x.counts >= MIN_NEAR_WORDS) & ((marked(x.ends[0]) | marked(x.ends[1])) > 0))
-            line, key, check = x.variants(chosen)
-            yield _batch(batch, x.owners[line], x.places[line], line=x.whole[line], key=key, check=check)
+            line, key, check = _chosen_variants(x, ends)
+            k = _marked(keys, key)
+            yield _records(key=key[k], check=check[k], line=x.whole[line[k]])
 
-    return texts.mapInArrow(vary, f"{_ORDER}, line long, key long, check long")
+    return texts.mapInArrow(read, "key long, check long, line long").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -140,14 +175,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text")
     lines = write_table(all_lines(texts), run_dir(spark, "lines"))
-    order = F.struct("doc_id", "text_id", "place")
-    variants = line_variants(texts, shared_ends(lines)).groupBy("key", "check", "line").agg(F.min(order).alias("first"))
+    firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "text_id", "place")).alias("first"), F.count("*").alias("n"))
+    firsts = write_table(firsts, run_dir(spark, "first-lines"))
+    ends = shared_keys(line_ends(texts))
+    variants = line_variants(texts, ends, shared_keys(variant_keys(texts, ends))).join(firsts.drop("n"), "line")
     variants = write_table(variants, run_dir(spark, "line-variants"))
     groups = variants.groupBy("key", "check").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).where("n > 1")
     near = variants.join(groups, ["key", "check"]).where("earliest < first").select("line").distinct()
-    firsts = lines.groupBy("line").agg(F.min(order).alias("first"), F.count("*").alias("n"))
-    firsts = firsts.join(near.withColumn("near", F.lit(True)), "line", "left").where("n > 1 OR near")
-    again = lines.select("line", order.alias("own")).join(firsts, "line").where("near OR first < own")
+    wanted = firsts.join(near.withColumn("near", F.lit(True)), "line", "left").where("n > 1 OR near")
+    own = F.struct("doc_id", "text_id", "place").alias("own")
+    again = lines.select("line", own).join(wanted, "line").where("near OR first < own")
     return again.groupBy("own.doc_id", "own.text_id").agg(F.collect_set("own.place").alias("places"))
 
 
