@@ -1,5 +1,5 @@
 -- Equal-weight disadvantage index of districts (ids 100 and up): z-scores of poverty, rent burden
--- and unemployment (sample sd), their mean over the non-null ones, standardised again and mapped
+-- and unemployment (sample sd), their mean over the non-null ones, mapped
 -- onto 0-100 (a constant maps to 50).
 WITH d AS (
   SELECT id, name, poverty, rent_burden, unemployment FROM district_profiles WHERE id >= 100
@@ -17,13 +17,9 @@ WITH d AS (
          (coalesce(zp, 0) + coalesce(zr, 0) + coalesce(zu, 0))
            / nullif(CAST(zp IS NOT NULL AS INTEGER) + CAST(zr IS NOT NULL AS INTEGER) + CAST(zu IS NOT NULL AS INTEGER), 0) AS raw
   FROM z
-), s AS (
-  SELECT id, name, raw,
-         CASE WHEN stddev_samp(raw) OVER () <> 0 THEN (raw - avg(raw) OVER ()) / stddev_samp(raw) OVER () END AS zs
-  FROM r
 )
 SELECT id, name, raw,
-       CASE WHEN zs IS NULL THEN NULL
-            WHEN max(zs) OVER () = min(zs) OVER () THEN 50.0
-            ELSE 100.0 * (zs - min(zs) OVER ()) / (max(zs) OVER () - min(zs) OVER ()) END AS index
-FROM s
+       CASE WHEN raw IS NULL THEN NULL
+            WHEN max(raw) OVER () = min(raw) OVER () THEN 50.0
+            ELSE 100.0 * (raw - min(raw) OVER ()) / (max(raw) OVER () - min(raw) OVER ()) END AS index
+FROM r

@@ -94,13 +94,12 @@ def model_districts(clean: DataFrame) -> DataFrame:
 
 
 def equal_weight_index(profiles: DataFrame) -> DataFrame:
-    """Mean of the indicators' z-scores, standardised again and scaled to 0-100."""
+    """Mean of the indicators' z-scores, scaled to 0-100; 50 if it is the same everywhere."""
     df = profiles.where(F.col("id") >= 100).select("id", "name", *INDICATORS)
     for c in INDICATORS:
         df = standardize(df, c, f"z_{c}")
     df = df.withColumn("raw", row_mean(*[f"z_{c}" for c in INDICATORS]))
-    df = standardize(df, "raw", "_zr")
-    return rescale_min_max(df, "_zr", "index").select("id", "name", "raw", "index")
+    return rescale_min_max(df, "raw", "index").select("id", "name", "raw", "index")
 
 
 # --- model grid -----------------------------------------------------------------
@@ -214,8 +213,7 @@ def supervised_index(spark: SparkSession, districts: DataFrame, fits, model_id:
         weights = [float(v) for v in f.beta[1:4]]
         raw = sum((F.col(f"z_{c}") * w for c, w in zip(INDICATORS, weights)), F.lit(0.0))
     df = used.select("district_id", raw.alias("raw"))
-    df = standardize(df, "raw", "_zr")
-    return rescale_min_max(df, "_zr", "index").select(
+    return rescale_min_max(df, "raw", "index").select(
         "district_id", "raw", "index", F.array(*[F.lit(w).cast("double") for w in weights]).alias("weights"))
 
 
@@ -264,7 +262,7 @@ def score_box(clean: DataFrame) -> DataFrame:
 
 
 def score_density(clean: DataFrame, points: int = 512) -> DataFrame:
-    """Gaussian kernel density per grade on an even grid of ``points``.
+    """Gaussian kernel density per grade on an even grid of ``points``; null for a grade of equal scores.
 
     Scores are first reduced to (grade, value, count), so the grid meets the
     distinct values only; the cost is grid x distinct scores, not grid x rows.
@@ -284,7 +282,7 @@ def score_density(clean: DataFrame, points: int = 512) -> DataFrame:
     grid = stats.select("grade", "n", "bandwidth", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
                         "lo", "hi").withColumn(
         "x", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("point") / (points - 1))
-    kern = normal_pdf((F.col("x") - F.col("score")) / F.col("bandwidth")) * F.col("c")
+    kern = normal_pdf(F.try_divide(F.col("x") - F.col("score"), F.col("bandwidth"))) * F.col("c")
     dens = grid.join(values, "grade").groupBy("grade", "point", "x", "bandwidth", "n").agg(F.sum(kern).alias("_k"))
     return dens.select("grade", F.col("point").cast("int"), "x",
                        safe_div(F.col("_k"), F.col("n") * F.col("bandwidth")).alias("density"), "bandwidth")

@@ -215,3 +215,13 @@ def test_grouped_and_distributed_fits_agree(spark, folder, expected_clean):
             assert a.loglik == pytest.approx(b.loglik, rel=1e-9)
             assert a.deviance == pytest.approx(b.deviance, rel=1e-7, abs=1e-9)
             assert a.null_deviance == pytest.approx(b.null_deviance, rel=1e-9)
+
+
+def test_constant_scores_and_indicators(spark):
+    scores = spark.createDataFrame([("A", 7.0), ("A", 7.0), ("B", 1.0), ("B", 3.0)], "grade string, score double")
+    density = {r.grade: r.density for r in I.score_density(scores, points=3).collect()}
+    assert density["A"] is None and density["B"] > 0
+    profiles = spark.createDataFrame(
+        [(101, "a", 1.0, 2.0, 3.0), (102, "b", 2.0, 1.0, 3.0)], "id int, name string, poverty double, rent_burden double, unemployment double"
+    )
+    assert {r["index"] for r in I.equal_weight_index(profiles).collect()} == {50.0}
