@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast, null-safe keys, lookups."""
+"""Join helpers: null-safe keys and lookups."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a derived side may hold and still be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave the choice to Spark.
-
-    The count is one cheap job over an already reduced table; beyond the
-    limit the join stays a shuffle join that Spark and AQE plan as usual.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join where null keys match each other."""

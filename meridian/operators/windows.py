@@ -52,14 +52,12 @@ def longest_true_run(df: DataFrame, by: Sequence[str], order: Sequence[str | Col
                      flag: Column, out: str) -> DataFrame:
     """Per group, the longest stretch of adjacent rows (in ``order``) where ``flag`` holds.
 
-    Gaps-and-islands: position among all rows minus position among flagged
-    rows is constant along a stretch. Groups with no flagged row give 0.
+    A stretch is the flagged rows that follow the same number of unflagged
+    ones. Null keys form a group like any other, and groups with no flagged
+    row give 0.
     """
-    w = Window.partitionBy(*by).orderBy(*order)
-    ranked = df.withColumn("_f", F.coalesce(flag, F.lit(False))).withColumn("_pos", F.row_number().over(w))
-    flagged = ranked.where("_f").withColumn(
-        "_island", F.col("_pos") - F.row_number().over(Window.partitionBy(*by).orderBy("_pos"))
-    )
-    lengths = flagged.groupBy(*by, "_island").count().groupBy(*by).agg(F.max("count").alias(out))
-    keys = df.select(*by).distinct()
-    return keys.join(lengths, list(by), "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("long"))
+    before = (Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    marked = df.withColumn("_f", F.coalesce(flag, F.lit(False))).withColumn(
+        "_stretch", F.count_if(~F.col("_f")).over(before))
+    lengths = marked.groupBy(*by, "_stretch").agg(F.count_if("_f").alias("_n"))
+    return lengths.groupBy(*by).agg(F.max("_n").cast("long").alias(out))

@@ -16,6 +16,7 @@ from meridian.functions.numbers import round_half_even, safe_div
 from meridian.operators.cleaning import clean_strings
 from meridian.operators.ranking import flag_extreme, keep_extreme, overall
 from meridian.operators.summaries import audit_nulls
+from meridian.operators.joins import null_safe_join
 from meridian.operators.windows import longest_true_run, step_runs
 from meridian.session import checkpointed, run_dir
 from meridian.sources.tables import read_table, write_table
@@ -135,7 +136,7 @@ def top_streak(chart: DataFrame, max_rank: int = 2) -> DataFrame:
     streak = longest_true_run(rows, keys, ["week", "weekly_rank"],
                               F.col("weekly_rank") <= max_rank, "top_streak")
     tops = rows.groupBy(*keys).agg(F.count_if(F.col("weekly_rank") == 1).alias("weeks_at_top"))
-    return streak.join(tops, keys).select(*keys, "top_streak", F.col("weeks_at_top").cast("long"))
+    return null_safe_join(streak, tops, keys).select(*keys, "top_streak", F.col("weeks_at_top").cast("long"))
 
 
 def fast_starts(chart: DataFrame, first_n: int = 2) -> DataFrame:

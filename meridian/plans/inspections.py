@@ -9,6 +9,7 @@ table while every step that touches inspections is a partial aggregate.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from meridian.functions.dates import parse_mdy
 from meridian.functions.numbers import inv_logit, normal_pdf, normal_upper_tail, row_mean, safe_div
 from meridian.operators.cleaning import find_duplicates, first_per_key
 from meridian.operators.dip import dip_test
-from meridian.operators.models import fit_logit
+from meridian.operators.models import Fit, fit_logit
 from meridian.operators.ranking import overall
 from meridian.operators.stats import rescale_min_max, standardize
 from meridian.plans import load_sql
@@ -63,7 +64,7 @@ def clean_inspections(raw_positioned: DataFrame, profiles: DataFrame,
     dated = first.withColumn("inspection_date", parse_mdy("inspection_date"))
     kept = dated.where(F.col("grade").isin(*GRADES)
                        & F.year("inspection_date").between(years[0], years[1]))
-    lookup = F.broadcast(zip_districts(profiles))
+    lookup = zip_districts(profiles)
     return kept.join(lookup, "zipcode", "left").select(
         "camis", "inspection_date", "grade", "score", "zipcode", "district", "district_id", "borough",
         "poverty", "unemployment", "rent_burden")
@@ -128,10 +129,14 @@ def _terms(model_id: str) -> list[str]:
     return ["intercept", *PREDICTOR_SETS[k - 1]]
 
 
-def fit_grid(clean: DataFrame):
+MODELS = tuple(f"{g}_P{k}" for g in GRADES for k in range(1, len(PREDICTOR_SETS) + 1))
+
+
+def fit_grid(clean: DataFrame, models=MODELS) -> tuple[DataFrame, dict[str, Fit]]:
+    """The district table and a fit for each of ``models``; one without usable rows has no estimates."""
     districts = checkpointed(model_districts(clean))
-    design = model_design(districts)
-    return districts, fit_logit(design)
+    fits = fit_logit(model_design(districts).where(F.col("model_id").isin(*models)))
+    return districts, {m: fits.get(m, Fit(m, len(_terms(m)))) for m in models}
 
 
 def grid_coefficients(spark: SparkSession, fits) -> DataFrame:
@@ -217,6 +222,72 @@ def supervised_index(spark: SparkSession, districts: DataFrame, fits, model_id:
         "district_id", "raw", "index", F.array(*[F.lit(w).cast("double") for w in weights]).alias("weights"))
 
 
+# --- composite indices ------------------------------------------------------------
+
+INDICES = ("equal", "supervised")
+
+
+def fit_indices(clean: DataFrame, profiles: DataFrame) -> tuple[DataFrame, dict[str, Fit]]:
+    """Logit models of each grade's share on each composite index, with the districts and their standardised indices.
+
+    A model whose successes and failures don't overlap along the index has no finite estimates and gets none.
+    """
+    spark = clean.sparkSession
+    districts, fits = fit_grid(clean, ("A_P6",))
+    scores = {"equal": equal_weight_index(profiles).withColumnRenamed("id", "district_id"),
+              "supervised": supervised_index(spark, districts, fits)}
+    for name, table in scores.items():
+        scored = standardize(checkpointed(table.select("district_id", "raw")), "raw", name)
+        districts = districts.join(scored.select("district_id", name), "district_id", "left")
+    districts = checkpointed(districts)
+    models = F.array(*[F.struct(F.lit(f"{i}_{g}").alias("model_id"), F.col(f"count_{g.lower()}").alias("s"),
+                                F.col(i).alias("_x")) for i in INDICES for g in GRADES])
+    design = districts.where(F.col("inspections") > 0).select(F.col("inspections").alias("n"), F.inline(models)) \
+        .where(F.col("_x").isNotNull())
+    hit, miss = F.when(F.col("s") > 0, F.col("_x")), F.when(F.col("s") < F.col("n"), F.col("_x"))
+    sizes = {r["model_id"]: r for r in design.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        ((F.max(hit) > F.min(miss)) & (F.max(miss) > F.min(hit))).alias("finite")).collect()}
+    usable = [m for m, r in sizes.items() if r["finite"]]
+    found = fit_logit(design.where(F.col("model_id").isin(*usable)).select(
+        "model_id", "s", "n", F.array(F.lit(1.0), F.col("_x")).alias("x")))
+    names = [f"{i}_{g}" for i in INDICES for g in GRADES]
+    return districts, {m: found.get(m, Fit(m, 2, n_obs=sizes[m]["rows"] if m in sizes else 0)) for m in names}
+
+
+def index_models(spark: SparkSession, fits: dict[str, Fit]) -> DataFrame:
+    """Coefficients, robust test and fit statistics per index and grade."""
+    rows = []
+    for m, f in fits.items():
+        figures = [None] * 5
+        if f.converged and f.beta is not None:
+            v = f.cov_hc1[1, 1]
+            r2 = 1 - f.deviance / f.null_deviance if f.null_deviance > 1e-9 else None
+            figures = [float(f.beta[0]), float(f.beta[1]), math.sqrt(v) if v >= 0 else None, -2 * f.loglik + 2 * f.k, r2]
+        rows.append((*m.split("_"), f.n_obs, *figures))
+    df = spark.createDataFrame(rows, "index_name string, grade string, n long, intercept double, slope double, "
+                                     "se_hc1 double, aic double, deviance_r2 double")
+    z = safe_div("slope", "se_hc1")
+    return df.select("index_name", "grade", "n", "intercept", "slope", "se_hc1", z.alias("z"),
+                     (2.0 * normal_upper_tail(F.abs(z))).alias("p_value"), "aic", "deviance_r2")
+
+
+def index_curves(spark: SparkSession, districts: DataFrame, fits: dict[str, Fit], points: int = 300) -> DataFrame:
+    """Fitted share of each grade along each index, with a 95% band; none for an index that no district has."""
+    curves = [predict_band(spark, districts, fits, f"{i}_{g}", points, i).where(F.col("x").isNotNull())
+              .select(F.lit(i).alias("index_name"), F.lit(g).alias("grade"), "*") for i in INDICES for g in GRADES]
+    return reduce(DataFrame.unionByName, curves)
+
+
+def indicator_dip(profiles: DataFrame, reps: int = 2000, seed: int = 20250101) -> DataFrame:
+    """Dip test of unimodality of each indicator over the districts; an indicator without values has n = 0."""
+    districts = profiles.where(F.col("id") >= 100).select(*[F.col(c).cast("double") for c in INDICATORS])
+    values = districts.unpivot([], list(INDICATORS), "indicator", "value")
+    names = profiles.sparkSession.createDataFrame([(c,) for c in INDICATORS], "indicator string")
+    return names.join(dip_test(values, ["indicator"], "value", reps=reps, seed=seed), "indicator", "left").select(
+        "indicator", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "dip", "p_value")
+
+
 # --- score distribution ---------------------------------------------------------
 
 
@@ -396,15 +467,29 @@ def glm_wald_job(spark, folder):
 
 
 def glm_predict_job(spark, folder):
-    districts, fits = fit_grid(_clean(spark, folder))
+    districts, fits = fit_grid(_clean(spark, folder), ("A_P1",))
     return predict_band(spark, districts, fits)
 
 
 def supervised_index_job(spark, folder):
-    districts, fits = fit_grid(_clean(spark, folder))
+    districts, fits = fit_grid(_clean(spark, folder), ("A_P6",))
     return supervised_index(spark, districts, fits)
 
 
+def index_models_job(spark, folder):
+    _, fits = fit_indices(_clean(spark, folder), read_table(spark, folder, "district_profiles"))
+    return index_models(spark, fits)
+
+
+def index_curves_job(spark, folder):
+    districts, fits = fit_indices(_clean(spark, folder), read_table(spark, folder, "district_profiles"))
+    return index_curves(spark, districts, fits)
+
+
+def indicator_dip_job(spark, folder):
+    return indicator_dip(read_table(spark, folder, "district_profiles"))
+
+
 def score_histogram_job(spark, folder):
     return score_histogram(_clean(spark, folder))
 

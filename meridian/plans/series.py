@@ -17,7 +17,6 @@ from meridian.functions.dates import MONTHS, decade_label, month_number
 from meridian.functions.distributions import t_quantile_udf, t_two_sided_udf
 from meridian.functions.numbers import safe_div
 from meridian.functions.text import digits_only
-from meridian.operators.joins import broadcast_if_small
 from meridian.operators.ranking import top_k
 from meridian.sources.html import html_tables, table_rows
 from meridian.sources.tables import read_table
@@ -117,24 +116,31 @@ def largest_revisions(series: DataFrame, k: int = 10) -> DataFrame:
         "series_id", "date", "original", "final", "revision")
 
 
+def bootstrap_draws(sizes: DataFrame, reps: int, seed: int) -> DataFrame:
+    """``n`` drawn positions (``idx``, from 0) for each of ``reps`` replicates of every series in ``sizes``."""
+    tasks = sizes.sparkSession.sparkContext.defaultParallelism
+    replicates = sizes.select("series_id", "n", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep")) \
+        .repartition(tasks, "series_id", "rep")
+    draws = replicates.select("series_id", "rep", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("j"))
+    h = F.xxhash64(F.lit(seed), F.col("series_id"), F.col("rep"), F.col("j"))
+    return draws.select("series_id", "rep", F.pmod(h, F.col("n")).alias("idx"))
+
+
 def bootstrap_mean_test(series: DataFrame, reps: int = 10_000, seed: int = 20240101) -> DataFrame:
     """Two-sided bootstrap test that the mean revision is zero.
 
     Values are recentred on zero; each replicate draws n indices with
     replacement from a seeded hash of (series, replicate, draw), and the
     draws join back to the values on (series, index). The draw table has
-    reps x n rows per series and is spread over all tasks.
+    reps x n rows per series; replicates are dealt over all tasks before
+    their draws are made.
     """
     rows = series.where(F.col("revision").isNotNull()).select("series_id", "date", "revision")
     stats = rows.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"), F.avg("revision").alias("obs_mean"))
     w = Window.partitionBy("series_id").orderBy("date")
     values = rows.withColumn("idx", F.row_number().over(w) - 1).join(stats, "series_id") \
         .select("series_id", "idx", (F.col("revision") - F.col("obs_mean")).alias("v"))
-    draws = stats.select("series_id", "n", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep")) \
-        .select("series_id", "rep", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("j"))
-    h = F.xxhash64(F.lit(seed), F.col("series_id"), F.col("rep"), F.col("j"))
-    draws = draws.select("series_id", "rep", F.pmod(h, F.col("n")).alias("idx"))
-    means = draws.join(broadcast_if_small(values), ["series_id", "idx"]).groupBy("series_id", "rep").agg(F.avg("v").alias("m"))
+    means = bootstrap_draws(stats, reps, seed).join(values, ["series_id", "idx"]).groupBy("series_id", "rep").agg(F.avg("v").alias("m"))
     tails = means.join(stats, "series_id").groupBy("series_id").agg(
         F.avg((F.col("m") >= F.col("obs_mean")).cast("double")).alias("_hi"),
         F.avg((F.col("m") <= F.col("obs_mean")).cast("double")).alias("_lo"))

@@ -104,7 +104,7 @@ def flatten_titles(titles: DataFrame) -> DataFrame:
         "title",
     ).select(F.col("_c").cast("string").alias("code"), "title")
     expanded = clean.unionByName(ranges.join(clean, "code", "left_anti"))
-    lookup = F.broadcast(expanded.select(F.col("code").alias("_k"), F.col("title").alias("_t")))
+    lookup = expanded.select(F.col("code").alias("_k"), F.col("title").alias("_t"))
     leaves = expanded.where(F.col("code").rlike(r"^[0-9]{5}$"))
     out = leaves.select(F.col("code").alias("c5"), F.col("title").alias("t5"))
     for n in (2, 3, 4):

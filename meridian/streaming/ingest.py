@@ -1,10 +1,10 @@
 """Resumable, incremental load of landed page files into a stored table.
 
-A file-source stream picks up only files it has not seen (tracked in the
-checkpoint), each micro-batch removes rows already stored by key with an
-anti join, and the batch is appended. Replaying a batch after a failure
-therefore stores nothing twice, restarting resumes from the checkpoint, and
-a run with no new files adds no rows.
+A file-source stream picks up only files it has not seen, and the keys already
+stored are kept as the stream's state, so a batch looks up its own keys and never
+reads the stored table. Files, state and output are committed together: a replayed
+batch stores nothing twice, a restart resumes from the checkpoint, and a run with
+no new files adds no rows.
 """
 
 from __future__ import annotations
@@ -14,46 +14,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) or (
-        fs.exists(p) and any(s.getPath().getName().endswith(".parquet") for s in fs.listStatus(p)))
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def ingest_files(spark: SparkSession, source: str, table: str, checkpoint: str, keys: Sequence[str],
-                 schema: StructType | None = None, glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream Parquet files under ``source`` into ``table``, keeping one row per key.
+                 schema: StructType | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet file or folder ``source`` into ``table``, keeping one row per key.
 
     Runs until every available file is processed (``availableNow``), then
     returns the stored table.
     """
-    reader = spark.readStream
-    if schema is None:
-        probe = spark.read
-        if glob:
-            probe = probe.option("pathGlobFilter", glob)
-        schema = probe.parquet(source).schema
-    reader = reader.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    schema = schema or spark.read.parquet(source).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    keys = list(keys)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(keys)
-        if _exists(spark, table):
-            fresh = fresh.join(spark.read.parquet(table).select(*keys), keys, "left_anti")
-        fresh.write.mode("append").parquet(table)
-
-    query = (stream.writeStream.foreachBatch(store)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    fresh = reader.parquet(source).dropDuplicates(list(keys))
+    before = spark.conf.get(STATE_STORE)
+    # RocksDB keeps the keys on disk, so their number isn't bound by memory.
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (fresh.writeStream.format("parquet")
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start(table))
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     return spark.read.schema(schema).parquet(table)

@@ -60,6 +60,18 @@ def test_ingest_resumes_and_never_repeats(spark, scratch):
     assert spark.read.parquet(table).count() == n == trees.tree_id.nunique()
 
 
+@pytest.mark.parametrize("parts", [None, 3])
+def test_ingest_job_reads_a_file_or_a_folder_of_parts(spark, scratch, parts):
+    trees = _odd_trees()
+    path = os.path.join(scratch, "tree_points.parquet")
+    if parts:
+        spark.createDataFrame(trees).repartition(parts).write.parquet(path)
+    else:
+        trees.to_parquet(path, index=False)
+    for _ in range(2):
+        assert zones.ingest_pages_job(spark, scratch).count() == trees.tree_id.nunique()
+
+
 def test_validate_reasons(spark):
     from conftest import data_root
 

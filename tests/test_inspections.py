@@ -197,24 +197,54 @@ def test_audit_nulls(spark, folder):
         assert got.loc[c, "after_cleaning"] == nulls + tokens
 
 
-def test_grouped_and_distributed_fits_agree(spark, folder, expected_clean):
-    from meridian.operators.models import fit_logit
-
-    districts = I.model_districts(I._clean(spark, folder))
-    design = I.model_design(districts)
-    local = fit_logit(design)
-    spread = fit_logit(design, local_rows=0)
-    assert set(local) == set(spread)
-    for m, a in local.items():
-        b = spread[m]
-        assert a.converged == b.converged and a.n_obs == b.n_obs
-        if a.converged:
-            np.testing.assert_allclose(a.beta, b.beta, rtol=1e-7, atol=1e-9)
-            np.testing.assert_allclose(a.cov, b.cov, rtol=1e-6, atol=1e-12)
-            np.testing.assert_allclose(a.cov_hc1, b.cov_hc1, rtol=1e-6, atol=1e-12)
-            assert a.loglik == pytest.approx(b.loglik, rel=1e-9)
-            assert a.deviance == pytest.approx(b.deviance, rel=1e-7, abs=1e-9)
-            assert a.null_deviance == pytest.approx(b.null_deviance, rel=1e-9)
+def _inspected(spark, poverty):
+    """Made-up inspections of three districts with the given poverty rates."""
+    rows = [(d, "ABC"[i % 3] if i < 4 + d % 3 else "A", float(i), p, 20.0 + d % 2, 5.0 + d % 3)
+            for d, p in enumerate(poverty, start=101) for i in range(9)]
+    return spark.createDataFrame([(d, f"d{d}", g, s, p, r, u) for d, g, s, p, r, u in rows],
+                                 "district_id int, district string, grade string, score double, poverty double, "
+                                 "rent_burden double, unemployment double")
+
+
+@pytest.mark.parametrize("poverty", [[None, None, None], [9.0, 9.0, 9.0], [9.0]])
+def test_every_model_is_reported_without_usable_indicators(spark, poverty):
+    districts, fits = I.fit_grid(_inspected(spark, poverty))
+    terms = I.grid_coefficients(spark, fits).toPandas()
+    assert terms.model_id.nunique() == 18 and len(terms) == 3 * (2 * 3 + 3 * 2 + 4)
+    assert terms[terms.model_id == "A_P1"].estimate.isna().all()
+    assert I.grid_compare(spark, fits).count() == 18 and I.grid_wald(spark, fits).count() == len(terms)
+    assert all(r.fit is None for r in I.predict_band(spark, districts, fits).collect())
+    I.supervised_index(spark, districts, fits).collect()
+
+
+def test_index_models_and_curves(spark, folder):
+    profiles = I.read_table(spark, folder, "district_profiles")
+    districts, fits = I.fit_indices(I._clean(spark, folder), profiles)
+    models = I.index_models(spark, fits).toPandas().set_index(["index_name", "grade"])
+    assert len(models) == 6
+    d = districts.toPandas()
+    for (index, grade), m in models.iterrows():
+        used = d[d[index].notna()]
+        assert m.n == len(used)
+        if np.isnan(m.slope):
+            continue
+        x = np.column_stack([np.ones(len(used)), used[index].astype(float)])
+        n, s = used.inspections.to_numpy(float), used[f"count_{grade.lower()}"].to_numpy(float)
+        p = 1 / (1 + np.exp(-x @ [m.intercept, m.slope]))
+        # At the maximum of the likelihood its gradient is zero.
+        np.testing.assert_allclose(x.T @ (s - n * p), 0, atol=1e-4 * n.sum())
+    curves = I.index_curves(spark, districts, fits).toPandas()
+    assert len(curves) == 300 * 3 * curves.index_name.nunique()
+    fitted = curves.dropna()
+    assert ((fitted.lower <= fitted.fit) & (fitted.fit <= fitted.upper)).all()
+
+
+def test_indicator_dip(spark):
+    profiles = spark.createDataFrame([(1, 5.0, 1.0, None), (101, 0.0, 2.0, None), (102, 0.0, 2.0, None),
+                                      (103, 1.0, 2.0, None), (104, 1.0, None, None)],
+                                     "id int, poverty double, rent_burden double, unemployment double")
+    got = {r.indicator: (r.n, r.dip) for r in I.indicator_dip(profiles, reps=200).collect()}
+    assert got == {"poverty": (4, 0.25), "rent_burden": (3, pytest.approx(1 / 6)), "unemployment": (0, None)}
 
 
 def test_constant_scores_and_indicators(spark):

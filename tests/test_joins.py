@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from meridian.operators.cleaning import find_duplicates
-from meridian.operators.joins import broadcast_if_small, natural_join, null_safe_join, range_lookup
+from meridian.operators.joins import natural_join, null_safe_join, range_lookup
 
 
 def test_null_keys_match_each_other(spark):
@@ -32,14 +32,6 @@ def test_range_lookup_closed_ranges(spark):
     assert got == [(1, "g1"), (10, "g1"), (11, "g2"), (21, None), (None, None)]
 
 
-def test_broadcast_only_below_the_limit(spark):
-    small = spark.range(5)
-    plan = spark.range(100).join(broadcast_if_small(small, max_rows=10), "id")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    big = spark.range(50)
-    assert broadcast_if_small(big, max_rows=10) is big
-
-
 def test_duplicates_keep_every_row_and_match_null_keys(spark):
     rows = [(1, "01/01/2022", "a"), (1, "01/01/2022", "b"), (1, "01/01/2022", "b"), (2, None, "c"), (2, None, "d"),
             (3, "02/02/2022", "e")]

@@ -11,6 +11,8 @@ import pandas as pd
 import pytest
 
 import pandas_impl as ref
+from pyspark.sql import functions as F
+
 from meridian.functions.distributions import t_quantile, t_two_sided
 from meridian.plans import series as S
 
@@ -223,3 +225,10 @@ def test_revision_profile(spark, folder):
             assert row["value"].isna().all()
         else:
             assert row["value"].iloc[0] == pytest.approx(want)
+
+
+def test_bootstrap_draws_are_spread(spark):
+    sizes = spark.createDataFrame([("a", 50)], "series_id string, n long")
+    draws = S.bootstrap_draws(sizes, 400, 1)
+    parts = draws.groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 1 and sum(r["count"] for r in parts) == 400 * 50
