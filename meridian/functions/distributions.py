@@ -1,9 +1,9 @@
 """Student t tail probabilities and quantiles for already aggregated rows.
 
 Spark has no t distribution, so these run as Arrow-batched pandas UDFs over
-rows that hold one test or one fit each, never over raw data rows. The
-regularized incomplete beta function uses the classic continued fraction
-(modified Lentz), which is accurate to about 1e-14.
+rows that hold one test or one fit each, never over raw data rows. Tails are
+the density's area beyond t, added up numerically, as a share of its area
+beyond 0; they are right to about nine digits or more.
 """
 
 from __future__ import annotations
@@ -22,50 +22,22 @@ from pyspark.sql.types import DoubleType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+# Places from 0 to infinity and their weights, dense near 0: x = exp(pi/2 sinh u) for evenly spaced u.
+_U = np.arange(-384, 385) / 64
+_X = np.exp(np.pi / 2 * np.sinh(_U))
+_WEIGHT = _X * np.cosh(_U)
 
 
-def inc_beta(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    ln = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def _area_beyond(t: float, df: float) -> float:
+    """Area under (1 + x^2 / df)^(-(df + 1) / 2) from ``t`` on, up to a constant factor."""
+    return float(np.sum(_WEIGHT * np.exp(-(df + 1) / 2 * np.log1p((t + _X) ** 2 / df))))
 
 
 def t_two_sided(t: float, df: float) -> float:
     """P(|T| > |t|) for Student T with ``df`` degrees of freedom."""
     if t is None or df is None or not np.isfinite(t) or not df > 0:
         return math.nan
-    return inc_beta(df / 2.0, 0.5, df / (df + t * t))
+    return _area_beyond(abs(t), df) / _area_beyond(0.0, df)
 
 
 def t_quantile(p: float, df: float) -> float:

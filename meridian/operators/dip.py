@@ -7,8 +7,7 @@ minorant and least concave majorant of the empirical CDF, narrowing the
 modal interval until the two meet.
 
 Spark first reduces every group to its distinct values with counts, so a
-group's task holds at most its distinct values (values are rounded to a
-grid when a group has more than ``max_distinct`` of them). The p-value
+group's task holds its distinct values, whatever its number of rows. The p-value
 compares the observed dip with dips of uniform samples of the same size;
 those replicates are keyed by (size, replicate), spread over all tasks and
 shared by every group of that size.
@@ -25,8 +24,8 @@ from pyspark.sql import functions as F
 
 from meridian.session import checkpointed
 
-# Uniform replicates are drawn exactly up to this size, and binned above it.
-EXACT_SIMULATION_SIZE = 200_000
+# Binary places of the simulated uniform samples.
+PLACES = 17
 
 
 def _hull_points(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,23 +161,26 @@ def _segment(x: np.ndarray, y: np.ndarray, k0: np.ndarray, k1: np.ndarray, at: n
     return np.where(flat, stepped, sloped)
 
 
-def uniform_dip(n: int, seed: int, rep: int, exact_size: int = EXACT_SIMULATION_SIZE) -> float:
+def uniform_dip(n: int, seed: int, rep: int) -> float:
     """Dip of one uniform sample of size ``n``, reproducible from (seed, n, rep).
 
-    Up to ``exact_size`` points are drawn one by one; larger samples are
-    drawn as exact multinomial counts over ``exact_size`` equal bins, whose
-    dip differs from the unbinned one by at most a bin's share.
+    The sample is drawn to PLACES binary places: all points start in one
+    interval, and each interval deals its points to its two halves until
+    PLACES halvings are done. That takes bounded memory for every ``n``, and
+    raises the dip by at most the width of one interval, so p-values of very
+    large samples err on the high side.
     """
     rng = np.random.default_rng([seed, n, rep])
-    if n <= exact_size:
-        return dip_statistic(rng.random(n))
-    counts = rng.multinomial(n, np.full(exact_size, 1.0 / exact_size))
-    keep = counts > 0
-    return dip_statistic((np.arange(exact_size)[keep] + 0.5) / exact_size, counts[keep])
+    at, counts = np.zeros(1, dtype=np.int64), np.array([n], dtype=np.int64)
+    for _ in range(PLACES):
+        left = rng.binomial(counts, 0.5)
+        at = np.stack([2 * at, 2 * at + 1], axis=1).ravel()
+        counts = np.stack([left, counts - left], axis=1).ravel()
+        at, counts = at[counts > 0], counts[counts > 0]
+    return dip_statistic(at, counts)
 
 
-def dip_test(df: DataFrame, groups: Sequence[str], value: str, reps: int = 2000, seed: int = 20250101,
-             max_distinct: int = 1_000_000) -> DataFrame:
+def dip_test(df: DataFrame, groups: Sequence[str], value: str, reps: int = 2000, seed: int = 20250101) -> DataFrame:
     """Dip and simulated p-value of ``value`` per group of ``groups``; nulls are ignored.
 
     Returns the group columns, ``n``, ``dip`` and ``p_value`` (the share of
@@ -186,17 +188,7 @@ def dip_test(df: DataFrame, groups: Sequence[str], value: str, reps: int = 2000,
     """
     groups = list(groups)
     rows = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    counted = rows.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    # Groups with very many distinct values are rounded onto a grid of max_distinct points.
-    spread = counted.groupBy(*groups).agg(F.count(F.lit(1)).alias("_k"), F.min("_v").alias("_lo"),
-                                          F.max("_v").alias("_hi"))
-    step = (F.col("_hi") - F.col("_lo")) / max_distinct
-    binned = counted.join(spread, groups).select(
-        *groups, F.when((F.col("_k") > max_distinct) & (step > 0),
-                        F.col("_lo") + F.round((F.col("_v") - F.col("_lo")) / step) * step)
-        .otherwise(F.col("_v")).alias("_v"), "_c")
-    table = binned.groupBy(*groups, "_v").agg(F.sum("_c").alias("_c"))
-
+    table = rows.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
     schema_groups = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*groups).schema.fields)
     out_schema = f"{schema_groups}, n long, dip double"
 

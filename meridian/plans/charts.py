@@ -244,12 +244,14 @@ def title_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_global_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean and store the global list; store the null audit of the raw list beside it."""
+    """Clean and store the global list; store null audits of the raw and of the stored list beside it."""
     raw = read_table(spark, folder, "global_weekly")
     base = run_dir(spark, "global_chart")
     clean = clean_global(raw)
-    write_table(audit_nulls(raw), f"{base}/null_audit")
-    return write_table(clean, f"{base}/table").select(*clean.columns)
+    write_table(audit_nulls(raw), f"{base}/null_audit_before")
+    stored = write_table(clean, f"{base}/table").select(*clean.columns)
+    write_table(audit_nulls(stored), f"{base}/null_audit_after")
+    return stored
 
 
 def load_country_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,12 +126,12 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_wage_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean, store partitioned by year, and store the missing-year report beside it."""
+    """Clean, store partitioned by year, and store the expected years without any cleaned record beside it."""
     raw = _raw(spark, folder)
     base = run_dir(spark, "clean_wage_records")
     cols = clean_wage_records(raw).columns
     stored = write_table(clean_wage_records(raw), f"{base}/records", ["year"])
-    write_table(missing_years(raw), f"{base}/missing_years")
+    write_table(missing_values(stored, [], "year", EXPECTED_YEARS), f"{base}/missing_years")
     return stored.select(*cols)
 
 

@@ -98,14 +98,14 @@ def rejects(text: DataFrame, schema: StructType) -> DataFrame:
 
 def read_delimited(spark: SparkSession, path: str | Sequence[str], sep: str = ",", header: bool = True,
                    schema: StructType | None = None, tokens: Sequence[str] = NULL_TOKENS, trim: bool = True,
-                   snake_names: bool = True, tolerant: bool = True) -> DataFrame:
+                   snake_names: bool = True, tolerant: bool = False) -> DataFrame:
     """Scan CSV or TSV files (plain or compressed, by extension) into typed columns.
 
     All fields are read as text, names become snake_case, white space is
     trimmed and ``tokens`` become null before the lenient cast to
-    ``schema``. With ``tolerant`` an unreadable file is skipped rather than
-    failing the load; malformed lines still arrive, with nulls where fields
-    could not be read.
+    ``schema``. An unreadable file fails the load; with ``tolerant`` it is
+    skipped, and :func:`files_without_rows` names it. Malformed lines arrive
+    either way, with nulls where fields could not be read.
     """
     reader = (spark.read.option("header", header).option("sep", sep).option("quote", '"')
               .option("escape", '"').option("inferSchema", False).option("mode", "PERMISSIVE"))
@@ -117,6 +117,14 @@ def read_delimited(spark: SparkSession, path: str | Sequence[str], sep: str = ",
     return clean_and_type(raw, schema, tokens, trim)
 
 
+def files_without_rows(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """The ``path`` and ``length`` of delimited files that a tolerant read gets no line from: damaged or empty ones."""
+    paths = path if isinstance(path, str) else list(path)
+    read = spark.read.option("ignoreCorruptFiles", True).text(paths).select(F.col("_metadata.file_path").alias("path"))
+    files = spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("path"), "length")
+    return files.join(read.distinct(), "path", "left_anti")
+
+
 def read_tsv(spark: SparkSession, path: str | Sequence[str], **kwargs) -> DataFrame:
     """Tab-separated scan; see :func:`read_delimited`."""
     return read_delimited(spark, path, sep="\t", **kwargs)
@@ -148,11 +156,7 @@ def _zip_lines(member_pattern: str, encoding: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                try:
-                    archive = zipfile.ZipFile(io.BytesIO(content))
-                except zipfile.BadZipFile:
-                    continue
-                with archive:
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     for member in archive.namelist():
                         if not rx.search(member):
                             continue
@@ -175,7 +179,7 @@ def zip_member_lines(spark: SparkSession, path: str, member_pattern: str = r"\.c
     """Every line of the archive members whose name matches ``member_pattern``.
 
     One task unpacks one archive and streams its lines out in batches; a
-    damaged archive is skipped. Records must not span lines.
+    damaged archive fails the load. Records must not span lines.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
              .option("recursiveFileLookup", True).load(path).select("path", "content"))
@@ -286,14 +290,11 @@ def _sheet_rows(sheet: str | None):
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
                 buf = []
-                try:
-                    for name, r, cells in _workbook_rows(content, sheet):
-                        buf.append((path, name, r, cells))
-                        if len(buf) >= BATCH_ROWS:
-                            yield pd.DataFrame(buf, columns=["path", "sheet", "row_no", "cells"])
-                            buf = []
-                except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
-                    continue
+                for name, r, cells in _workbook_rows(content, sheet):
+                    buf.append((path, name, r, cells))
+                    if len(buf) >= BATCH_ROWS:
+                        yield pd.DataFrame(buf, columns=["path", "sheet", "row_no", "cells"])
+                        buf = []
                 if buf:
                     yield pd.DataFrame(buf, columns=["path", "sheet", "row_no", "cells"])
 

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from meridian.sources.files import (
-    normalize_names, read_delimited, read_fixed_width, read_geojson, read_tsv, read_workbooks, read_yearly,
+    files_without_rows, normalize_names, read_delimited, read_fixed_width, read_geojson, read_tsv, read_workbooks, read_yearly,
     read_zipped_csv, rejects, snake_case,
 )
 from meridian.sources.tables import materialize_once, sink_csv
@@ -95,8 +95,11 @@ def test_tolerant_read_skips_damaged_file(spark, scratch):
     _write_text(good, TEXT_ROWS[:2], ";")
     with open(os.path.join(scratch, "b.csv.gz"), "wb") as fh:
         fh.write(b"not gzip at all")  # made up for the test: a damaged archive
-    df = read_delimited(spark, scratch, sep=";", schema=SCHEMA)
+    df = read_delimited(spark, scratch, sep=";", schema=SCHEMA, tolerant=True)
     assert _rows(df) == sorted(EXPECTED[:2], key=repr)
+    assert [os.path.basename(r["path"]) for r in files_without_rows(spark, scratch).collect()] == ["b.csv.gz"]
+    with pytest.raises(Exception, match="b.csv.gz"):
+        read_delimited(spark, scratch, sep=";", schema=SCHEMA).collect()
 
 
 def _zip(path, members):
@@ -112,13 +115,15 @@ def test_zipped_csv_members(spark, scratch):
         "readme.txt": "not data\n",
     })
     _zip(os.path.join(scratch, "2021.zip"), {"2021.annual.singlefile.csv": header + "C1000,2021,9\n\n"})
-    with open(os.path.join(scratch, "broken.zip"), "wb") as fh:
-        fh.write(b"PK garbage")  # made up for the test: a damaged archive
     schema = StructType([StructField("area_fips", StringType()), StructField("year", IntegerType()),
                          StructField("annual_avg_emplvl", LongType())])
     df = read_zipped_csv(spark, scratch, r"singlefile\.csv$", schema=schema)
     got = sorted((r["area_fips"], r["year"], r["annual_avg_emplvl"], os.path.basename(r["path"])) for r in df.collect())
     assert got == [("C1000", 2019, None, "2019.zip"), ("C1000", 2021, 9, "2021.zip"), ("C2000", 2019, 7, "2019.zip")]
+    with open(os.path.join(scratch, "broken.zip"), "wb") as fh:
+        fh.write(b"PK garbage")  # made up for the test: a damaged archive
+    with pytest.raises(Exception, match="not a zip file"):
+        read_zipped_csv(spark, scratch, r"singlefile\.csv$", schema=schema).collect()
 
 
 def test_fixed_width_lines(spark, scratch):
