@@ -8,8 +8,9 @@ their anchor; such a stretch is kept as one piece of text.
 2. Stretches that are equal as a whole are merged; all their strings are repeated.
 3. Where an anchor has several different stretches, those go to a shard. It sorts their suffixes by doubling the
    compared length, and only within groups that are still tied, up to 400 bytes. Strings that stay tied are repeated.
-4. An anchor with very many stretches is split over shards. Their strings that are still single are looked up
-   across shards by hash.
+4. An anchor with very many stretches is split over shards. Each shard posts its distinct strings in blocks of
+   neighbours, under a hash of the bytes that all strings of a block share. Only blocks that meet others there can
+   hold a string of another shard, and their strings are compared by hash.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.words import _powers_to, hash_spans, mix, slices, text_bytes
+from meridian.llm.words import _powers_to, hash_spans, mix, ragged, slices, text_bytes
 from meridian.session import run_dir
 from meridian.sources.tables import read_table, write_table
 
@@ -28,6 +29,8 @@ ANCHOR = 64
 SLICE = 2 << 20
 #: Stretches of one anchor in a shard, about.
 SHARD_STRETCHES = 2000
+#: Neighbouring strings that shards post together.
+BLOCK_STRINGS = 32
 #: Bytes whose suffixes are sorted together.
 SORT_BYTES = 1 << 20
 SLOTS = 1 << 26
@@ -164,30 +167,54 @@ def suffix_ranks(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
     return ranks[: len(data)]
 
 
+def _blocks(data: np.ndarray, rows: list[tuple[int, int, int, bytes]], begins: np.ndarray, owner: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bounds of the blocks of some strings, each block's hash, and each string's hash.
+
+    Places count from the anchor, so equal strings lie in blocks of the same number, and the bytes that all strings
+    of such a block share are part of both.
+    """
+    grams, anchors = _gram_hashes(data, ANCHOR), np.zeros(len(rows), np.int64)
+    for k in np.unique(owner):
+        own = grams[begins[k] : begins[k] + len(rows[k][3]) - ANCHOR + 1]
+        anchors[k] = np.argmax(own.view(np.int64) == rows[k][1])
+    number = (place - anchors[owner]) // BLOCK_STRINGS
+    fresh = np.ones(len(owner), bool)
+    fresh[1:] = (owner[1:] != owner[:-1]) | (number[1:] != number[:-1])
+    first = np.flatnonzero(fresh)
+    shared = (begins + anchors)[owner[first]] + number[first] * BLOCK_STRINGS + BLOCK_STRINGS - 1
+    names = np.array([r[1] for r in rows], np.int64)[owner[first]].view(np.uint64)
+    keys = mix(_gram_hashes(data, LENGTH - BLOCK_STRINGS + 1)[shared] + mix(names + number[first].astype(np.uint64)))
+    return np.r_[first, len(owner)], keys, _gram_hashes(data, LENGTH)[begins[owner] + place]
+
+
 def _search(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-    """Sort the suffixes of some stretches; ranges of repeated strings, and hashes of single ones of split anchors."""
+    """Sort the suffixes of some stretches; ranges of repeated strings, and blocks of distinct ones of split anchors."""
     sizes = np.array([len(r[3]) for r in rows])
     data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
     begins = np.cumsum(sizes) - sizes
     counts = sizes - LENGTH + 1
     owner = np.repeat(np.arange(len(rows)), counts)
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    _, inverse, times = np.unique(suffix_ranks(data)[begins[owner] + place], return_inverse=True, return_counts=True)
+    _, once, inverse, times = np.unique(suffix_ranks(data)[begins[owner] + place], return_index=True, return_inverse=True, return_counts=True)
     again = times[inverse] > 1
-    split = np.array([r[0] > 1 for r in rows])[owner] & ~again
     edge = np.ones(len(owner), bool)
     edge[1:] = (owner[1:] != owner[:-1]) | (again[1:] != again[:-1])
     first = np.flatnonzero(edge)
     length = np.diff(np.r_[first, len(owner)])
     first, length = first[again[first]], length[again[first]]
-    single = np.flatnonzero(split)
-    at = begins[owner[single]] + place[single]
-    hashes = _gram_hashes(data, LENGTH)[at].view(np.int64) if len(single) else np.zeros(0, np.int64)
-    picked, n = np.r_[first, single], len(first)
+    once = np.sort(once)
+    once = once[np.array([r[0] > 1 for r in rows])[owner[once]]]
+    bounds, keys, strings = _blocks(data, rows, begins, owner[once], place[once]) if len(once) else (np.zeros(1, np.int64), *[np.zeros(0, np.uint64)] * 2)
+    picked, n = np.r_[first, once[bounds[:-1]]].astype(np.int64), len(first)
     names = np.array([(r[1], r[2]) for r in rows], np.int64)[owner[picked]].reshape(-1, 2)
+    lists = np.r_[np.zeros(n, np.int64), bounds]
     return pa.RecordBatch.from_arrays(
-        [pa.array(names[:, 0]), pa.array(names[:, 1]), pa.array(place[picked]), pa.array(np.r_[length, np.ones(len(single), np.int64)]), pa.array(np.r_[np.zeros(n, np.int64), hashes], mask=np.arange(len(picked)) < n)],
-        ["anchor", "stretch", "skip", "strings", "hash"],
+        [
+            pa.array(names[:, 0]), pa.array(names[:, 1]), pa.array(place[picked]), pa.array(np.r_[length, np.diff(bounds)]),
+            pa.array(np.r_[np.zeros(n, np.int64), keys.view(np.int64)], mask=np.arange(len(picked)) < n),
+            ragged(place[once], lists, pa.int64()), ragged(strings.view(np.int64), lists, pa.int64()),
+        ],
+        ["anchor", "stretch", "skip", "strings", "block", "places", "hashes"],
     )
 
 
@@ -209,13 +236,15 @@ def repeated_strings(parts: DataFrame) -> DataFrame:
             yield _search(rows)
 
     found = keyed.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard").mapInArrow(
-        search, "anchor long, stretch long, skip long, strings long, hash long"
+        search, "anchor long, stretch long, skip long, strings long, block long, places array<long>, hashes array<long>"
     )
     found = write_table(found, run_dir(parts.sparkSession, "repeated-strings"))
-    single = found.where("hash IS NOT NULL")
-    across = single.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    blocks = found.where("block IS NOT NULL")
+    met = blocks.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select("block")
+    posted = blocks.join(met, "block").select("anchor", "stretch", F.inline(F.arrays_zip("places", "hashes")).alias("skip", "hash"))
+    across = posted.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     columns = ["anchor", "stretch", "skip", "strings"]
-    return found.where("hash IS NULL").select(columns).union(single.join(across, "hash").select(columns))
+    return found.where("block IS NULL").select(columns).union(posted.join(across, "hash").withColumn("strings", F.lit(1)).select(columns))
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:

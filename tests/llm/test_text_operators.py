@@ -150,3 +150,18 @@ def test_benchmark_and_licenses(spark, docs, rows, nothing):
     marked = spark.createDataFrame([(1, text, ""), (2, None, ""), (3, "released under", "")], SCHEMA)
     (one,) = licenses.scan_licenses(marked).collect()
     assert (one.doc_id, one.license, text[one["first"] : one["last"]]) == (1, "MIT", "RELEASED under the MIT license")
+
+
+def test_passages_of_an_anchor_split_over_shards(spark, monkeypatch):
+    """Invented near copies of many passages; the stretches of each anchor are dealt over several shards."""
+    monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", 1)
+    pick = random.Random(8)
+    texts = []
+    for _ in range(40):
+        passage = "".join(pick.choices("abcdefgh ", k=700))
+        for at in pick.choices((100, 250, 400, 550), k=5):
+            texts.append(passage[:at] + pick.choice("123456789") + passage[at + 1 :])
+    counts = Counter(t[k : k + 400] for t in texts for k in range(301))
+    expected = {i: len({k + j for k in range(301) if counts[t[k : k + 400]] > 1 for j in range(400)}) for i, t in enumerate(texts)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in repeated_passages.remove_repeated(docs).collect()} == expected
