@@ -6,8 +6,9 @@ word left out, and lines that meet under a hash are near. Both hashes of 64 bits
 which stands for comparing the words. Of lines that are equal or near, only the earliest is kept, by ``doc_id`` and
 place.
 
-One change can't touch both halves of a line. So variants are made only of lines that begin or end, for about half
-their length, like another line, and compared only if another line has them too. Tables of bits of a fixed size tell.
+One change can't touch both halves of a line. So of longer lines, variants are made only if they begin or end, for
+about half their length, like another line. Variants are compared only if another line has them too. Tables of bits of
+a fixed size tell.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from meridian.llm.words import _BASE, lines_of, mix, slices, words_of
 from meridian.session import run_dir
 from meridian.sources.tables import read_table, write_table
 
-#: Shorter lines are left alone.
-MIN_WORDS = 4
-#: Shorter lines are only compared exactly.
-MIN_NEAR_WORDS = 8
+#: Shorter lines are only compared exactly: with a word left out, too little remains to call them near.
+MIN_NEAR_WORDS = 4
+#: Half of a shorter line is too common to rule anything out, so its variants are always made.
+MIN_HALVED_WORDS = 8
 SLOTS = 1 << 26
 _PAGE_BITS = 1 << 15
 
@@ -38,8 +39,8 @@ class _Lines:
         low, high = np.searchsorted(words.starts, starts), np.searchsorted(words.starts, ends)
         first = np.r_[0, np.flatnonzero(np.diff(owners)) + 1] if len(owners) else np.zeros(0, np.int64)
         places = np.arange(len(owners)) - np.repeat(first, np.diff(np.r_[first, len(owners)]))
-        long = high - low >= MIN_WORDS
-        self.owners, self.places, self.low, self.high = owners[long], places[long], low[long], high[long]
+        filled = high > low
+        self.owners, self.places, self.low, self.high = owners[filled], places[filled], low[filled], high[filled]
         hashes = words.hashes()
         self.counts = self.high - self.low
         longest = int(self.counts.max(initial=0)) + 1
@@ -50,18 +51,19 @@ class _Lines:
         self.word = np.repeat(self.low, self.counts) + self.places_in_line
         self.sums = [np.r_[np.uint64(0), np.cumsum(h[self.word] * self.powers[self.places_in_line], dtype=np.uint64)] for h in self.hashes]
         self.whole = self._part(0, self.bounds[:-1], self.bounds[1:])
-        self.near = np.flatnonzero(self.counts >= MIN_NEAR_WORDS)
+        self.short = np.flatnonzero((self.counts >= MIN_NEAR_WORDS) & (self.counts < MIN_HALVED_WORDS))
+        self.halved = np.flatnonzero(self.counts >= MIN_HALVED_WORDS)
 
     def _part(self, salt: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return self.sums[salt][end] - self.sums[salt][start]
 
     def ends(self) -> np.ndarray:
-        """For each line that may have near ones, four hashes of its first and last words.
+        """For each line long enough to be halved, four hashes of its first and last words.
 
         They cover the largest power of two that fits in half of the line, and in half of the line less one word,
         so lines with one word more or less have a length in common.
         """
-        low, high, counts = self.bounds[self.near], self.bounds[self.near + 1], self.counts[self.near]
+        low, high, counts = self.bounds[self.halved], self.bounds[self.halved + 1], self.counts[self.halved]
         found = []
         for less in (1, 2):
             n = 1 << np.log2((counts - less) / 2).astype(np.int64)
@@ -99,7 +101,7 @@ def _records(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 def all_lines(texts: DataFrame) -> DataFrame:
-    """Place and hash of every line that is long enough."""
+    """Place and hash of every line that holds a word."""
 
     def read(batches):
         for batch in slices(batches):
@@ -112,13 +114,13 @@ def all_lines(texts: DataFrame) -> DataFrame:
 
 
 def line_ends(texts: DataFrame) -> DataFrame:
-    """Hashes of the first and last words of lines that may have near ones, with a short hash of the line."""
+    """Hashes of the first and last words of lines long enough to be halved, with a short hash of the line."""
 
     def read(batches):
         for batch in slices(batches):
             x = _Lines(batch.column("text"))
             ends = x.ends()
-            found = np.unique(np.stack([ends.ravel(), np.repeat(x.whole[x.near] >> np.uint64(33), 4)], axis=1), axis=0)
+            found = np.unique(np.stack([ends.ravel(), np.repeat(x.whole[x.halved] >> np.uint64(33), 4)], axis=1), axis=0)
             yield _records(key=found[:, 0].copy(), line=found[:, 1].astype(np.int32))
 
     return texts.mapInArrow(read, "key long, line int")
@@ -126,7 +128,7 @@ def line_ends(texts: DataFrame) -> DataFrame:
 
 def _chosen_variants(x: _Lines, ends: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     marks = _marked(ends, x.ends().ravel()).reshape(-1, 4).any(axis=1)
-    return x.variants(x.near[marks])
+    return x.variants(np.sort(np.r_[x.short, x.halved[marks]]))
 
 
 def _marked(table: bytes, hashes: np.ndarray) -> np.ndarray:
@@ -192,7 +194,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """All rows and columns with repeated lines taken out of ``text``, and ``n_removed``, their number.
 
     A column of that name is replaced.
-    Lines of under four words stay; those of under eight are removed only if equal to an earlier one, white space
+    Lines without words stay; those of under four words are removed only if equal to an earlier one, white space
     aside. Null and empty texts stay as they are. Rows with equal id and text are one document and lose the same
     lines; they keep what is first in either.
     """

@@ -81,9 +81,9 @@ def test_lines(docs, rows, nothing):
         kept = []
         for line in (text or "").split("\n"):
             own = tuple(words(line))
-            forms = [own, *(own[:k] + own[k + 1 :] for k in range(len(own)))] if len(own) >= 8 else []
-            drop = len(own) >= 4 and (own in gone or any(f in known for f in forms))
-            if len(own) >= 4 and own not in gone:
+            forms = [own, *(own[:k] + own[k + 1 :] for k in range(len(own)))] if len(own) >= 4 else [own]
+            drop = bool(own) and (own in gone or any(f in known for f in forms))
+            if own and own not in gone:
                 gone[own] = drop
                 known.update(dict.fromkeys(forms))
             if not drop:
@@ -93,6 +93,14 @@ def test_lines(docs, rows, nothing):
     assert line_dedup.dedup_lines(nothing).count() == 0
 
 
+def test_short_lines(spark):
+    """Invented lines of one to seven words: copies go at any length, near copies from four words on."""
+    texts = ["Les.\n\nAll rights reserved.\nread more about our news", "Les.\n\nAll rights  reserved.\nread more about the news\nAll rights waived."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.dedup_lines(docs).collect()}
+    assert found == {0: (texts[0], 0), 1: ("\nAll rights waived.", 3)}
+
+
 @pytest.mark.parametrize("stretches", [1, 2000])
 def test_repeated_passages(docs, rows, nothing, stretches, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", stretches)
