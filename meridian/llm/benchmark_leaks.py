@@ -2,7 +2,8 @@
 
 Seeds are hashes of eight adjacent words of which a fixed mask ignores two, so a replaced word spoils only some
 masks. Seeds that documents share with benchmark items are joined; around each shared seed the two texts are laid
-side by side, and stretches that agree in most words are reported.
+side by side, and stretches that agree in most words are reported. Items too short for a seed are found by a hash of
+all their words.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.words import _BASE, mix, ragged, slices, words_of
+from meridian.llm.words import _BASE, mix, ngrams, ragged, slices, words_of
 from meridian.session import run_dir
 from meridian.sources.tables import read_table, write_table
 
 #: Places marked 0 are ignored.
 MASKS = ("00111111", "11001111", "11110011", "11111100")
 SPAN = 8
-#: Words that must agree, or all of a shorter item.
+#: Words that must agree, or all but one of the item.
 MIN_MATCHED = 13
 #: What a differing word costs against an equal one: stretches agree in over three of four words.
 MISMATCH = -3
@@ -101,6 +102,41 @@ def _regions(docs: DataFrame, slots: bytes, reach: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look_up, schema)
 
 
+def _short_items(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Every copy in documents of items that have one of ``lengths`` words, all too few for a seed."""
+
+    def hashed(batches):
+        for batch in batches:
+            found = []
+            for words in batch.column("item_words"):
+                own = words.values.to_numpy().view(np.uint64)
+                found.append(int(ngrams(own, np.array([0, len(own)]), len(own))[0][0].view(np.int64)))
+            columns = [batch.column("item_id"), pa.array([len(w) for w in batch.column("item_words")], pa.int64()), pa.array(found, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["item_id", "n_words", "whole"])
+
+    short = items.where(F.size("item_words").isin(lengths)).select("item_id", "item_words").mapInArrow(hashed, "item_id long, n_words long, whole long")
+    short = write_table(short, run_dir(docs.sparkSession, "short-items"))
+    marked = np.zeros(SLOTS, bool)
+    marked[short.select(F.col("whole").bitwiseAND(SLOTS - 1).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    slots = np.packbits(marked).tobytes()
+
+    def look_up(batches):
+        marked = np.unpackbits(np.frombuffer(slots, np.uint8)).astype(bool)
+        for batch in slices(batches):
+            hashes, bounds = _normal_words(batch.column("text"))
+            for n in lengths:
+                found, enough = ngrams(hashes, bounds, n)
+                places = np.flatnonzero(enough & marked[found & np.uint64(SLOTS - 1)])
+                owners = np.searchsorted(bounds, places, "right") - 1
+                columns = [batch.column("doc_id").take(pa.array(owners)), pa.array(places - bounds[owners]), pa.array(np.full(len(places), n)), pa.array(found[places].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "doc_word", "n_words", "whole"])
+
+    copies = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look_up, "doc_id long, doc_word long, n_words long, whole long")
+    return copies.join(short, ["n_words", "whole"]).select(
+        "doc_id", "item_id", "doc_word", F.lit(0).cast("long").alias("item_word"), "n_words", F.col("n_words").alias("n_matched")
+    )
+
+
 def best_stretch(equal: np.ndarray) -> tuple[int, int]:
     """The stretch with the highest sum of 1 for each equal and MISMATCH for each differing word."""
     sums = np.r_[0, np.cumsum(np.where(equal, 1, MISMATCH))]
@@ -113,8 +149,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each stretch of a document that agrees with a benchmark item.
 
     Returns ``doc_id``, ``item_id``, the stretch's first word in the document and in the item, its length in words
-    and how many agree. Case and punctuation don't count. At least 13 words must agree, or all of a shorter item;
-    items of under eight words have no seeds and are not looked for. Null texts have no words; ids may be null or
+    and how many agree. Case and punctuation don't count. At least 13 words must agree, or all but one of the item;
+    items of under eight words must agree in all. Null texts have no words; ids may be null or
     repeated, and every row is searched.
     """
     spark = docs.sparkSession
@@ -123,7 +159,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     used = seeds.select(F.col("seed").bitwiseAND(SLOTS - 1).alias("slot")).distinct()
     marked = np.zeros(SLOTS, bool)
     marked[used.toPandas()["slot"].to_numpy(np.int64)] = True
-    reach = items.agg(F.max(F.size("item_words"))).first()[0] or 0
+    n_words = F.size("item_words")
+    reach, lengths = items.agg(F.max(n_words), F.collect_set(F.when(n_words.between(1, SPAN - 1), n_words))).first()
+    reach = reach or 0
     regions = _regions(docs, np.packbits(marked).tobytes(), reach).withColumn("region", F.monotonically_increasing_id())
     regions = write_table(regions, run_dir(spark, "benchmark-regions"))
     pairs = (
@@ -144,14 +182,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 equal = wanted[low:high] == words[low + skip : high + skip]
                 a, b = best_stretch(equal)
                 matched = int(equal[a:b].sum())
-                if matched >= min(MIN_MATCHED, len(wanted)):
+                if matched < MIN_MATCHED and equal.sum() >= len(wanted) - 1:
+                    same = np.flatnonzero(equal)
+                    a, b, matched = int(same[0]), int(same[-1]) + 1, len(same)
+                if matched >= min(MIN_MATCHED, len(wanted) - 1):
                     rows.append((doc.as_py(), item.as_py(), low + a + shift.as_py(), low + a, b - a, matched))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], columns)
 
-    return pairs.select("doc_id", "item_id", "at", "shift", "words", "item_words").mapInArrow(
+    found = pairs.select("doc_id", "item_id", "at", "shift", "words", "item_words").mapInArrow(
         compare, "doc_id long, item_id long, doc_word long, item_word long, n_words long, n_matched long"
     )
+    return found.union(_short_items(docs, items, sorted(lengths))) if lengths else found
 
 
 def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -160,6 +160,17 @@ def test_benchmark_and_licenses(spark, docs, rows, nothing):
     assert (one.doc_id, one.license, text[one["first"] : one["last"]]) == (1, "MIT", "RELEASED under the MIT license")
 
 
+def test_short_benchmark_items(spark):
+    """Invented questions: of under eight words as they are, longer ones also with one word replaced."""
+    items = ["What is the capital of Peru?", "Which of these four metals melts at the lowest temperature?", "Name the river that runs through the old town of Bern and seven more"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["So: what is the capital of Peru? What is the capital of Peru", "what is the capital of Chile", "Which of those four metals melts at the lowest temperature", "Which of those four metals melts at the highest temperature"]
+    texts.append("Name a river that runs through the old town of Bern and seven more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(tuple(r) for r in benchmark_leaks.find_leaks(docs, benchmark).collect())
+    assert found == [(0, 0, 1, 0, 6, 6), (0, 0, 7, 0, 6, 6), (2, 1, 0, 0, 10, 9), (4, 2, 0, 0, 14, 13)]
+
+
 def test_passages_of_an_anchor_split_over_shards(spark, monkeypatch):
     """Invented near copies of many passages; the stretches of each anchor are dealt over several shards."""
     monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", 1)
