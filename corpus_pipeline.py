@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in stages that are each stored.
 
 Every stage works on the documents that the one before kept. A job that stops can start again from the last table.
+The first stage gives each row a key of its own, by which later ones decide, since ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -17,20 +18,30 @@ from meridian.session import run_dir
 from meridian.sources.tables import read_table, write_table
 
 
-def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` whose id is among ``ids`` (``left_semi``) or isn't (``left_anti``); null counts as an id."""
-    ids = ids.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), how)
+ROW_KEY = "_row_key"
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored key for each row, which they have already after the first stage."""
+    if ROW_KEY in docs.columns:
+        return docs
+    return write_table(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), run_dir(spark, "keyed-documents"))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """Texts with the row's key for their id."""
+    return docs.select(F.col(ROW_KEY).alias("doc_id"), "text")
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that pass the quality rules."""
-    return keep_good(docs, read_table(spark, folder, "labels"))
+    """Keep documents that pass the quality rules, and number them."""
+    return keep_good(docs, read_table(spark, folder, "labels")).withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take repeated lines out of texts; a document that loses all its text goes."""
-    cleaned = dedup_lines(docs)
+    docs = _keyed(spark, docs)
+    cleaned = dedup_lines(docs, ROW_KEY)
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -38,13 +49,19 @@ def line_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    return _by_id(docs, near_duplicates(docs).where("kept"), "left_semi")
+    """Keep one row of each group of near copies, the one with the smallest id."""
+    docs = _keyed(spark, docs)
+    groups = near_duplicates(_by_key(docs)).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    first = groups.join(docs.select("doc_id", ROW_KEY), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select(F.col("first")[ROW_KEY].alias(ROW_KEY)), ROW_KEY, "left_semi")
 
 
 def benchmark_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return _by_id(docs, find_leaks(docs, read_table(spark, folder, "benchmark")), "left_anti")
+    docs = _keyed(spark, docs)
+    leaks = find_leaks(_by_key(docs), read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias(ROW_KEY))
+    return docs.join(leaks, ROW_KEY, "left_anti")
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.words import _BASE, lines_of, mix, slices, words_of
@@ -172,10 +172,10 @@ def line_variants(texts: DataFrame, ends: bytes, keys: bytes) -> DataFrame:
     return texts.mapInArrow(read, "key long, check long, line long").distinct()
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, text_id: Column) -> DataFrame:
     """The places of lines to remove, as a list for each document that has any."""
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), text_id.alias("text_id"), "text")
     lines = write_table(all_lines(texts), run_dir(spark, "lines"))
     firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "text_id", "place")).alias("first"), F.count("*").alias("n"))
     firsts = write_table(firsts, run_dir(spark, "first-lines"))
@@ -190,16 +190,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return again.groupBy("own.doc_id", "own.text_id").agg(F.collect_set("own.place").alias("places"))
 
 
-def dedup_lines(docs: DataFrame) -> DataFrame:
+def dedup_lines(docs: DataFrame, row_key: str | None = None) -> DataFrame:
     """All rows and columns with repeated lines taken out of ``text``, and ``n_removed``, their number.
 
     A column of that name is replaced.
     Lines without words stay; those of under four words are removed only if equal to an earlier one, white space
     aside. Null and empty texts stay as they are. Rows with equal id and text are one document and lose the same
-    lines; they keep what is first in either.
+    lines; they keep what is first in either. With ``row_key``, a stored column of distinct numbers, every row is a
+    document of its own, and of rows with equal ids the one with the smaller key comes first.
     """
-    found = repeated_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"), F.col("places").alias("_places"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_id"))
+    text_id = F.col(row_key) if row_key else F.xxhash64("text")
+    found = repeated_lines(docs, text_id).select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"), F.col("places").alias("_places"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc_id")) & (text_id == F.col("_text_id"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_places", i))
     text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     joined = docs.join(found, same, "left")

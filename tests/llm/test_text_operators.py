@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from meridian.llm import benchmark_leaks, licenses, line_dedup, near_duplicates, packing, quality, repeated_passages, token_files
 from meridian.llm.tokens import tokenizer_json
 
@@ -171,6 +172,21 @@ def test_short_benchmark_items(spark):
     assert found == [(0, 0, 1, 0, 6, 6), (0, 0, 7, 0, 6, 6), (2, 1, 0, 0, 10, 9), (4, 2, 0, 0, 14, 13)]
 
 
+def test_pipeline_decides_by_row(spark, tmp_path):
+    """Invented rows with repeated and null ids: copies leave one row, and a leak drops only its own row."""
+    pick = random.Random(5)
+    prose = lambda: " ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(60))
+    copied, leaking, clean, other = (prose() for _ in range(4))
+    spark.createDataFrame([(1, leaking)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, copied), (1, copied), (1, other), (None, leaking), (None, clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stages in (["line dedup"], ["near-duplicates"]):
+        left = docs
+        for name in [*stages, "benchmark decontamination"]:
+            left = dict(corpus_pipeline.STAGES)[name](spark, left, str(tmp_path))
+        assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted([(1, copied), (1, other), (0, clean)])
+
+
 def test_passages_of_an_anchor_split_over_shards(spark, monkeypatch):
     """Invented near copies of many passages; the stretches of each anchor are dealt over several shards."""
     monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", 1)
