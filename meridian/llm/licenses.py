@@ -1,13 +1,15 @@
 """Find license texts in documents.
 
-Hashes of three adjacent words are taken from every license template, thinned so that one of every four in a row
-stays, and kept in an inverted index. A document's hits in the index pick templates and places. There the template
-is aligned with the document word by word within a narrow band, which gives the matched share and the span.
+Hashes of adjacent words are taken from every license template, two words for short templates and three for others,
+and kept in an inverted index. A document's hits in the index pick templates and places. There the template is aligned
+with the document word by word within a band, which gives the matched share and the span.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import pkgutil
+from bisect import bisect_left, insort
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +19,42 @@ from pyspark.sql import functions as F
 from meridian.llm.words import ngrams, slices, words_of
 from meridian.sources.tables import read_table
 
-#: Notices and texts by the name of their license.
-TEMPLATES = [
+#: Licenses whose full terms are in ``license_texts``.
+FULL_TEXTS = (
+    "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0",
+    "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "Unlicense",
+)
+_GNU = [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"),
+    ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+]
+#: Notices and short texts by the name of their license.
+NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance'
+        " with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {version}") for name, kind, version in _GNU),
+    *((name, f"under the terms of the GNU {kind} Public License version {version} as published by the Free Software Foundation") for name, kind, version in _GNU),
+    *(
+        (
+            name,
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+            f" {kind} Public License as published by the Free Software Foundation, either version {version} of the"
+            " License, or (at your option) any later version.",
+        )
+        for name, kind, version in _GNU
+    ),
     ("MIT", "Released under the MIT License"),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    *(
+        (f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}")
+        for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+        for version in ("2.0", "2.5", "3.0", "4.0")
+    ),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
@@ -43,80 +70,122 @@ TEMPLATES = [
         " granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
 ]
-GRAM = 3
-WINDOW = 4
+#: Templates of fewer words are short: they are indexed by pairs of words and must hold those that name the license.
+SHORT = 20
 #: How far, in words, an alignment may stray to either side of the hits.
 BAND = 8
 MIN_COVERAGE = 0.8
-SLOTS = 1 << 16
+SLOTS = 1 << 21
+#: A cell of an alignment packs its score, matches and first word.
+_SCORE, _MATCH = 1 << 42, 1 << 21
 
 
-def winnow(hashes: np.ndarray, window: int = WINDOW) -> list[int]:
-    """Places of the least hash in every ``window`` adjacent ones, the last of equals."""
-    if len(hashes) <= window:
-        return [len(hashes) - 1 - int(np.argmin(hashes[::-1]))] if len(hashes) else []
-    views = np.lib.stride_tricks.sliding_window_view(hashes, window)
-    return sorted(set((np.arange(len(views)) + window - 1 - np.argmin(views[:, ::-1], axis=1)).tolist()))
+def all_templates() -> list[tuple[str, str]]:
+    """Notices, identifier lines of source files and full texts, by the name of their license."""
+    names = sorted({*FULL_TEXTS, *(name for name, _ in NOTICES)})
+    full = [(name, pkgutil.get_data(__package__, f"license_texts/{name}.txt").decode()) for name in FULL_TEXTS]
+    return [*NOTICES, *((name, f"SPDX-License-Identifier: {name}") for name in names), *full]
 
 
-def align(template: list[int], words: list[int], shift: int, band: int) -> tuple[int, int, int]:
+def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
     """Best local alignment with word ``i`` of the template near word ``i + shift``: matches, first and last word.
 
     An equal word counts 2; a differing, missing or added one costs 1.
     """
-    best, before = (0, 0, 0, 0), {}
+    across = np.arange(2 * band + 1)
+    row, best, last = np.zeros(len(across), np.int64), 0, 0
+    steps = across * _SCORE
     for i, wanted in enumerate(template):
-        row, left = {}, (0, 0, 0)
-        for j in range(max(0, i + shift - band), min(len(words), i + shift + band + 1)):
-            score, matched, start = before.get(j - 1, (0, 0, j))
-            if not score:
-                matched, start = 0, j
-            cell = (score + 2, matched + 1, start) if words[j] == wanted else (score - 1, matched, start)
-            for other in (before.get(j, (0, 0, 0)), left):
-                if other[0] - 1 > cell[0]:
-                    cell = (other[0] - 1, *other[1:])
-            left = row[j] = cell if cell[0] > 0 else (0, 0, 0)
-            if left[0] > best[0]:
-                best = (*left, j)
-        before = row
-    return best[1], best[2], best[3]
-
-
-def _places(hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Group hits (place, shift) that may belong to one copy; the middle shift and half the spread of each group."""
-    groups: list[list[int]] = []
-    for shift in sorted({s for _, s in hits}):
-        if groups and shift - groups[-1][-1] <= BAND:
-            groups[-1].append(shift)
-        else:
-            groups.append([shift])
-    return [((g[0] + g[-1]) // 2, (g[-1] - g[0] + 1) // 2) for g in groups]
+        first = i + shift - band
+        low, high = max(first, 0), min(first + len(across), len(words))
+        equal = np.zeros(len(across), bool)
+        if low < high:
+            equal[low - first : high - first] = words[low:high] == wanted
+        cell = np.where(row > 0, row, np.maximum(across + first, 0)) + np.where(equal, 2 * _SCORE + _MATCH, -_SCORE)
+        cell[:-1] = np.maximum(cell[:-1], row[1:] - _SCORE)
+        cell = np.maximum.accumulate(cell + steps) - steps
+        row = np.where(cell >= _SCORE, cell, 0)
+        at = int(row.argmax())
+        if row[at] // _SCORE > best // _SCORE:
+            best, last = int(row[at]), first + at
+    return best % _SCORE // _MATCH, best % _MATCH, last
+
+
+def _ranges(shifts: list[int], length: int, least: int) -> list[tuple[int, int]]:
+    """Ranges of shifts with at least ``least`` hits that may belong to copies of a template of ``length`` words.
+
+    Hits are chained while their shifts lie close. Long chains are cut into ranges that overlap by more than a copy.
+    """
+    shifts, found, begin = sorted(shifts), [], 0
+    step = max(4 * BAND, length)
+    for end in range(1, len(shifts) + 1):
+        if end < len(shifts) and shifts[end] - shifts[end - 1] <= BAND:
+            continue
+        low, high = shifts[begin], shifts[end - 1]
+        for a in range(low, max(low, high - step) + 1, step):
+            b = high if a + 2 * step >= high else a + 2 * step
+            if bisect_left(shifts, b + 1) - bisect_left(shifts, a) >= least:
+                found.append((a, b))
+        begin = end
+    return found
+
+
+def _copies(template: np.ndarray, words: np.ndarray, shifts: tuple[int, int], least: float) -> list[tuple[int, int, int]]:
+    """Matches, first and last word of every copy with ``least`` matches that begins within a range of shifts."""
+    centre, band = sum(shifts) // 2, BAND + (shifts[1] - shifts[0] + 1) // 2
+    wanted, found = template.tolist(), []
+    rest = [(max(0, centre - band), min(len(words), centre + band + len(template)))]
+    while rest:
+        low, high = rest.pop()
+        here = set(words[low:high].tolist()) if high - low >= least else ()
+        if sum(w in here for w in wanted) < least:
+            continue
+        matched, first, last = align(template, words[low:high], centre - low, band)
+        if matched >= least:
+            found.append((matched, low + first, low + last))
+    return found
 
 
 def _best(rows: list[tuple]) -> list[tuple]:
-    """Of found places that overlap in a text, the one with the highest coverage, then the longest."""
-    kept: list[tuple] = []
-    for row in sorted(rows, key=lambda r: (r[0], -r[3], r[4] - r[5], r[2])):
-        if not any(row[0] == k[0] and row[4] < k[5] and k[4] < row[5] for k in reversed(kept)):
-            kept.append(row)
-    return kept
+    """Of found places that overlap in a text, the one with the most matched words less missing ones."""
+    kept: dict[int, list[tuple]] = defaultdict(list)
+    for _, row in sorted(rows, key=lambda r: (-r[0], -r[1][3], r[1][5] - r[1][4], r[1][2], r[1][4])):
+        others = kept[row[0]]
+        at = bisect_left(others, (row[5],))
+        if not at or others[at - 1][1] <= row[4]:
+            insort(others, (row[4], row[5], row))
+    return [row for text in sorted(kept) for _, _, row in kept[text]]
 
 
-def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Every place where a document holds a license template.
 
     Returns ``doc_id``, ``license``, ``template`` (its number), ``coverage`` (the share of the template's words found
     there in order) and the characters ``first`` to ``last`` (exclusive) that hold them. Case and punctuation don't
-    count. Of templates that fit the same place, the best one is returned. Null and empty texts give no rows; repeated rows and ids are each scanned. Templates need three words.
+    count. Of templates that fit the same place, the best one is returned. Short templates must also match in the words
+    that name their license. Null and empty texts give no rows; repeated rows and ids are each scanned. Templates need
+    two words; without any given, ``all_templates`` are looked for.
     """
+    templates = templates or all_templates()
     known = words_of(pa.array([text for _, text in templates]), lower=True, punctuation=False)
     hashes = known.hashes()
-    grams, full = ngrams(hashes, known.bounds, GRAM)
-    index, wanted = defaultdict(list), []
+    names = words_of(pa.array([name for name, _ in templates]), lower=True, punctuation=False)
+    name_hashes = names.hashes()
+    grams = {n: ngrams(hashes, known.bounds, n) for n in (2, 3)}
+    index, wanted, telling, least = defaultdict(list), [], [], []
     for number, (a, b) in enumerate(zip(known.bounds[:-1], known.bounds[1:])):
-        wanted.append(hashes[a:b].tolist())
-        for place in winnow(grams[a:b][full[a:b]]):
-            index[int(grams[a + place])].append((number, place))
+        short = b - a < SHORT
+        values, full = grams[2 if short else 3]
+        own = values[a:b][full[a:b]].tolist()
+        counts = Counter(own)
+        places = [k for k, gram in enumerate(own) if short or counts[gram] == 1]
+        for k in places:
+            index[own[k]].append((number, k))
+        wanted.append(hashes[a:b])
+        name = name_hashes[names.bounds[number] : names.bounds[number + 1]]
+        telling.append(np.intersect1d(name, hashes[a:b]) if short else name[:0])
+        # With a fifth of the words changed, two fifths of the triples remain.
+        least.append(1 if short else max(1, len(places) // 10))
     slots = np.zeros(SLOTS, bool)
     slots[[x % SLOTS for x in index]] = True
 
@@ -124,28 +193,30 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
         for batch in slices(batches):
             words = words_of(batch.column("text"), lower=True, punctuation=False)
             own = words.hashes()
-            found, enough = ngrams(own, words.bounds, GRAM)
-            hits = np.flatnonzero(slots[found % np.uint64(SLOTS)] & enough)
             near = defaultdict(list)
-            for place, text, gram in zip(hits.tolist(), (np.searchsorted(words.bounds, hits, "right") - 1).tolist(), found[hits].tolist()):
-                for number, at in index.get(gram, ()):
-                    near[text, number].append((place, place - int(words.bounds[text]) - at))
+            for n in (2, 3):
+                found, enough = ngrams(own, words.bounds, n)
+                hits = np.flatnonzero(slots[found % np.uint64(SLOTS)] & enough)
+                texts = np.searchsorted(words.bounds, hits, "right") - 1
+                for place, text, gram in zip((hits - words.bounds[texts]).tolist(), texts.tolist(), found[hits].tolist()):
+                    for number, at in index.get(gram, ()):
+                        near[text, number].append(place - at)
             rows = []
-            for (text, number), places in near.items():
-                begin, end = words.bounds[text], words.bounds[text + 1]
-                for shift, spread in _places(places):
-                    low = max(0, shift - BAND - spread)
-                    high = shift + len(wanted[number]) + BAND + spread
-                    near_by = own[begin + low : min(begin + high, end)].tolist()
-                    matched, first, last = align(wanted[number], near_by, shift - low, BAND + spread)
-                    if matched >= min_coverage * len(wanted[number]):
-                        a, b = words.starts[begin + low + first], words.ends[begin + low + last]
-                        head = words.data[words.text_bounds[text] : b]
-                        letters = (head & 0xC0) != 0x80
-                        skip = int(letters[: a - words.text_bounds[text]].sum())
-                        rows.append((text, templates[number][0], number, matched / len(wanted[number]), skip, int(letters.sum())))
+            for (text, number), shifts in near.items():
+                if len(shifts) < least[number]:
+                    continue
+                begin, size = words.bounds[text], len(wanted[number])
+                inside = own[begin : words.bounds[text + 1]]
+                for part in _ranges(shifts, size, least[number]):
+                    for matched, first, last in _copies(wanted[number], inside, part, min_coverage * size):
+                        if np.isin(telling[number], inside[first : last + 1]).all():
+                            a, b = words.starts[begin + first], words.ends[begin + last]
+                            rows.append((2 * matched - size, (text, templates[number][0], number, matched / size, int(a), int(b))))
             if rows:
-                texts, *columns = zip(*_best(rows))
+                texts, *columns, first, last = zip(*_best(rows))
+                letters = np.r_[0, np.cumsum((words.data & 0xC0) != 0x80)]
+                begins = letters[words.text_bounds[list(texts)]]
+                columns += [letters[list(first)] - begins, letters[list(last)] - begins]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(texts)), *map(pa.array, columns)],
                     ["doc_id", "license", "template", "coverage", "first", "last"],

@@ -161,6 +161,21 @@ def test_benchmark_and_licenses(spark, docs, rows, nothing):
     assert (one.doc_id, one.license, text[one["first"] : one["last"]]) == (1, "MIT", "RELEASED under the MIT license")
 
 
+def test_license_notices_and_texts(spark):
+    """Invented files with real license texts: each text is named."""
+    full = dict(licenses.all_templates()[-len(licenses.FULL_TEXTS) :])
+    changed = {name: " ".join(w if k % 12 else "changed" for k, w in enumerate(text.split())) for name, text in full.items()}
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    cases = [(text, [name]) for name, text in changed.items()]
+    cases += [(gpl, ["GPL-3.0"]), ("Released under an MIT License", ["MIT"])]
+    cases += [("Released under the Other License", []), ("// SPDX-License-Identifier: MPL-2.0", ["MPL-2.0"])]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {i: [] for i in range(len(cases))}
+    for r in licenses.scan_licenses(docs).collect():
+        found[r.doc_id].append(r.license)
+    assert found == {i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_short_benchmark_items(spark):
     """Invented questions: of under eight words as they are, longer ones also with one word replaced."""
     items = ["What is the capital of Peru?", "Which of these four metals melts at the lowest temperature?", "Name the river that runs through the old town of Bern and seven more"]
