@@ -2,7 +2,8 @@
 
 Hashes of adjacent words are taken from every license template, two words for short templates and three for others,
 and kept in an inverted index. A document's hits in the index pick templates and places. There the template is aligned
-with the document word by word within a band, which gives the matched share and the span.
+with the document word by word within a band, which gives the matched share and the span, and what is left on both
+sides is searched again.
 """
 
 from __future__ import annotations
@@ -143,6 +144,8 @@ def _copies(template: np.ndarray, words: np.ndarray, shifts: tuple[int, int], le
         matched, first, last = align(template, words[low:high], centre - low, band)
         if matched >= least:
             found.append((matched, low + first, low + last))
+        if matched:
+            rest += [(low, low + first), (low + last + 1, high)]
     return found
 
 

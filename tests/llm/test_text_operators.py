@@ -162,12 +162,13 @@ def test_benchmark_and_licenses(spark, docs, rows, nothing):
 
 
 def test_license_notices_and_texts(spark):
-    """Invented files with real license texts: each text is named."""
+    """Invented files with real license texts: each text is named, and notices in a row are each found."""
     full = dict(licenses.all_templates()[-len(licenses.FULL_TEXTS) :])
     changed = {name: " ".join(w if k % 12 else "changed" for k, w in enumerate(text.split())) for name, text in full.items()}
     gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    credit = "Licensed under CC BY 4.0\n"
     cases = [(text, [name]) for name, text in changed.items()]
-    cases += [(gpl, ["GPL-3.0"]), ("Released under an MIT License", ["MIT"])]
+    cases += [(gpl, ["GPL-3.0"]), ("Released under an MIT License", ["MIT"]), (credit * 300, ["CC-BY-4.0"] * 300), ("Released under the MIT License. " * 2, ["MIT"] * 2)]
     cases += [("Released under the Other License", []), ("// SPDX-License-Identifier: MPL-2.0", ["MPL-2.0"])]
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
     found = {i: [] for i in range(len(cases))}
