@@ -6,7 +6,7 @@ becomes one name. Names are hashes of what they stand for, so all tasks give equ
 names at the edge of an equal stretch may differ, since what stands beyond it can join them.
 
 1. For each window of words, the names that can't depend on words outside are followed from round to round. The
-   least of the last ones left is the window's anchor. Equal windows have equal anchors at equal places, and neighbouring
+   longest of the last ones left is the window's anchor. Equal windows have equal anchors at equal places, and neighbouring
    windows mostly share one; together they are a stretch.
 2. Spark counts the stretches of each anchor. Those of anchors met once are dropped: nothing in them is repeated.
 3. Equal stretches are grouped, and the earliest of each kind is kept. All others go, whatever their number.
@@ -29,6 +29,8 @@ from meridian.sources.tables import read_table, write_table
 
 #: Words of a window.
 WINDOW = 20
+#: Rounds of naming pairs. Names stand for two to three words on average then, and a window still holds several.
+ROUNDS = 3
 _ODD = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
 
 
@@ -59,33 +61,40 @@ def name_pairs(names: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.where(paired, mix(names[first] * _ODD[0] + names[second]), names[first]), first, group, right
 
 
+def _longest(names: np.ndarray, first: np.ndarray, end: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each range of names, the one that stands for the most words; hashes settle ties."""
+    length = np.minimum(np.diff(np.r_[first, end]), 255).astype(np.uint64)
+    order = mix(names) >> np.uint64(8) | (np.uint64(255) - length) << np.uint64(56)
+    best, least = low.copy(), order[low]
+    for step in range(1, int((high - low).max(initial=0))):
+        other = np.minimum(low + step, high - 1)
+        found = order[other]
+        better = found < least
+        best[better], least[better] = other[better], found[better]
+    return best
+
+
 def anchors(words: np.ndarray, bounds: np.ndarray, starts: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Anchor name and its first word for the window from each of ``starts`` on."""
+    # Windows in one run of words keep no name; their first word stands for them.
     name, place = words[starts].copy(), starts.copy()
     if not len(starts):
         return name, place
     names, first, group = name_runs(words, bounds)
     # The outer runs may reach beyond the window.
     low, high, alive = group[starts] + 1, group[starts + window - 1], np.arange(len(starts))
+    low, high, alive = (x[low < high] for x in (low, high, alive))
     bounds = np.r_[group, len(names)][bounds]
-    while True:
-        left = low < high
-        low, high, alive = low[left], high[left], alive[left]
-        if not len(alive):
-            return name, place
-        least = low.copy()
-        spread = mix(names)
-        for step in range(1, int((high - low).max())):
-            other = np.minimum(low + step, high - 1)
-            least = np.where(spread[other] < spread[least], other, least)
-        name[alive], place[alive] = names[least], first[least]
-        names, begins, group, right = name_pairs(names, bounds)
+    for step in range(ROUNDS + 1):
+        shorter, begins, group, right = name_pairs(names, bounds)
         # A right name may join one before the window, a left name one behind it.
-        low = low + right[low]
-        high = high - ~right[high - 1]
-        left = low < high
-        low, high, alive = group[low[left]], group[high[left] - 1] + 1, alive[left]
-        first, bounds = first[begins], np.r_[group, len(names)][bounds]
+        new_low, new_high = low + right[low], high - ~right[high - 1]
+        left = new_low < new_high if step < ROUNDS else np.zeros(len(low), bool)
+        best = _longest(names, first, len(words), low[~left], high[~left])
+        name[alive[~left]], place[alive[~left]] = names[best], first[best]
+        low, high, alive = group[new_low[left]], group[new_high[left] - 1] + 1, alive[left]
+        names, first, bounds = shorter, first[begins], np.r_[group, len(shorter)][bounds]
+    return name, place
 
 
 def _stretches(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
