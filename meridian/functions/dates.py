@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meridian.functions.text import col_of
+from meridian.functions.text import col_of, trim_unicode
 
 
 def parse_mdy(c: Column | str) -> Column:
@@ -13,13 +13,15 @@ def parse_mdy(c: Column | str) -> Column:
     return F.try_to_date(col_of(c), "MM/dd/yyyy")
 
 
+# A time after an ISO date, with or without seconds, fractions and offset.
+_TIME = r"T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?"
+
+
 def parse_iso_or_mdy(c: Column | str) -> Column:
-    """ISO (``2003-01-04...``) or ``MM/DD/YYYY`` text to a date."""
-    c = col_of(c)
-    return F.coalesce(
-        F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"),
-        parse_mdy(c),
-    )
+    """ISO (``2003-01-04``, alone or with a time) or ``MM/DD/YYYY`` text to a date; white space around it is ignored."""
+    text = trim_unicode(c)
+    iso = F.when(text.rlike(rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}({_TIME})?$"), F.substring(text, 1, 10))
+    return F.coalesce(F.try_to_date(iso, "yyyy-MM-dd"), parse_mdy(F.when(text.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), text)))
 
 
 def decade_label(year: Column | str) -> Column:

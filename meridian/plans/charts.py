@@ -223,6 +223,23 @@ def top_streak_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_streak(_country(spark, folder))
 
 
+def breakout(world: DataFrame, markets: DataFrame) -> DataFrame:
+    """How titles of the global list spread: first market week against global debut, and how many markets were early.
+
+    Markets are reduced to one row per title and market before they meet the global list.
+    """
+    kind = F.substring_index("category", " ", 1).alias("kind")
+    debut = world.where(F.col("show_title").isNotNull()).groupBy(kind, "show_title").agg(F.min("week").alias("global_debut"))
+    first = markets.where(F.col("show_title").isNotNull()).groupBy(kind, "show_title", "country_name").agg(F.min("week").alias("first"))
+    spread = debut.join(first, ["kind", "show_title"], "left").groupBy("kind", "show_title", "global_debut").agg(
+        F.min("first").alias("market_debut"), F.count("first").alias("markets"), F.count_if(F.col("first") < F.col("global_debut")).alias("early_markets"))
+    return spread.select("kind", "show_title", "global_debut", "market_debut", F.date_diff("global_debut", "market_debut").alias("lead_days"), "markets", "early_markets")
+
+
+def breakout_job(spark: SparkSession, folder: str) -> DataFrame:
+    return breakout(_global(spark, folder), _country(spark, folder))
+
+
 def fast_starts_job(spark: SparkSession, folder: str) -> DataFrame:
     return fast_starts(_country(spark, folder))
 

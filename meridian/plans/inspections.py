@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.dates import parse_mdy
@@ -20,6 +20,7 @@ from meridian.operators.cleaning import find_duplicates, first_per_key
 from meridian.operators.dip import dip_test
 from meridian.operators.models import Fit, fit_logit
 from meridian.operators.ranking import overall
+from meridian.operators.reshape import nest
 from meridian.operators.stats import rescale_min_max, standardize
 from meridian.plans import load_sql
 from meridian.operators.summaries import audit_nulls
@@ -82,6 +83,21 @@ def grade_shares(clean: DataFrame) -> DataFrame:
                       "mean_score", "poverty", "rent_burden", "unemployment")
 
 
+def grade_transitions(clean: DataFrame) -> DataFrame:
+    """How grades change from one inspection of a site to its next, per district of the earlier one.
+
+    A site's history is one sorted array, bounded by its inspection dates, so neighbours pair up without a
+    window. ``share`` is of all pairs that start from the same grade in the district.
+    """
+    visits = nest(clean.select("camis", "inspection_date", "grade", "district_id"), ["camis"], "visits", ["inspection_date"])
+    step = F.transform(F.slice("visits", 2, F.size("visits") - 1), lambda later, i: F.struct(F.col("visits")[i].alias("earlier"), later.alias("later")))
+    pairs = visits.where(F.size("visits") > 1).select(F.inline(step))
+    counts = pairs.groupBy(F.col("earlier.district_id"), F.col("earlier.grade").alias("from_grade"), F.col("later.grade").alias("to_grade")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.median(F.date_diff("later.inspection_date", "earlier.inspection_date")).alias("median_days"))
+    start = Window.partitionBy("district_id", "from_grade")
+    return counts.select("district_id", "from_grade", "to_grade", "pairs", safe_div(F.col("pairs"), F.sum("pairs").over(start)).alias("share"), "median_days")
+
+
 def model_districts(clean: DataFrame) -> DataFrame:
     """District rows with shares and the indicators standardised over these districts.
 
@@ -363,11 +379,12 @@ def score_dip(clean: DataFrame, reps: int = 2000, seed: int = 20250101) -> DataF
     """Dip test of unimodality of scores per grade and per district, with simulated p-values.
 
     ``grouping`` says which split a row belongs to (``grade`` or
-    ``district``) and ``group`` names the grade or district.
+    ``district``) and ``group`` is the grade or the district's id as text,
+    since names may repeat.
     """
     by_grade = clean.select(F.lit("grade").alias("grouping"), F.col("grade").alias("group"), "score")
-    by_district = clean.where(F.col("district").isNotNull()).select(
-        F.lit("district").alias("grouping"), F.col("district").alias("group"), "score")
+    by_district = clean.where(F.col("district_id").isNotNull()).select(
+        F.lit("district").alias("grouping"), F.col("district_id").cast("string").alias("group"), "score")
     return dip_test(by_grade.unionByName(by_district), ["grouping", "group"], "score", reps=reps, seed=seed)
 
 
@@ -403,6 +420,10 @@ def grade_shares_sql() -> str:
     return load_sql("grade_shares").format(clean=clean_inspections_sql())
 
 
+def grade_transitions_sql() -> str:
+    return load_sql("grade_transitions").format(clean=clean_inspections_sql())
+
+
 def score_histogram_sql() -> str:
     return load_sql("score_histogram").format(clean=clean_inspections_sql())
 
@@ -447,6 +468,10 @@ def grade_shares_job(spark, folder):
     return grade_shares(_clean(spark, folder))
 
 
+def grade_transitions_job(spark, folder):
+    return grade_transitions(_clean(spark, folder))
+
+
 def equal_weight_index_job(spark, folder):
     return equal_weight_index(read_table(spark, folder, "district_profiles"))
 

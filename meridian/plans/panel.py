@@ -211,12 +211,12 @@ def _permits(spark, folder):
 def load_area_panel_job(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
     """Build the panel once (partitioned by year), export it as gzip CSV, return it.
 
-    The stored table lives at a place keyed by the input files, so a later
-    run on the same inputs reads it instead of rebuilding (unless
-    ``refresh``); each run writes its export to a new folder.
+    The stored table lives at a place keyed by the input files and this
+    module's source, so a later run reads it instead of rebuilding while both
+    stay the same (unless ``refresh``); each run writes its export to a new folder.
     """
     inputs = [f"{folder.rstrip('/')}/{t}.parquet" for t in ("area_estimates", "housing_permits")]
-    table = f"{stable_dir(spark, 'area_panel', inputs)}/table"
+    table = f"{stable_dir(spark, 'area_panel', inputs, __name__)}/table"
     panel = materialize_once(lambda: panel_with_permits(_est(spark, folder), _permits(spark, folder)),
                              table, spark, refresh=refresh, partition_by=["year"])
     cols = ["geoid", "year", "name", *MEASURES, "permits"]

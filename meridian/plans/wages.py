@@ -7,14 +7,16 @@ area can hold a tenth of all rows. Every aggregate here is a plain
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.numbers import safe_div, whole_number
 from meridian.operators.ranking import keep_extreme
 from meridian.operators.summaries import missing_values, profile_columns
-from meridian.session import run_dir
-from meridian.sources.tables import read_table, write_table
+from meridian.plans import load_sql
+from meridian.session import run_dir, stable_dir
+from meridian.sources.files import read_yearly
+from meridian.sources.tables import materialize_once, newest_version, read_table, write_table
 
 # Years with published annual averages: 2009 to 2023, 2020 not collected.
 EXPECTED_YEARS = tuple(y for y in range(2009, 2024) if y != 2020)
@@ -91,6 +93,58 @@ def years_led(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("years_led"), F.array_sort(F.collect_list("year")).alias("years"))
 
 
+# A two-digit sector or a range of them, such as 31-33.
+SECTOR = "^[0-9]{2}(-[0-9]{2})?$"
+
+
+def level_totals(raw: DataFrame) -> DataFrame:
+    """Jobs and wages per area and year at each level of the industry hierarchy.
+
+    A code of n digits is level n, and a range of sectors is level 2. Each record counts at its own level
+    only, so no total holds a job twice. The all-industries total and its sub-codes (10, 101, ...) are no industries.
+    """
+    code = F.col("industry_code")
+    rows = metro(raw).where((code.rlike("^[0-9]{2,5}$") | code.rlike(SECTOR)) & ~code.startswith("10"))
+    level = F.when(code.contains("-"), 2).otherwise(F.length(code)).alias("level")
+    return rows.groupBy("area_fips", "year", level).agg(F.sum("annual_avg_emplvl").alias("jobs"), F.sum("total_annual_wages").alias("wages"))
+
+
+def sector_totals(raw: DataFrame) -> DataFrame:
+    """Jobs and wages per area (by its survey key), year and sector, over all owners."""
+    rows = raw.where(F.col("industry_code").rlike(SECTOR) & (F.col("industry_code") != "10") & F.col("area_fips").rlike("^C[0-9]+$"))
+    geoid = F.concat(F.substring("area_fips", 2, 1 << 20), F.lit("0")).try_cast("long")
+    return rows.groupBy(geoid.alias("geoid"), "year", F.col("industry_code").alias("sector")).agg(
+        F.sum("annual_avg_emplvl").alias("jobs"), F.sum("total_annual_wages").alias("wages"))
+
+
+def sector_rent_burden(totals: DataFrame, estimates: DataFrame) -> DataFrame:
+    """What a typical rent takes of the average pay in each sector, and the sector's rank in its area and year."""
+    rents = estimates.where(F.col("measure") == "monthly_rent").groupBy("geoid", "year").agg(F.max("value").alias("monthly_rent"))
+    paid = totals.where("jobs > 0 AND wages > 0").join(rents.where("monthly_rent IS NOT NULL"), ["geoid", "year"])
+    rows = paid.select("geoid", "year", "sector", "jobs", safe_div("wages", "jobs").alias("avg_wage"), "monthly_rent")
+    rows = rows.withColumn("burden", safe_div("monthly_rent", "avg_wage"))
+    return rows.withColumn("burden_rank", F.rank().over(Window.partitionBy("geoid", "year").orderBy(F.desc("burden"))))
+
+
+def job_shift_share(totals: DataFrame, start: int = 2009, end: int = 2023) -> DataFrame:
+    """Each area's job change per sector, split into overall growth, the sector's own trend and local performance.
+
+    ``totals`` holds sector totals of the two years. The three parts add up to the change; those that need growth from
+    nothing are null.
+    """
+    at = lambda year: F.coalesce(F.sum(F.when(F.col("year") == year, F.col("jobs"))), F.lit(0)).cast("long")
+    local = totals.groupBy("geoid", "sector").agg(at(start).alias("jobs_start"), at(end).alias("jobs_end"))
+    sectors = totals.groupBy("sector").agg(at(start).alias("_start"), at(end).alias("_end"))
+    # One row per sector: about twenty.
+    every = Window.partitionBy(F.lit(0))
+    sectors = sectors.select("sector", safe_div("_end", "_start").alias("_own"), safe_div(F.sum("_end").over(every), F.sum("_start").over(every)).alias("_all"))
+    return local.join(sectors, "sector").select(
+        "geoid", "sector", "jobs_start", "jobs_end",
+        (F.col("jobs_start") * (F.col("_all") - 1)).alias("overall"),
+        (F.col("jobs_start") * (F.col("_own") - F.col("_all"))).alias("mix"),
+        (F.col("jobs_end") - F.col("jobs_start") * F.col("_own")).alias("local"))
+
+
 def flatten_titles(titles: DataFrame) -> DataFrame:
     """Five-digit industry codes with their 2-, 3- and 4-digit ancestors and clean titles.
 
@@ -118,6 +172,17 @@ def flatten_titles(titles: DataFrame) -> DataFrame:
     )
 
 
+# --- SQL statements ---------------------------------------------------------------
+
+
+def sector_rent_burden_sql() -> str:
+    return load_sql("sector_rent_burden").format(sectors=load_sql("sector_totals").format())
+
+
+def job_shift_share_sql() -> str:
+    return load_sql("job_shift_share").format(sectors=load_sql("sector_totals").format())
+
+
 # --- jobs ----------------------------------------------------------------------
 
 
@@ -135,6 +200,26 @@ def clean_wage_records_job(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(*cols)
 
 
+def _sector_folder(spark: SparkSession, folder: str) -> str:
+    """Where the sector totals of these wage records are stored by year; built once while records and code stay the same."""
+    path = stable_dir(spark, "sector_totals", [f"{folder.rstrip('/')}/wage_records.parquet"], __name__)
+    materialize_once(lambda: sector_totals(_raw(spark, folder)), path, spark, partition_by=["year"])
+    return newest_version(spark, path)
+
+
+def level_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return level_totals(_raw(spark, folder))
+
+
+def sector_rent_burden_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sector_rent_burden(read_yearly(spark, _sector_folder(spark, folder)), read_table(spark, folder, "area_estimates"))
+
+
+def job_shift_share_job(spark: SparkSession, folder: str, start: int = 2009, end: int = 2023) -> DataFrame:
+    """Compare two years; of the stored sector totals, only their folders are read."""
+    return job_shift_share(read_yearly(spark, _sector_folder(spark, folder), [start, end]), start, end)
+
+
 def missing_years_job(spark: SparkSession, folder: str) -> DataFrame:
     return missing_years(_raw(spark, folder))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import importlib
+import inspect
 import os
 import tempfile
 import uuid
@@ -66,9 +68,13 @@ def keyed_dir(spark: SparkSession, name: str, key: str) -> str:
     return f"{shared_dir(spark)}/meridian/{name}/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
-def stable_dir(spark: SparkSession, name: str, inputs: list[str]) -> str:
-    """A folder for a job's stored result that later runs on the same inputs find again."""
-    return f"{shared_dir(spark)}/meridian/{name}/{input_fingerprint(spark, inputs)}"
+def stable_dir(spark: SparkSession, name: str, inputs: list[str], *modules: str) -> str:
+    """A folder for a job's stored result that later runs find again, while inputs and code stay the same.
+
+    ``modules`` are the modules that build the result; a change to their source leads to a new folder.
+    """
+    code = "".join(inspect.getsource(importlib.import_module(m)) for m in modules)
+    return f"{shared_dir(spark)}/meridian/{name}/{input_fingerprint(spark, inputs)}-{hashlib.sha1(code.encode()).hexdigest()[:8]}"
 
 
 def local_session(cores: int = 8, partitions: int = 8) -> SparkSession:

@@ -11,9 +11,12 @@ parallelism.
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
@@ -104,7 +107,7 @@ def read_delimited(spark: SparkSession, path: str | Sequence[str], sep: str = ",
     All fields are read as text, names become snake_case, white space is
     trimmed and ``tokens`` become null before the lenient cast to
     ``schema``. An unreadable file fails the load; with ``tolerant`` it is
-    skipped, and :func:`files_without_rows` names it. Malformed lines arrive
+    read as far as possible, and :func:`damaged_files` names it. Malformed lines arrive
     either way, with nulls where fields could not be read.
     """
     reader = (spark.read.option("header", header).option("sep", sep).option("quote", '"')
@@ -117,12 +120,35 @@ def read_delimited(spark: SparkSession, path: str | Sequence[str], sep: str = ",
     return clean_and_type(raw, schema, tokens, trim)
 
 
-def files_without_rows(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """The ``path`` and ``length`` of delimited files that a tolerant read gets no line from: damaged or empty ones."""
+def _ends_early(path: str, content: bytes) -> bool:
+    """Whether a gzip or bzip2 file breaks off or is damaged; unpacked text is thrown away piece by piece."""
+    opener = gzip.open if path.endswith(".gz") else bz2.open
+    try:
+        with opener(io.BytesIO(content)) as text:
+            while text.read(1 << 20):
+                pass
+    except (OSError, EOFError, zlib.error):
+        return True
+    return False
+
+
+def damaged_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """The ``path`` and ``length`` of files that a tolerant read gets only in part, or no line from.
+
+    Packed files (gzip, bzip2) are unpacked to their end, one file to a task; their first rows are in the tolerant
+    read even if the rest is lost. Of other files, those without any line are named. Empty files have nothing to lose and aren't.
+    """
     paths = path if isinstance(path, str) else list(path)
+    files = spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("path"), "length", "content")
+
+    def broken(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf.loc[[_ends_early(p, c) for p, c in zip(pdf["path"], pdf["content"])], ["path", "length"]]
+
+    packed = F.col("path").rlike(r"\.(gz|bz2)$")
+    cut = files.where(packed).mapInPandas(broken, "path string, length long")
     read = spark.read.option("ignoreCorruptFiles", True).text(paths).select(F.col("_metadata.file_path").alias("path"))
-    files = spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("path"), "length")
-    return files.join(read.distinct(), "path", "left_anti")
+    return cut.union(files.select("path", "length").join(read.distinct(), "path", "left_anti")).distinct()
 
 
 def read_tsv(spark: SparkSession, path: str | Sequence[str], **kwargs) -> DataFrame:
@@ -130,16 +156,17 @@ def read_tsv(spark: SparkSession, path: str | Sequence[str], **kwargs) -> DataFr
     return read_delimited(spark, path, sep="\t", **kwargs)
 
 
-def read_yearly(spark: SparkSession, root: str, years: Sequence[int], value: str | None = None,
+def read_yearly(spark: SparkSession, root: str, years: Sequence[int] | None = None, value: str | None = None,
                 value_name: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Stack yearly extracts stored under ``root/year=YYYY/``, reading only ``years``.
+    """Stack yearly extracts stored under ``root/year=YYYY/``, reading only ``years`` (all by default).
 
     The year filter is on the partition column, so Spark lists and reads the
     wanted folders only. ``value`` may be renamed to ``value_name`` (for
     example after the survey variable it holds).
     """
     df = spark.read.format(fmt).option("basePath", root).load(root)
-    df = df.where(F.col("year").isin(*[int(y) for y in years]))
+    if years is not None:
+        df = df.where(F.col("year").isin(*[int(y) for y in years]))
     if value and value_name:
         df = df.withColumnRenamed(value, value_name)
     return df
@@ -233,6 +260,23 @@ def read_fixed_width(spark: SparkSession, path: str, fields: dict[str, tuple[int
     return clean_and_type(raw, schema)
 
 
+def multiline_records(text: Column, skip: int = 0, start: str = "[0-9]") -> Column:
+    """Records of a text in lines, each as the array of its lines.
+
+    After ``skip`` heading lines, a record starts on a line that matches ``start`` at its beginning. It runs to the next
+    such line or to an empty one; lines outside records are left out.
+    """
+    body = F.concat(F.lit("\n"), F.regexp_replace(F.regexp_replace(text, r"\r\n", "\n"), rf"\A(?:[^\n]*(?:\n|\z)){{{skip}}}", ""))
+    blocks = F.split(body, rf"\n(?={start})")
+    records = F.transform(F.slice(blocks, 2, F.greatest(F.size(blocks) - 1, F.lit(0))), lambda b: F.element_at(F.split(b, r"\n(?:\n|\z)"), 1))
+    return F.transform(records, lambda r: F.split(r, "\n"))
+
+
+def field_at(line: Column, first: int, last: int) -> Column:
+    """The trimmed text in columns ``first`` to ``last`` of a fixed-width line, counted from 1."""
+    return F.regexp_replace(F.substring(line, first, last - first + 1), r"^\s+|\s+$", "")
+
+
 # --- workbooks ----------------------------------------------------------------
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -335,6 +379,32 @@ def _to_points(ring: Column) -> Column:
     return F.transform(ring, lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))
 
 
+def _shapes(geometry: Column) -> Column:
+    """Parts, rings and points of a polygon or multipolygon whose coordinates are JSON text."""
+    multi = F.from_json(geometry["coordinates"], "array<array<array<array<double>>>>")
+    single = F.from_json(geometry["coordinates"], "array<array<array<double>>>")
+    parts = F.when(geometry["type"] == "MultiPolygon", multi).when(geometry["type"] == "Polygon", F.array(single))
+    return F.transform(parts, lambda rings: F.transform(rings, _to_points))
+
+
+def geojson_features(pages: DataFrame, text: str, properties: StructType) -> DataFrame:
+    """Features of pages that arrive as GeoJSON text in column ``text``, beside the pages' other columns.
+
+    Adds ``readable`` (false for text that isn't complete JSON), ``crs`` (the name of the declared reference system, null
+    if none is), and per feature ``place`` (from 0), the ``properties`` and ``geometry`` as parts, rings and points.
+    Pages without features give one row without them, so that unreadable ones can be reported.
+    """
+    named = StructType([StructField("properties", StructType([StructField("name", StringType())]))])
+    geometry = StructType([StructField("type", StringType()), StructField("coordinates", StringType())])
+    feature = StructType([StructField("properties", properties), StructField("geometry", geometry)])
+    page = StructType([StructField("crs", named), StructField("features", ArrayType(feature)), StructField("_broken", StringType())])
+    others = [c for c in pages.columns if c != text]
+    parsed = pages.select(*others, F.from_json(text, page, {"columnNameOfCorruptRecord": "_broken"}).alias("_page"))
+    rows = parsed.select(*others, (F.col("_page").isNotNull() & F.col("_page._broken").isNull()).alias("readable"), F.col("_page.crs.properties.name").alias("crs"), "_page.features")
+    found = rows.select(*others, "readable", "crs", F.posexplode_outer(F.when(F.col("readable"), F.col("features"))).alias("place", "_feature"))
+    return found.select(*others, "readable", "crs", "place", "_feature.properties.*", _shapes(F.col("_feature.geometry")).alias("geometry"))
+
+
 def read_geojson(spark: SparkSession, path: str | Sequence[str], properties: StructType,
                  crs: int = 4326) -> DataFrame:
     """Features of GeoJSON files as rows: the ``properties`` columns plus geometry.
@@ -350,14 +420,9 @@ def read_geojson(spark: SparkSession, path: str | Sequence[str], properties: Str
     files = spark.read.option("multiLine", True).schema(collection).json(path if isinstance(path, str) else list(path))
     feats = files.select(F.explode("features").alias("f")).select("f.properties.*", "f.geometry")
     kind = F.col("geometry.type")
-    coords = F.col("geometry.coordinates")
-    multi = F.from_json(coords, "array<array<array<array<double>>>>")
-    single = F.from_json(coords, "array<array<array<double>>>")
-    point = F.from_json(coords, "array<double>")
-    parts = (F.when(kind == "MultiPolygon", multi).when(kind == "Polygon", F.array(single)))
-    shapes = F.transform(parts, lambda rings: F.transform(rings, _to_points))
+    point = F.from_json(F.col("geometry.coordinates"), "array<double>")
     names = [f.name for f in properties.fields]
     return feats.select(
-        *names, kind.alias("geometry_type"), shapes.alias("geometry"),
+        *names, kind.alias("geometry_type"), _shapes(F.col("geometry")).alias("geometry"),
         F.when(kind == "Point", F.struct(point[0].alias("x"), point[1].alias("y"))).cast(_POINT).alias("point"),
         F.lit(crs).alias("crs"))

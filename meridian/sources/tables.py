@@ -58,6 +58,11 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete build under ``path``."""
+    return f"{path}/version={_versions(spark, path)[-1]}"
+
+
 def materialize_once(
     build, path: str, spark: SparkSession, refresh: bool = False,
     partition_by: list[str] | None = None,
@@ -71,8 +76,16 @@ def materialize_once(
     versions = _versions(spark, path)
     if versions and not refresh:
         return spark.read.parquet(f"{path}/version={versions[-1]}")
-    nxt = (versions[-1] + 1) if versions else 1
-    return write_table(build(), f"{path}/version={nxt}", partition_by)
+    return write_table(build(), f"{path}/version={max(versions, default=0) + 1}", partition_by)
+
+
+def export_once(build, path: str, spark: SparkSession, schema: str, refresh: bool = False) -> DataFrame:
+    """Like :func:`materialize_once`, for a dataset that is kept as CSV with a header row and read with ``schema``."""
+    versions = _versions(spark, path)
+    if refresh or not versions:
+        versions.append(max(versions, default=0) + 1)
+        sink_csv(build(), f"{path}/version={versions[-1]}", compression=None)
+    return spark.read.csv(f"{path}/version={versions[-1]}", schema=schema, header=True)
 
 
 def sink_csv(df: DataFrame, path: str, compression: str | None = "gzip") -> str:

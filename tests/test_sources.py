@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from meridian.sources.files import (
-    files_without_rows, normalize_names, read_delimited, read_fixed_width, read_geojson, read_tsv, read_workbooks, read_yearly,
+    damaged_files, normalize_names, read_delimited, read_fixed_width, read_geojson, read_tsv, read_workbooks, read_yearly,
     read_zipped_csv, rejects, snake_case,
 )
 from meridian.sources.tables import materialize_once, sink_csv
@@ -97,11 +97,27 @@ def test_tolerant_read_skips_damaged_file(spark, scratch):
         fh.write(b"not gzip at all")  # made up for the test: a damaged archive
     df = read_delimited(spark, scratch, sep=";", schema=SCHEMA, tolerant=True)
     assert _rows(df) == sorted(EXPECTED[:2], key=repr)
-    assert [os.path.basename(r["path"]) for r in files_without_rows(spark, scratch).collect()] == ["b.csv.gz"]
+    assert [os.path.basename(r["path"]) for r in damaged_files(spark, scratch).collect()] == ["b.csv.gz"]
     with pytest.raises(Exception, match="b.csv.gz"):
         read_delimited(spark, scratch, sep=";", schema=SCHEMA).collect()
 
 
+def test_file_damaged_midway_is_named(spark, scratch):
+    """Made up for the test: an archive cut in half gives its first rows, and is reported."""
+    path = os.path.join(scratch, "long.csv.gz")
+    _write_text(path, [(f"row {i * 7919 % 100_003}", str(i), "1") for i in range(60_000)], ";")
+    with open(path, "rb") as fh:
+        data = fh.read()
+    with open(path, "wb") as fh:
+        fh.write(data[: len(data) // 2])
+    _write_text(os.path.join(scratch, "whole.csv.gz"), TEXT_ROWS, ";")
+    _write_text(os.path.join(scratch, "plain.csv"), TEXT_ROWS, ";")
+    open(os.path.join(scratch, "empty.csv"), "w").close()
+    assert 0 < read_delimited(spark, path, sep=";", tolerant=True).count() < 60_000
+    found = {os.path.basename(r["path"]): r["length"] for r in damaged_files(spark, scratch).collect()}
+    assert found == {"long.csv.gz": len(data) // 2}
+
+
 def _zip(path, members):
     with zipfile.ZipFile(path, "w") as zf:
         for name, text in members.items():
