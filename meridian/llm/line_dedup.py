@@ -1,10 +1,11 @@
 """Remove lines that occurred before, exactly or but for a word.
 
-Two lines are near if they become equal once at most one word is left out of each, so they differ by one word
-replaced, added, missing or moved. Every line is posted under its own hash and those of all its variants with one
-word left out, and lines that meet under a hash are near. Both hashes of 64 bits that a variant has must agree,
-which stands for comparing the words. Of lines that are equal or near, only the earliest is kept, by ``doc_id`` and
-place.
+Two lines are near if their edit distance in words is one: a word is replaced, added or missing. Every line is posted
+under its own hash and those of all its variants with one word left out, and lines that meet under a hash are
+compared. Both hashes of 64 bits that a variant has must agree, which stands for comparing the words. The distance
+follows from the places left out: a line that equals a variant has one word less, and variants must lack the same
+place, or else a word was moved, which takes two edits. Of lines that are equal or near, only the earliest is kept, by
+``doc_id`` and place.
 
 One change can't touch both halves of a line. So of longer lines, variants are made only if they begin or end, for
 about half their length, like another line. Variants are compared only if another line has them too. Tables of bits of
@@ -22,7 +23,7 @@ from meridian.llm.words import _BASE, lines_of, mix, slices, words_of
 from meridian.session import run_dir
 from meridian.sources.tables import read_table, write_table
 
-#: Shorter lines are only compared exactly: with a word left out, too little remains to call them near.
+#: The edit bound of a line: one word for this many, and never more than one. Shorter lines must be equal.
 MIN_NEAR_WORDS = 4
 #: Half of a shorter line is too common to rule anything out, so its variants are always made.
 MIN_HALVED_WORDS = 8
@@ -57,13 +58,13 @@ class _Lines:
     def _part(self, salt: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return self.sums[salt][end] - self.sums[salt][start]
 
-    def ends(self) -> np.ndarray:
-        """For each line long enough to be halved, four hashes of its first and last words.
+    def ends(self, lines: np.ndarray) -> np.ndarray:
+        """For each of ``lines``, four hashes of its first and last words.
 
         They cover the largest power of two that fits in half of the line, and in half of the line less one word,
         so lines with one word more or less have a length in common.
         """
-        low, high, counts = self.bounds[self.halved], self.bounds[self.halved + 1], self.counts[self.halved]
+        low, high, counts = self.bounds[lines], self.bounds[lines + 1], self.counts[lines]
         found = []
         for less in (1, 2):
             n = 1 << np.log2((counts - less) / 2).astype(np.int64)
@@ -71,8 +72,8 @@ class _Lines:
             found.append(mix(self._part(0, high - n, high) * self.inverse[counts - n] - n.astype(np.uint64)))
         return np.stack(found, axis=1) if len(counts) else np.zeros((0, 4), np.uint64)
 
-    def variants(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the chosen lines: line, hash and check of the line itself and of each variant without one word."""
+    def variants(self, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the chosen lines: line, place left out (-1 for none), hash and check of the line and of each variant."""
         counts = self.counts[chosen]
         inside = np.repeat(chosen_mask(len(self.low), chosen), self.counts)
         word, place = self.word[inside], self.places_in_line[inside]
@@ -87,7 +88,7 @@ class _Lines:
             last = np.repeat(firsts + counts - 1, counts)
             total = self._part(salt, self.bounds[chosen], self.bounds[chosen + 1])
             found.append(np.r_[total, up - here - base_up + down[last] - down])
-        return np.r_[chosen, line], *found
+        return np.r_[chosen, line], np.r_[np.full(len(chosen), -1), place], *found
 
 
 def chosen_mask(n: int, chosen: np.ndarray) -> np.ndarray:
@@ -119,15 +120,17 @@ def line_ends(texts: DataFrame) -> DataFrame:
     def read(batches):
         for batch in slices(batches):
             x = _Lines(batch.column("text"))
-            ends = x.ends()
-            found = np.unique(np.stack([ends.ravel(), np.repeat(x.whole[x.halved] >> np.uint64(33), 4)], axis=1), axis=0)
+            # Lines of one word less may be near a line that is halved.
+            lines = np.flatnonzero(x.counts >= MIN_HALVED_WORDS - 1)
+            ends = x.ends(lines)
+            found = np.unique(np.stack([ends.ravel(), np.repeat(x.whole[lines] >> np.uint64(33), 4)], axis=1), axis=0)
             yield _records(key=found[:, 0].copy(), line=found[:, 1].astype(np.int32))
 
     return texts.mapInArrow(read, "key long, line int")
 
 
-def _chosen_variants(x: _Lines, ends: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    marks = _marked(ends, x.ends().ravel()).reshape(-1, 4).any(axis=1)
+def _chosen_variants(x: _Lines, ends: bytes) -> tuple[np.ndarray, ...]:
+    marks = _marked(ends, x.ends(x.halved).ravel()).reshape(-1, 4).any(axis=1)
     return x.variants(np.sort(np.r_[x.short, x.halved[marks]]))
 
 
@@ -153,7 +156,7 @@ def variant_keys(texts: DataFrame, ends: bytes) -> DataFrame:
     def read(batches):
         for batch in slices(batches):
             x = _Lines(batch.column("text"))
-            line, key, _ = _chosen_variants(x, ends)
+            line, _, key, _ = _chosen_variants(x, ends)
             yield _records(key=key, line=(x.whole[line] >> np.uint64(33)).astype(np.int32))
 
     return texts.mapInArrow(read, "key long, line int")
@@ -165,11 +168,11 @@ def line_variants(texts: DataFrame, ends: bytes, keys: bytes) -> DataFrame:
     def read(batches):
         for batch in slices(batches):
             x = _Lines(batch.column("text"))
-            line, key, check = _chosen_variants(x, ends)
+            line, left_out, key, check = _chosen_variants(x, ends)
             k = _marked(keys, key)
-            yield _records(key=key[k], check=check[k], line=x.whole[line[k]])
+            yield _records(key=key[k], check=check[k], left_out=left_out[k].astype(np.int32), line=x.whole[line[k]])
 
-    return texts.mapInArrow(read, "key long, check long, line long").distinct()
+    return texts.mapInArrow(read, "key long, check long, left_out int, line long").distinct()
 
 
 def repeated_lines(docs: DataFrame, text_id: Column) -> DataFrame:
@@ -182,8 +185,15 @@ def repeated_lines(docs: DataFrame, text_id: Column) -> DataFrame:
     ends = shared_keys(line_ends(texts))
     variants = line_variants(texts, ends, shared_keys(variant_keys(texts, ends))).join(firsts.drop("n"), "line")
     variants = write_table(variants, run_dir(spark, "line-variants"))
-    groups = variants.groupBy("key", "check").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    near = variants.join(groups, ["key", "check"]).where("earliest < first").select("line").distinct()
+    # A word more or less: one line as it is, the other as a variant. A word replaced: variants that lack the same place.
+    sides = variants.groupBy("key", "check").agg(
+        F.min(F.when(F.col("left_out") < 0, F.col("first"))).alias("whole"), F.min(F.when(F.col("left_out") >= 0, F.col("first"))).alias("part"))
+    sides = write_table(sides.where("whole IS NOT NULL AND part IS NOT NULL"), run_dir(spark, "lines-and-variants"))
+    longer = variants.join(sides, ["key", "check"]).where(F.when(F.col("left_out") < 0, F.col("part")).otherwise(F.col("whole")) < F.col("first"))
+    places = variants.where("left_out >= 0").groupBy("key", "check", "left_out").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    places = write_table(places.drop("n"), run_dir(spark, "replaced-words"))
+    replaced = variants.join(places, ["key", "check", "left_out"]).where("earliest < first")
+    near = longer.select("line").union(replaced.select("line")).distinct()
     wanted = firsts.join(near.withColumn("near", F.lit(True)), "line", "left").where("n > 1 OR near")
     own = F.struct("doc_id", "text_id", "place").alias("own")
     again = lines.select("line", own).join(wanted, "line").where("near OR first < own")
@@ -200,13 +210,16 @@ def dedup_lines(docs: DataFrame, row_key: str | None = None) -> DataFrame:
     document of its own, and of rows with equal ids the one with the smaller key comes first.
     """
     text_id = F.col(row_key) if row_key else F.xxhash64("text")
-    found = repeated_lines(docs, text_id).select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"), F.col("places").alias("_places"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc_id")) & (text_id == F.col("_text_id"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_places", i))
-    text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    # Names that no column has, so that columns of any name pass through.
+    free = "_" * max(map(len, docs.columns))
+    own, own_text, places = (free + name for name in ("doc_id", "text_id", "places"))
+    found = repeated_lines(docs, text_id).toDF(own, own_text, places)
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(own)) & (text_id == F.col(own_text))
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(places, i))
+    text = F.when(F.col(places).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     joined = docs.join(found, same, "left")
     return joined.select(
-        *(text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "n_removed"), F.coalesce(F.size("_places"), F.lit(0)).alias("n_removed")
+        *(text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "n_removed"), F.coalesce(F.size(places), F.lit(0)).alias("n_removed")
     )
 
 

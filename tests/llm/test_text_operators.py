@@ -76,17 +76,24 @@ def test_near_duplicates(docs, rows, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def near(a: tuple, b: tuple) -> bool:
+    """Whether one word replaced, added or missing makes the lines equal."""
+    if min(len(a), len(b)) < 4 or abs(len(a) - len(b)) > 1:
+        return a == b
+    k = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return a[k + (len(a) >= len(b)) :] == b[k + (len(b) >= len(a)) :]
+
+
 def test_lines(docs, rows, nothing):
     known, gone, expected = {}, {}, {}
     for i, text, _ in rows:
         kept = []
         for line in (text or "").split("\n"):
             own = tuple(words(line))
-            forms = [own, *(own[:k] + own[k + 1 :] for k in range(len(own)))] if len(own) >= 4 else [own]
-            drop = bool(own) and (own in gone or any(f in known for f in forms))
+            drop = bool(own) and (own in gone or any(near(own, x) for x in known))
             if own and own not in gone:
                 gone[own] = drop
-                known.update(dict.fromkeys(forms))
+                known[own] = None
             if not drop:
                 kept.append(line)
         expected[i] = None if text is None else "\n".join(kept)
@@ -94,6 +101,22 @@ def test_lines(docs, rows, nothing):
     assert line_dedup.dedup_lines(nothing).count() == 0
 
 
+@pytest.mark.parametrize("n", [4, 7, 8, 9, 30])
+def test_one_edit_at_any_length(spark, n):
+    """Invented lines: one word replaced, added or missing is near at every length, a moved word or two edits never."""
+    line = [f"w{k}" for k in range(n)]
+    near_lines = [[*line[:k], "x", *line[k + 1 :]] for k in (0, n // 2, n - 1)] + [[*line[:k], "x", *line[k:]] for k in (0, n // 2, n)]
+    near_lines += [line[:k] + line[k + 1 :] for k in (0, n // 2, n - 1)] if n > 4 else []
+    far = [[*line[1:], line[0]], [line[n - 1], *line[: n - 1]], ["y", *line[1 : n - 1], "y"], [*line, "y", "y"]]
+    for others, removed in ((near_lines, 1), (far, 0)):
+        for other in others:
+            assert near(tuple(line), tuple(other)) == bool(removed)
+        pairs = [(2 * k + j, " ".join(f"{k}{w}" for w in text), "a", "b", 3) for k, other in enumerate(others) for j, text in enumerate((line, other))]
+        found = line_dedup.dedup_lines(spark.createDataFrame(pairs, "doc_id long, text string, _doc_id string, _places string, _text_id int"))
+        assert {r.doc_id: r.n_removed for r in found.collect()} == {i: removed * (i % 2) for i, *_ in pairs}
+        assert found.columns == ["doc_id", "text", "_doc_id", "_places", "_text_id", "n_removed"]
+
+
 def test_short_lines(spark):
     """Invented lines of one to seven words: copies go at any length, near copies from four words on."""
     texts = ["Les.\n\nAll rights reserved.\nread more about our news", "Les.\n\nAll rights  reserved.\nread more about the news\nAll rights waived."]
