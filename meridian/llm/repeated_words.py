@@ -148,13 +148,14 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     found = write_table(located_stretches(texts, _bit_table(shared_anchors(texts, window)), window), run_dir(spark, "word-stretches"))
     place = F.struct("doc_id", "text_id", "start")
     # Stored, so that Spark can split a join whose rows mostly have one key.
-    kinds = write_table(found.groupBy("anchor", "stretch").agg(F.min(place).alias("earliest"), F.count("*").alias("n")), run_dir(spark, "stretch-kinds"))
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    kinds = found.groupBy("anchor", "stretch").agg(F.min(place).alias("earliest"), F.count("*").alias("n"), F.first("hashes").alias("hashes"))
+    kinds = write_table(kinds, run_dir(spark, "stretch-kinds"))
     copied = kinds.where("n > 1").select("anchor", "stretch", "earliest")
     later = found.drop("hashes").join(copied, ["anchor", "stretch"]).where(place != F.col("earliest")).select("doc_id", "text_id", "start", "windows")
 
-    firsts = kinds.join(mixed, "anchor").select("anchor", "stretch", "earliest")
-    single = found.join(firsts, ["anchor", "stretch"]).where(place == F.col("earliest")).select("doc_id", "text_id", "start", F.posexplode("hashes").alias("skip", "hash"))
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    mixed = write_table(mixed, run_dir(spark, "mixed-anchors"))
+    single = kinds.join(mixed, "anchor").select("earliest.*", F.posexplode("hashes").alias("skip", "hash"))
     single = write_table(single.select("hash", "doc_id", "text_id", (F.col("start") + F.col("skip")).alias("start")).distinct(), run_dir(spark, "word-windows"))
     met = write_table(single.groupBy("hash").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1"), run_dir(spark, "shared-windows"))
     partly = single.join(met, "hash").where(place != F.col("earliest")).select("doc_id", "text_id", "start", F.lit(1).cast("long").alias("windows"))
