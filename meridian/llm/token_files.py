@@ -54,7 +54,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.orc(path)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    return rows.join(parts, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    # One row per file, whose number the shuffle partitions set; rows with all their ids aren't shuffled for it.
+    return rows.join(F.broadcast(parts), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def checksums(tokens: DataFrame) -> DataFrame:

@@ -19,6 +19,11 @@ from meridian.llm.words import hash_spans, text_bytes
 
 #: Words that a worker remembers before it starts afresh.
 CACHED_WORDS = 1_500_000
+#: New words that are encoded as one text.
+JOINED_WORDS = 50
+_BLANKS = " \t\n\v\f\r"
+#: Byte-level vocabularies write the blanks as these signs.
+_NO_BLANKS = {256 + ord(b): None for b in _BLANKS}
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -44,18 +49,45 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        #: Bytes of text that each token stands for, white space aside.
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token.removesuffix(suffix).translate(_NO_BLANKS))
         self._forget()
 
     def _forget(self) -> None:
         self.known = pd.Index(np.zeros(0, np.uint64))
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in a row, and the number of each text's."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())]
-        self.bounds = np.r_[self.bounds, self.bounds[-1] + np.cumsum(lengths)]
-        self.known = pd.Index(np.r_[self.known.to_numpy(), hashes])
+        return np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum()), lengths
+
+    def _joined_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_ids`, for ASCII words that begin with white space: many are encoded as one text.
+
+        The bytes that tokens stand for tell where each word ends. If they don't add up, words are encoded singly.
+        """
+        ids, _ = self._ids(["".join(words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)])
+        ends = np.cumsum(np.fromiter((len(w.strip(_BLANKS)) for w in words), np.int64, len(words)))
+        reached = np.cumsum(self.sizes[ids])
+        last = np.searchsorted(reached, ends)
+        if len(ids) and reached[-1] == ends[-1] and (reached[last] == ends).all() and last[-1] == len(ids) - 1:
+            return ids, np.diff(last, prepend=-1)
+        return self._ids(words)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        plain = np.fromiter((w.isascii() and w[0] in _BLANKS and w[-1] not in _BLANKS for w in words), bool, len(words))
+        for chosen, encode in ((plain, self._joined_ids), (~plain, self._ids)):
+            rows = np.flatnonzero(chosen)
+            ids, lengths = encode([words[i] for i in rows])
+            self.ids = np.r_[self.ids, ids]
+            self.bounds = np.r_[self.bounds, self.bounds[-1] + np.cumsum(lengths)]
+            self.known = pd.Index(np.r_[self.known.to_numpy(), hashes[rows]])
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, ``end_id`` after each text, and the bounds of each text's ids."""
