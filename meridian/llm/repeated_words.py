@@ -121,24 +121,24 @@ def shared_anchors(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     return texts.select("text").mapInArrow(read, "hash long").groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
 
 
-def located_stretches(texts: DataFrame, shared: bytes, window: int = WINDOW) -> DataFrame:
-    """Stretches with a shared anchor: their place, anchor, hash and windows."""
+def located_stretches(texts: DataFrame, wanted: bytes, window: int = WINDOW, windows: bool = False) -> DataFrame:
+    """Stretches with a wanted anchor: their place, anchor and hash, and on request the hashes of their ``windows``."""
+    schema = "doc_id long, text_id long, start long, windows long, anchor long, stretch long" + ", hashes array<long>" * windows
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            text, start, count, anchor, windows, bounds = _stretches(batch, window)
-            k = _marked(shared, anchor)
+            text, start, count, anchor, hashes, bounds = _stretches(batch, window)
+            k = _marked(wanted, anchor)
             # At most 20 windows hold one word, so the first and the last of them cover a stretch.
-            whole = mix(windows[bounds[k]] + mix(windows[bounds[k + 1] - 1] + count[k].astype(np.uint64)))
-            kept = np.repeat(np.isin(np.arange(len(text)), k), count)
+            whole = mix(hashes[bounds[k]] + mix(hashes[bounds[k + 1] - 1] + count[k].astype(np.uint64)))
             columns = [batch.column(c).take(pa.array(text[k])) for c in ("doc_id", "text_id")]
             columns += [pa.array(start[k]), pa.array(count[k]), pa.array(anchor[k].view(np.int64)), pa.array(whole.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, ragged(windows[kept].view(np.int64), np.r_[0, np.cumsum(count[k])], pa.int64())],
-                ["doc_id", "text_id", "start", "windows", "anchor", "stretch", "hashes"],
-            )
+            if windows:
+                kept = np.repeat(np.isin(np.arange(len(text)), k), count)
+                columns.append(ragged(hashes[kept].view(np.int64), np.r_[0, np.cumsum(count[k])], pa.int64()))
+            yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in schema.split(", ")])
 
-    return texts.mapInArrow(read, "doc_id long, text_id long, start long, windows long, anchor long, stretch long, hashes array<long>")
+    return texts.mapInArrow(read, schema)
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -148,14 +148,14 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     found = write_table(located_stretches(texts, _bit_table(shared_anchors(texts, window)), window), run_dir(spark, "word-stretches"))
     place = F.struct("doc_id", "text_id", "start")
     # Stored, so that Spark can split a join whose rows mostly have one key.
-    kinds = found.groupBy("anchor", "stretch").agg(F.min(place).alias("earliest"), F.count("*").alias("n"), F.first("hashes").alias("hashes"))
-    kinds = write_table(kinds, run_dir(spark, "stretch-kinds"))
+    kinds = write_table(found.groupBy("anchor", "stretch").agg(F.min(place).alias("earliest"), F.count("*").alias("n")), run_dir(spark, "stretch-kinds"))
     copied = kinds.where("n > 1").select("anchor", "stretch", "earliest")
-    later = found.drop("hashes").join(copied, ["anchor", "stretch"]).where(place != F.col("earliest")).select("doc_id", "text_id", "start", "windows")
+    later = found.join(copied, ["anchor", "stretch"]).where(place != F.col("earliest")).select("doc_id", "text_id", "start", "windows")
 
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    mixed = write_table(mixed, run_dir(spark, "mixed-anchors"))
-    single = kinds.join(mixed, "anchor").select("earliest.*", F.posexplode("hashes").alias("skip", "hash"))
+    # Texts are read once more for the windows of anchors with several kinds, which are few.
+    mixed = kinds.groupBy(F.col("anchor").alias("hash")).agg(F.count("*").alias("kinds")).where("kinds > 1")
+    firsts = located_stretches(texts, _bit_table(mixed), window, windows=True).join(kinds.drop("n"), ["anchor", "stretch"]).where(place == F.col("earliest"))
+    single = firsts.select("doc_id", "text_id", "start", F.posexplode("hashes").alias("skip", "hash"))
     single = write_table(single.select("hash", "doc_id", "text_id", (F.col("start") + F.col("skip")).alias("start")).distinct(), run_dir(spark, "word-windows"))
     met = write_table(single.groupBy("hash").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1"), run_dir(spark, "shared-windows"))
     partly = single.join(met, "hash").where(place != F.col("earliest")).select("doc_id", "text_id", "start", F.lit(1).cast("long").alias("windows"))
