@@ -252,7 +252,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text")
     located = write_table(located_stretches(texts, _bit_table(repeated_anchors(texts))), run_dir(spark, "stretches"))
-    kinds = located.groupBy("anchor", "stretch").agg(F.count("*").alias("n"))
+    # Stored, so that Spark can split the join below where most rows have one key.
+    kinds = write_table(located.groupBy("anchor", "stretch").agg(F.count("*").alias("n")), run_dir(spark, "stretch-kinds"))
     several = kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(F.col("anchor").alias("hash"))
     parts = write_table(stretch_texts(texts, _bit_table(several)), run_dir(spark, "stretch-texts"))
     copies = located.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select("doc_id", "text_id", "start", "strings")
