@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences, in stages that are each stored.
 
-Every stage works on the documents that the one before kept. A job that stops can start again from the last table.
+Every stage works on the documents that the one before kept. A job that stops goes on after its last stored stage if it
+is started again with the same ``work`` folder.
 The first stage gives each row a key of its own, by which later ones decide, since ids may be null or repeated.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,12 @@ from meridian.llm.near_duplicates import near_duplicates
 from meridian.llm.packing import pack_documents
 from meridian.llm.quality import keep_good
 from meridian.session import run_dir
-from meridian.sources.tables import read_table, write_table
+from meridian.sources.tables import materialize_once, read_table, write_table
 
 
 ROW_KEY = "_row_key"
+#: Words of a benchmark item that a document must hold to be dropped.
+LEAKED_WORDS = 8
 
 
 def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -58,9 +63,13 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def benchmark_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that agree with an item of the benchmark in :data:`LEAKED_WORDS` words and more.
+
+    Shorter items, such as one-word answers, stand in many texts by chance; ``find_leaks`` reports them all the same.
+    """
     docs = _keyed(spark, docs)
-    leaks = find_leaks(_by_key(docs), read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias(ROW_KEY))
+    leaks = find_leaks(_by_key(docs), read_table(spark, folder, "benchmark")).where(F.col("n_matched") >= LEAKED_WORDS)
+    leaks = leaks.select(F.col("doc_id").alias(ROW_KEY))
     return docs.join(leaks, ROW_KEY, "left_anti")
 
 
@@ -78,9 +87,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Take the documents in ``folder`` through all stages."""
+def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Take the documents in ``folder`` through all stages, each stored under ``work``, by default a new folder."""
+    work = work or run_dir(spark, "corpus")
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, folder), run_dir(spark, name.replace(" ", "-")))
+        docs = materialize_once(partial(stage, spark, docs, folder), f"{work}/{name.replace(' ', '-')}", spark)
     return docs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -14,50 +14,28 @@ from meridian.functions.text import is_token
 def profile_columns(df: DataFrame, samples: int = 4) -> DataFrame:
     """Per column in schema order: type, its smallest distinct values as text, counts.
 
-    The ``samples`` smallest distinct values are found in ``samples`` passes,
-    each one aggregate over all columns at once (the smallest value above
-    the previous pick), so every task only forwards one partial minimum per
-    column however many rows tie on a value. Distinct counts and the row
-    count come from one more aggregate.
+    One scan: every value is counted under its column's position, so repeats combine in each task. Both the
+    counts and the smallest values come from that one shuffled result, and of the latter a task forwards at most
+    ``samples`` for each column.
     """
-    spark = df.sparkSession
     fields = df.schema.fields
-    picks: list[list[str]] = [[] for _ in fields]
-    last: list = [None] * len(fields)
-    done = [False] * len(fields)
-    for _ in range(samples):
-        if all(done):
-            break
-        aggs = []
-        for i, f in enumerate(fields):
-            c = F.col(f"`{f.name}`")
-            if done[i]:
-                m = F.lit(None).cast(f.dataType)
-            elif last[i] is None:
-                m = F.min(c)
-            else:
-                m = F.min(F.when(c > F.lit(last[i]).cast(f.dataType), c))
-            aggs.append(m.alias(f"_m{i}"))
-        # Spark renders each value as text, so samples read as the column cast to string.
-        row = df.agg(*aggs).select(*[F.col(f"_m{i}").alias(f"_v{i}") for i in range(len(fields))],
-                                   *[F.col(f"_m{i}").cast("string").alias(f"_t{i}") for i in range(len(fields))]
-                                   ).first()
-        for i in range(len(fields)):
-            if done[i]:
-                continue
-            if row[f"_v{i}"] is None:
-                done[i] = True
-            else:
-                last[i] = row[f"_v{i}"]
-                picks[i].append(row[f"_t{i}"])
-    counts = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_distinct(F.col(f"`{f.name}`")).alias(f"_d{i}") for i, f in enumerate(fields)],
-    ).first()
-    rows = [(i + 1, f.name, f.dataType.simpleString(), picks[i],
-             int(counts[f"_d{i}"]), int(counts["_rows"])) for i, f in enumerate(fields)]
-    return spark.createDataFrame(rows, "position int, column_name string, type string, samples array<string>, "
-                                       "distinct_values bigint, rows bigint")
+    names = [f"_v{i}" for i in range(len(fields))]
+
+    def own(i: int) -> Column:
+        values = [(F.col(f"`{f.name}`") if i == k else F.lit(None).cast(f.dataType)).alias(names[k]) for k, f in enumerate(fields)]
+        return F.struct(F.lit(i + 1).alias("position"), *values)
+
+    values = df.select(F.inline(F.array(*[own(i) for i in range(len(fields))]))).groupBy("position", *names).agg(F.count(F.lit(1)).alias("_times"))
+    text = F.coalesce(*[F.col(n).cast("string") for n in names])
+    counts = values.groupBy("position").agg(F.sum("_times").alias("rows"), F.count(text).alias("distinct_values"))
+    # Only the position's own column isn't null, so ordering by all of them orders by its type. The condition needs the
+    # counts, so that Spark applies it after them and shuffles the values once for both results.
+    smallest = values.where(F.when(F.col("_times") > 0, text).isNotNull()).withColumn("_rank", F.row_number().over(Window.partitionBy("position").orderBy(*names)))
+    picked = smallest.where(F.col("_rank") <= samples).groupBy("position").agg(F.sort_array(F.collect_list(F.struct("_rank", text.alias("text")))).alias("_s"))
+    columns = df.sparkSession.createDataFrame([(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)], "position int, column_name string, type string")
+    whole = columns.join(counts, "position", "left").join(picked, "position", "left")
+    return whole.select("position", "column_name", "type", F.coalesce(F.col("_s.text"), F.array().cast("array<string>")).alias("samples"),
+                        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
 def audit_nulls(df: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ from meridian.operators.reshape import nest
 from meridian.operators.stats import rescale_min_max, standardize
 from meridian.plans import load_sql
 from meridian.operators.summaries import audit_nulls
-from meridian.session import checkpointed, run_dir
+from meridian.session import checkpointed, keyed_dir, run_dir
 from meridian.sources.tables import read_table, read_with_position, write_table
+from meridian.streaming.latest import keep_latest
 
 GRADES = ("A", "B", "C")
 INDICATORS = ("poverty", "rent_burden", "unemployment")
@@ -98,6 +99,45 @@ def grade_transitions(clean: DataFrame) -> DataFrame:
     return counts.select("district_id", "from_grade", "to_grade", "pairs", safe_div(F.col("pairs"), F.sum("pairs").over(start)).alias("share"), "median_days")
 
 
+def site_grades(rows: DataFrame) -> DataFrame:
+    """One row per site: its latest grade with the date of it, and the date of its latest inspection.
+
+    Both are largest values, so neither the order of rows nor repeats matter. Of several grades on one date, the worst
+    counts, which is the last letter.
+    """
+    date = parse_mdy("inspection_date")
+    date = F.when(date != F.lit("1900-01-01").cast("date"), date)
+    graded = F.when(date.isNotNull() & F.col("grade").isin(*GRADES), F.struct(date.alias("on"), "grade"))
+    return rows.groupBy("camis").agg(F.max(graded).alias("_g"), F.max(date).alias("last_inspection")).select(
+        "camis", F.col("_g.grade").alias("grade"), F.col("_g.on").alias("graded_on"), "last_inspection")
+
+
+def violation_recurrence(raw: DataFrame) -> DataFrame:
+    """How often a site cited for a violation is cited for it again at its next inspection, per violation code.
+
+    All dated inspections count, graded or not. ``base_share`` is the share citing the code among inspections that
+    follow an earlier one, to compare with. A site's history is one sorted array, bounded by its inspection dates.
+    """
+    dated = raw.select("camis", parse_mdy("inspection_date").alias("date"), "violation_code", (F.col("critical_flag") == "Critical").alias("critical"))
+    dated = dated.where(F.col("date") != F.lit("1900-01-01").cast("date"))
+    codes = dated.groupBy("camis", "date", "violation_code").agg(F.bool_or("critical").alias("critical"))
+    cited = F.collect_list(F.when(F.col("violation_code").isNotNull(), F.struct("violation_code", "critical"))).alias("cited")
+    visits = nest(codes.groupBy("camis", "date").agg(cited), ["camis"], "visits", ["date"])
+    nothing = F.array().cast("array<string>")
+    steps = visits.select(F.posexplode("visits").alias("place", "visit"), "visits").select(
+        F.posexplode_outer("visit.cited").alias("_n", "_code"), (F.col("place") > 0).alias("later"), (F.col("place") + 1 < F.size("visits")).alias("followed"),
+        F.coalesce(F.try_element_at("visits", F.col("place") + 2)["cited"]["violation_code"], nothing).alias("next"))
+    code = F.col("_code.violation_code")
+    counts = steps.groupBy(code.alias("violation_code")).agg(
+        F.count(F.lit(1)).alias("citations"), F.avg(F.coalesce(F.col("_code.critical"), F.lit(False)).cast("double")).alias("critical_share"),
+        F.count_if("followed").alias("followed"), F.count_if(F.array_contains("next", code)).alias("repeats"),
+        F.count_if("later").alias("_later"), F.count_if(F.col("later") & (F.coalesce("_n", F.lit(0)) == 0)).alias("_inspections"))
+    # One row per code: a short list.
+    shares = counts.withColumn("_inspections", F.sum("_inspections").over(Window.partitionBy(F.lit(0)))).where(F.col("violation_code").isNotNull())
+    return shares.select("violation_code", "citations", "critical_share", "followed", "repeats",
+                         safe_div("repeats", "followed").alias("repeat_share"), safe_div("_later", "_inspections").alias("base_share"))
+
+
 def model_districts(clean: DataFrame) -> DataFrame:
     """District rows with shares and the indicators standardised over these districts.
 
@@ -472,6 +512,17 @@ def grade_transitions_job(spark, folder):
     return grade_transitions(_clean(spark, folder))
 
 
+def violation_recurrence_job(spark, folder):
+    return violation_recurrence(read_table(spark, folder, "inspections"))
+
+
+def current_grades_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each site's current grade up to date from the inspection rows that have arrived since the last run."""
+    base = keyed_dir(spark, "site_grades", folder.rstrip("/"))
+    # A stream takes a single file only from a pattern; this one matches just the table, be it a file or a folder.
+    return keep_latest(spark, f"{folder.rstrip('/')}/inspections.parque[t]", site_grades, f"{base}/table", f"{base}/checkpoint")
+
+
 def equal_weight_index_job(spark, folder):
     return equal_weight_index(read_table(spark, folder, "district_profiles"))
 

@@ -10,7 +10,9 @@ import pandas as pd
 import pytest
 
 from meridian.plans import zones
+from meridian.plans.inspections import site_grades
 from meridian.streaming.ingest import ingest_files
+from meridian.streaming.latest import keep_latest
 
 
 @pytest.fixture()
@@ -114,3 +116,20 @@ def test_area_panel_is_built_once_per_input(spark):
     refreshed = sorted(tuple(r) for r in panel.load_area_panel_job(spark, folder, refresh=True).collect())
     assert refreshed == first
     assert len(_glob.glob(os.path.join(table, "version=*"))) == len(versions) + 1
+
+
+def test_current_grades_follow_new_files(spark, scratch):
+    """Invented rows: a later file changes one site, repeats another, and brings a third; a rerun changes nothing."""
+    source, table, checkpoint = (os.path.join(scratch, name) for name in ("rows", "table", "checkpoint"))
+    schema = "camis long, inspection_date string, grade string"
+    run = lambda: keep_latest(spark, source, site_grades, table, checkpoint)
+    rows = lambda df: sorted((r.camis, r.grade, str(r.graded_on), str(r.last_inspection)) for r in df.collect())
+    first = [(1, "02/01/2023", "A"), (1, "03/01/2022", "C"), (2, "01/01/1900", "A"), (2, "bad", "B")]
+    spark.createDataFrame(first, schema).write.parquet(source)
+    assert rows(run()) == [(1, "A", "2023-02-01", "2023-02-01"), (2, None, "None", "None")]
+    later = [(1, "05/01/2023", "Z"), (1, "02/01/2023", "B"), (1, "02/01/2023", "A"), (3, "12/31/2014", "C")]
+    spark.createDataFrame(later, schema).write.mode("append").parquet(source)
+    expected = [(1, "B", "2023-02-01", "2023-05-01"), (2, None, "None", "None"), (3, "C", "2014-12-31", "2014-12-31")]
+    assert rows(run()) == expected
+    versions = sorted(os.listdir(table))
+    assert rows(run()) == expected and sorted(os.listdir(table)) == versions

@@ -255,3 +255,11 @@ def test_constant_scores_and_indicators(spark):
         [(101, "a", 1.0, 2.0, 3.0), (102, "b", 2.0, 1.0, 3.0)], "id int, name string, poverty double, rent_burden double, unemployment double"
     )
     assert {r["index"] for r in I.equal_weight_index(profiles).collect()} == {50.0}
+
+
+def test_score_dip_groups_by_district_id(spark):
+    """Invented districts of one name stay apart, under their ids."""
+    rows = [(d, "Same Heights", "A", float(s)) for d in (101, 102) for s in range(4 + d % 2)] + [(None, None, "B", 3.0)]
+    clean = spark.createDataFrame(rows, "district_id int, district string, grade string, score double")
+    found = {(r.grouping, r.group): r.n for r in I.score_dip(clean, reps=20).collect()}
+    assert found == {("grade", "A"): 9, ("grade", "B"): 1, ("district", "101"): 5, ("district", "102"): 4}
