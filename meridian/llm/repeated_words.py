@@ -123,7 +123,7 @@ def shared_anchors(texts: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def located_stretches(texts: DataFrame, wanted: bytes, window: int = WINDOW, windows: bool = False) -> DataFrame:
     """Stretches with a wanted anchor: their place, anchor and hash, and on request the hashes of their ``windows``."""
-    schema = "doc_id long, text_id long, start long, windows long, anchor long, stretch long" + ", hashes array<long>" * windows
+    schema = "doc_id long, text_id int, start int, windows int, anchor long, stretch long" + ", hashes array<long>" * windows
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -132,7 +132,7 @@ def located_stretches(texts: DataFrame, wanted: bytes, window: int = WINDOW, win
             # At most 20 windows hold one word, so the first and the last of them cover a stretch.
             whole = mix(hashes[bounds[k]] + mix(hashes[bounds[k + 1] - 1] + count[k].astype(np.uint64)))
             columns = [batch.column(c).take(pa.array(text[k])) for c in ("doc_id", "text_id")]
-            columns += [pa.array(start[k]), pa.array(count[k]), pa.array(anchor[k].view(np.int64)), pa.array(whole.view(np.int64))]
+            columns += [pa.array(start[k].astype(np.int32)), pa.array(count[k].astype(np.int32)), pa.array(anchor[k].view(np.int64)), pa.array(whole.view(np.int64))]
             if windows:
                 kept = np.repeat(np.isin(np.arange(len(text)), k), count)
                 columns.append(ragged(hashes[kept].view(np.int64), np.r_[0, np.cumsum(count[k])], pa.int64()))
@@ -144,7 +144,8 @@ def located_stretches(texts: DataFrame, wanted: bytes, window: int = WINDOW, win
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """For each document, ranges (start, windows) of windows whose words also start earlier."""
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text")
+    # The short hash of the text tells rows with equal ids apart.
+    texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_id"), "text")
     found = write_table(located_stretches(texts, _bit_table(shared_anchors(texts, window)), window), run_dir(spark, "word-stretches"))
     place = F.struct("doc_id", "text_id", "start")
     # Stored, so that Spark can split a join whose rows mostly have one key.
@@ -158,7 +159,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     single = firsts.select("doc_id", "text_id", "start", F.posexplode("hashes").alias("skip", "hash"))
     single = write_table(single.select("hash", "doc_id", "text_id", (F.col("start") + F.col("skip")).alias("start")).distinct(), run_dir(spark, "word-windows"))
     met = write_table(single.groupBy("hash").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1"), run_dir(spark, "shared-windows"))
-    partly = single.join(met, "hash").where(place != F.col("earliest")).select("doc_id", "text_id", "start", F.lit(1).cast("long").alias("windows"))
+    partly = single.join(met, "hash").where(place != F.col("earliest")).select("doc_id", "text_id", "start", F.lit(1).alias("windows"))
     return later.union(partly).groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("start", "windows")).alias("ranges"))
 
 
@@ -193,7 +194,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             kept = [data[a : max(a, b - 1)].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words.counts), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_id"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.hash("text") == F.col("_text_id"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(ranges, same, "left").select("doc_id", "text", "ranges")
     return texts.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
