@@ -239,3 +239,25 @@ def test_passages_of_an_anchor_split_over_shards(spark, monkeypatch):
     expected = {i: len({k + j for k in range(301) if counts[t[k : k + 400]] > 1 for j in range(400)}) for i, t in enumerate(texts)}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in repeated_passages.remove_repeated(docs).collect()} == expected
+
+
+def test_pipeline_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
+    """A run that fails in its second stage and is started again does only that stage."""
+    spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    calls = []
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.where("doc_id = 2")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+    assert [tuple(r) for r in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").collect()] == [(2, "two")]
+    assert calls == ["first", "second", "second"]
