@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.numbers import round_half_even, safe_div
 from meridian.operators.cleaning import clean_strings
-from meridian.operators.ranking import flag_extreme, keep_extreme, overall
+from meridian.operators.ranking import flag_extreme, keep_extreme, overall, top_k
 from meridian.operators.summaries import audit_nulls
 from meridian.operators.joins import null_safe_join
 from meridian.operators.windows import longest_true_run, step_runs
@@ -149,6 +149,27 @@ def fast_starts(chart: DataFrame, first_n: int = 2) -> DataFrame:
     return hit.groupBy("show_title").agg(F.count(F.lit(1)).alias("markets"))
 
 
+def market_neighbours(chart: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` markets whose weekly lists are most like a market's own, ties kept: where its titles may work next.
+
+    A market gives a title as much weight as weeks in which it lists it. Two markets are as similar as the smaller of
+    their weights, summed over all titles, are to the larger. Markets are countries, so a title has few of them, and
+    pairs are summed map-side.
+    """
+    title = ["category", "show_title"]
+    weights = checkpointed(chart.where(F.col("show_title").isNotNull()).select("country_name", *title, "week").distinct()
+                           .groupBy("country_name", *title).agg(F.count(F.lit(1)).alias("weeks")))
+    totals = weights.groupBy("country_name").agg(F.sum("weeks").alias("total"))
+    other = weights.withColumnsRenamed({"country_name": "neighbour", "weeks": "other_weeks"})
+    common = weights.join(other, title).where(F.col("country_name") < F.col("neighbour")).groupBy("country_name", "neighbour").agg(
+        F.sum(F.least("weeks", "other_weeks")).alias("common"), F.count(F.lit(1)).alias("shared_titles"))
+    pairs = common.join(totals, "country_name").join(totals.withColumnsRenamed({"country_name": "neighbour", "total": "other_total"}), "neighbour")
+    similarity = safe_div("common", F.col("total") + F.col("other_total") - F.col("common"))
+    sides = F.array(F.struct("country_name", "neighbour"), F.struct(F.col("neighbour").alias("country_name"), F.col("country_name").alias("neighbour")))
+    both = pairs.select(F.explode(sides).alias("side"), similarity.alias("similarity"), "shared_titles").select("side.*", "similarity", "shared_titles")
+    return top_k(both, k, [F.col("similarity").desc()], by=["country_name"], rank_col="rank").withColumn("rank", F.col("rank").cast("int"))
+
+
 # --- global list -----------------------------------------------------------
 
 
@@ -240,6 +261,11 @@ def breakout_job(spark: SparkSession, folder: str) -> DataFrame:
     return breakout(_global(spark, folder), _country(spark, folder))
 
 
+def market_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
+    columns = read_table(spark, folder, "country_weekly").select("country_name", "category", "show_title", "week")
+    return market_neighbours(clean_strings(columns, trim=("country_name", "show_title"), token_cols=("show_title",)))
+
+
 def fast_starts_job(spark: SparkSession, folder: str) -> DataFrame:
     return fast_starts(_country(spark, folder))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.numbers import row_mean, safe_div
+from meridian.operators.effects import two_way_effect
 from meridian.operators.ranking import flag_extreme, keep_extreme, overall, overall_many, top_k
 from meridian.operators.stats import rescale_min_max
 from meridian.operators.windows import rolling_mean
@@ -197,6 +198,18 @@ def trend_screen(panel: DataFrame, growth: DataFrame) -> DataFrame:
         "geoid", "burden_slope", "h", "p")
 
 
+def supply_effect(panel: DataFrame, permits: DataFrame) -> DataFrame:
+    """Whether areas that permit more housing have a lower rent burden the year after.
+
+    The burden index is set against permits per 1,000 people in the calendar year before, with an effect for each
+    area and each year; errors are clustered by area.
+    """
+    before = panel.join(permits_by_year(permits), ["geoid", "year"]).select(
+        "geoid", (F.col("year") + 1).alias("year"), (safe_div("permits", "population") * 1000).alias("supply"))
+    rows = burden_rows(panel).select("geoid", "year", "burden_index").join(before, ["geoid", "year"]).dropna()
+    return two_way_effect(rows, "geoid", "year", "supply", "burden_index").withColumnRenamed("units", "areas")
+
+
 # --- jobs ----------------------------------------------------------------------
 
 
@@ -267,3 +280,7 @@ def growth_classes_job(spark, folder):
 
 def trend_screen_job(spark, folder):
     return trend_screen(area_panel(_est(spark, folder)), growth_rows(_est(spark, folder), _permits(spark, folder)))
+
+
+def supply_effect_job(spark, folder):
+    return supply_effect(area_panel(_est(spark, folder)), _permits(spark, folder))
