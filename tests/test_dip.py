@@ -67,3 +67,20 @@ def test_grouped_job_matches_direct_computation(spark):
     assert got["one"]["p_value"] > 0.05
     null = [uniform_dip(300, 20250101, r) for r in range(300)]
     assert got["one"]["p_value"] == pytest.approx(np.mean(np.array(null) >= dip_statistic(flat)))
+
+
+def test_groups_in_pieces_have_the_same_dip(spark):
+    rng = np.random.default_rng(21)
+    samples = {
+        "two": np.concatenate([rng.normal(0, 1, 400), rng.normal(5, 1, 300)]), "flat": rng.uniform(0, 1, 500),
+        "tied": np.round(np.concatenate([rng.normal(10, 3, 900), rng.normal(30, 3, 900)]), 1),
+        None: rng.exponential(size=350), "small": rng.integers(0, 9, 200).astype(float),
+    }
+    # "tied" has long runs at both ends and in the middle.
+    samples["tied"] = np.concatenate([samples["tied"], np.full(60, -5.0), np.full(80, 20.05), np.full(70, 60.0)])
+    df = spark.createDataFrame([(g, float(v)) for g, vs in samples.items() for v in vs], "g string, score double")
+    got = {r["g"]: r for r in dip_test(df, ["g"], "score", reps=20, task_values=40).collect()}
+    assert got.keys() == samples.keys()
+    for g, vs in samples.items():
+        assert got[g]["n"] == len(vs) and got[g]["dip"] == pytest.approx(dip_statistic(vs), abs=1e-12)
+        assert got[g]["p_value"] is not None
