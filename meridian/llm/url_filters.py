@@ -60,7 +60,8 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _rule_table(spark: SparkSession, rules: list[UrlRule]) -> DataFrame:
+def rule_table(spark: SparkSession, rules: list[UrlRule]) -> DataFrame:
+    """A short list of rules as a table; it becomes part of the query's plan, so keep long lists in a stored table."""
     rows = [
         F.struct(F.lit(r.name).alias("name"), F.lit(r.verdict).alias("rule_verdict"), F.lit(r.pattern).alias("pattern"), F.array(*map(F.lit, r.words)).alias("words"), F.lit(r.site).alias("site"))
         for r in rules
@@ -68,14 +69,17 @@ def _rule_table(spark: SparkSession, rules: list[UrlRule]) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def judge_urls(pages: DataFrame, site_rules: list[UrlRule] = SITE_RULES, pattern_rules: list[UrlRule] = PATTERN_RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Host, path, rule and verdict of every page.
 
+    ``rules`` may be any number of rows ``name``, ``rule_verdict``, ``pattern``, ``words`` and ``site``, which mean what they
+    do in :class:`UrlRule`; names are unique, and a rule without words never fits. By default the rules of this module apply.
     The longest site rule that fits decides. Without one, a page is blocked if any pattern rule fits, else allowed.
     Each distinct URL is judged once, so repeated URLs cost little. A null URL, or one without ``://``, has an
     empty host and path and fits no site rule.
     """
-    rules = _rule_table(pages.sparkSession, [*site_rules, *pattern_rules])
+    if rules is None:
+        rules = rule_table(pages.sparkSession, [*SITE_RULES, *PATTERN_RULES])
     urls = pages.where(F.col("url").isNotNull()).select("url").distinct()
     words = urls.select("url", F.explode(F.array_distinct(F.split(F.lower("url"), "[^a-z0-9]+"))).alias("word"))
     wanted = rules.select("name", F.explode("words").alias("word"))
