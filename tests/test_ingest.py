@@ -102,13 +102,12 @@ def test_area_panel_is_built_once_per_input(spark):
 
     from conftest import data_root
     from meridian.plans import panel
-    from meridian.session import input_fingerprint, shared_dir
+    from meridian.session import stable_dir
 
     folder = os.path.join(data_root(), "odd")
     first = sorted(tuple(r) for r in panel.load_area_panel_job(spark, folder).collect())
     inputs = [os.path.join(folder, t + ".parquet") for t in ("area_estimates", "housing_permits")]
-    table = os.path.join(shared_dir(spark).replace("file:", ""), "meridian", "area_panel",
-                         input_fingerprint(spark, inputs), "table")
+    table = os.path.join(stable_dir(spark, "area_panel", inputs, "meridian.plans.panel").replace("file:", ""), "table")
     versions = sorted(_glob.glob(os.path.join(table, "version=*")))
     again = sorted(tuple(r) for r in panel.load_area_panel_job(spark, folder).collect())
     assert again == first
