@@ -1,14 +1,15 @@
 """Find license texts in documents.
 
-Hashes of adjacent words are taken from every license template, two words for short templates and three for others,
-and kept in an inverted index. A document's hits in the index pick templates and places. There the template is aligned
-with the document word by word within a band, which gives the matched share and the span, and what is left on both
-sides is searched again.
+Hashes of adjacent words are taken from every license template, two words for short templates and three for others.
+Longer templates are winnowed: of neighbouring hashes only the least is a fingerprint. Fingerprints are kept in an
+inverted index, and a document's hits in it pick templates and places. There the template is aligned with the document
+word by word within a band, which gives the matched share and the span, and what is left on both sides is searched again.
 """
 
 from __future__ import annotations
 
 import pkgutil
+import re
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
@@ -22,7 +23,7 @@ from meridian.sources.tables import read_table
 
 #: Licenses whose full terms are in ``license_texts``.
 FULL_TEXTS = (
-    "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0",
+    "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0",
     "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "Unlicense",
 )
 _GNU = [
@@ -76,6 +77,9 @@ SHORT = 20
 #: How far, in words, an alignment may stray to either side of the hits.
 BAND = 8
 MIN_COVERAGE = 0.8
+#: Of this many hashes in a row, one at least is a fingerprint. If a fifth of 16 or more words are replaced, four words in
+#: a row are left somewhere. They hold two hashes of three words, so every such copy has a fingerprint of its template.
+WINDOW = 2
 SLOTS = 1 << 21
 #: A cell of an alignment packs its score, matches and first word.
 _SCORE, _MATCH = 1 << 42, 1 << 21
@@ -84,14 +88,23 @@ _SCORE, _MATCH = 1 << 42, 1 << 21
 def all_templates() -> list[tuple[str, str]]:
     """Notices, identifier lines of source files and full texts, by the name of their license."""
     names = sorted({*FULL_TEXTS, *(name for name, _ in NOTICES)})
-    full = [(name, pkgutil.get_data(__package__, f"license_texts/{name}.txt").decode()) for name in FULL_TEXTS]
-    return [*NOTICES, *((name, f"SPDX-License-Identifier: {name}") for name in names), *full]
+    full = {name: pkgutil.get_data(__package__, f"license_texts/{name}.txt").decode() for name in FULL_TEXTS}
+    # The terms of the Affero license are those of the general one under its own name, but for a section.
+    full["AGPL-3.0"] = re.sub(r"(?i)\bGNU(\s+)General\b", r"GNU\1Affero General", full["GPL-3.0"])
+    return [*NOTICES, *((name, f"SPDX-License-Identifier: {name}") for name in names), *full.items()]
+
+
+def winnow(grams: list[int], window: int = WINDOW) -> list[int]:
+    """Places of the fingerprints: in every ``window`` of neighbouring hashes, the rarest and then the least one."""
+    counts = Counter(grams)
+    spans = range(max(len(grams) - window + 1, min(len(grams), 1)))
+    return sorted({min(range(k, min(k + window, len(grams))), key=lambda i: (counts[grams[i]], grams[i], -i)) for k in spans})
 
 
 def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
     """Best local alignment with word ``i`` of the template near word ``i + shift``: matches, first and last word.
 
-    An equal word counts 2; a differing, missing or added one costs 1.
+    An equal word counts 2; a differing, missing or added one costs 1. Of equal sums, that with more matches is best.
     """
     across = np.arange(2 * band + 1)
     row, best, last = np.zeros(len(across), np.int64), 0, 0
@@ -107,7 +120,7 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tup
         cell = np.maximum.accumulate(cell + steps) - steps
         row = np.where(cell >= _SCORE, cell, 0)
         at = int(row.argmax())
-        if row[at] // _SCORE > best // _SCORE:
+        if row[at] // _MATCH > best // _MATCH:
             best, last = int(row[at]), first + at
     return best % _SCORE // _MATCH, best % _MATCH, last
 
@@ -180,14 +193,13 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
         short = b - a < SHORT
         values, full = grams[2 if short else 3]
         own = values[a:b][full[a:b]].tolist()
-        counts = Counter(own)
-        places = [k for k, gram in enumerate(own) if short or counts[gram] == 1]
+        places = range(len(own)) if short else winnow(own)
         for k in places:
             index[own[k]].append((number, k))
         wanted.append(hashes[a:b])
         name = name_hashes[names.bounds[number] : names.bounds[number + 1]]
         telling.append(np.intersect1d(name, hashes[a:b]) if short else name[:0])
-        # With a fifth of the words changed, two fifths of the triples remain.
+        # With a fifth of the words changed, about two fifths of the fingerprints remain.
         least.append(1 if short else max(1, len(places) // 10))
     slots = np.zeros(SLOTS, bool)
     slots[[x % SLOTS for x in index]] = True

@@ -186,7 +186,7 @@ def test_benchmark_and_licenses(spark, docs, rows, nothing):
 
 def test_license_notices_and_texts(spark):
     """Invented files with real license texts: each text is named, and notices in a row are each found."""
-    full = dict(licenses.all_templates()[-len(licenses.FULL_TEXTS) :])
+    full = dict(licenses.all_templates()[-len(licenses.FULL_TEXTS) - 1 :])
     changed = {name: " ".join(w if k % 12 else "changed" for k, w in enumerate(text.split())) for name, text in full.items()}
     gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
     credit = "Licensed under CC BY 4.0\n"
