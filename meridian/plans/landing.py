@@ -1,4 +1,4 @@
-"""Deliveries as they land: pages of plot boundaries and yearly permit reports, turned into tables."""
+"""Deliveries as they land: plot boundaries, permit reports, weekly lists and survey extracts, turned into tables."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from meridian.operators.joins import natural_join
 from meridian.operators.spatial import moved, planar_area, project_lcc, unproject_lcc
+from meridian.plans.charts import clean_country
+from meridian.plans.panel import MEASURES
 from meridian.session import run_dir, stable_dir
-from meridian.sources.files import field_at, geojson_features, multiline_records
+from meridian.sources.files import clean_and_type, damaged_files, field_at, geojson_features, multiline_records, read_tsv, read_yearly, rejects
 from meridian.sources.tables import export_once, read_table, write_table
 
 #: The reference system in feet; pages without one give degrees.
@@ -17,6 +20,11 @@ PLOT = StructType([StructField("area_id", StringType()), StructField("name", Str
 #: Heading lines of a permit report, and the columns that hold a record's area code and total.
 REPORT_HEADING, AREA_CODE, TOTAL_UNITS = 11, (5, 10), (48, 53)
 PERMITS = "cbsa bigint, new_housing_units_permitted int, year int"
+#: Columns of a weekly list of the markets, which its files head with words.
+MARKET_LIST = (
+    "country_name string, country_iso2 string, week date, category string, weekly_rank int, show_title string,"
+    " season_title string, cumulative_weeks_in_top_10 int")
+EXTRACT = "geoid bigint, name string, value double, year int"
 
 
 def boundary_features(pages: DataFrame) -> DataFrame:
@@ -56,6 +64,37 @@ def permits_of_reports(reports: DataFrame) -> DataFrame:
         .select("cbsa", "new_housing_units_permitted", F.col("year").cast("int"))
 
 
+def import_market_lists(spark: SparkSession, files: str) -> DataFrame:
+    """Load weekly lists of the markets from tab-separated files: one row per market, week, category and rank.
+
+    What is lost on the way is stored beside the table: ``rejected_rows`` hold text that isn't of its column's type,
+    and ``damaged_files`` names files that could be read in part only. A row with a market, week, category or rank
+    that can't be read has no place in a list and is left out; other unreadable fields are null. Text that means
+    "missing" is looked for in names and titles only, since NA is also a country's code.
+    """
+    base, columns = run_dir(spark, "market_lists"), StructType.fromDDL(MARKET_LIST)
+    text = read_tsv(spark, files, tokens=(), tolerant=True)
+    write_table(rejects(text, columns), f"{base}/rejected_rows")
+    write_table(damaged_files(spark, files), f"{base}/damaged_files")
+    rows = clean_and_type(text, columns, tokens=()).select(*columns.names)
+    return write_table(clean_country(rows.dropna(subset=["country_name", "week", "category", "weekly_rank"])), f"{base}/table")
+
+
+def panel_of_extracts(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
+    """Put survey extracts side by side: one row per area, name and year, with a column for each measure.
+
+    ``root`` has a folder for each measure with one CSV folder per year; only ``years`` are read (all by default). Of
+    repeated rows, the largest value counts. An area that one extract lacks has a null there. Each extract is reduced
+    to its keys before they meet.
+    """
+    panel = None
+    for measure in MEASURES:
+        extract = read_yearly(spark, f"{root}/{measure}", years, "value", measure, "csv", EXTRACT)
+        extract = extract.groupBy("geoid", "year", "name").agg(F.max(measure).alias(measure))
+        panel = extract if panel is None else natural_join(panel, extract)
+    return panel
+
+
 def load_boundaries_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the plots, and beside them the ids of pages that can't be read; return the plots."""
     base = run_dir(spark, "boundaries")

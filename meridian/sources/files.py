@@ -157,14 +157,14 @@ def read_tsv(spark: SparkSession, path: str | Sequence[str], **kwargs) -> DataFr
 
 
 def read_yearly(spark: SparkSession, root: str, years: Sequence[int] | None = None, value: str | None = None,
-                value_name: str | None = None, fmt: str = "parquet") -> DataFrame:
+                value_name: str | None = None, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
     """Stack yearly extracts stored under ``root/year=YYYY/``, reading only ``years`` (all by default).
 
     The year filter is on the partition column, so Spark lists and reads the
     wanted folders only. ``value`` may be renamed to ``value_name`` (for
-    example after the survey variable it holds).
+    example after the survey variable it holds). CSV extracts have a header row and need a ``schema``, the year included.
     """
-    df = spark.read.format(fmt).option("basePath", root).load(root)
+    df = spark.read.format(fmt).option("basePath", root).option("header", True).load(root, schema=schema)
     if years is not None:
         df = df.where(F.col("year").isin(*[int(y) for y in years]))
     if value and value_name:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import json
 import os
 
@@ -80,3 +81,44 @@ def test_permits_of_reports(spark, tmp_path):
     assert landing.load_permits_job(spark, str(tmp_path), refresh=True).inputFiles() != made.inputFiles()
     header = next(h for f in made.inputFiles() if (h := open(f.removeprefix("file://")).readline()))
     assert header == "cbsa,new_housing_units_permitted,year\n"
+
+
+def test_market_lists_from_files(spark, tmp_path):
+    """Made-up lists: a country whose code is NA, fields that can't be read, and a file that breaks off."""
+    heading = "Country Name\tCountry ISO2\tWeek\tCategory\tWeekly Rank\tShow Title\tSeason Title\tCumulative Weeks In Top 10"
+    rows = [
+        "Namibia\tNA\t2023-01-01\tFilms\t1\t Alpha \tN/A\t1",
+        "Namibia\tNA\t2023-01-01\tFilms\t1\t Alpha \tN/A\t1",
+        'Peru\tPE\t2023-01-01\tTV\t2\t"A ""quoted""\ttitle"\tSeason 2\tmany',
+        "Peru\tPE\tsoon\tTV\t3\tBeta\tSeason 1\t2",
+    ]
+    (tmp_path / "lists.tsv").write_text("\n".join([heading, *rows, ""]))
+    packed = gzip.compress("\n".join([heading, *(f"Chile\tCL\t2023-01-01\tTV\t{k}\t{k * 7919}\t{k}\t1" for k in range(50_000))]).encode())
+    (tmp_path / "cut.tsv.gz").write_bytes(packed[: len(packed) // 2])
+    got = landing.import_market_lists(spark, str(tmp_path))
+    assert sorted(tuple(r)[:2] + tuple(r)[3:] for r in got.where("country_name != 'Chile'").collect()) == [
+        ("Namibia", "NA", "Films", 1, "Alpha", None, 1), ("Peru", "PE", "TV", 2, 'A "quoted"\ttitle', "Season 2", None)]
+    assert 0 < got.where("country_name = 'Chile'").count() < 50_000
+    base = max(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/meridian/market_lists/*"), key=os.path.getmtime)
+    rejected = spark.read.parquet(f"{base}/rejected_rows").where("country_name = 'Peru'").collect()
+    assert sorted((r.show_title, r.failed_columns) for r in rejected) == [
+        ('A "quoted"\ttitle', ["cumulative_weeks_in_top_10"]), ("Beta", ["week"])]
+    assert [os.path.basename(r.path) for r in spark.read.parquet(f"{base}/damaged_files").collect()] == ["cut.tsv.gz"]
+
+
+def test_panel_of_extracts(spark, tmp_path):
+    """Made-up extracts: an area that one lacks, a repeated row, and a choice of years that reads no other folder."""
+    for measure in landing.MEASURES:
+        for year in (2010, 2011):
+            folder = tmp_path / measure / f"year={year}"
+            folder.mkdir(parents=True)
+            lines = ["geoid,name,value", f'1,"Alpha, AA",{year}.5', f'1,"Alpha, AA",{year}.5']
+            (folder / "part.csv").write_text("\n".join(lines + ['2,"Beta, BB",7'] * (measure == "monthly_rent")))
+    panel = landing.panel_of_extracts(spark, str(tmp_path))
+    assert panel.columns == ["geoid", "year", "name", *landing.MEASURES]
+    assert sorted(map(tuple, panel.collect()))[:2] == [(1, 2010, "Alpha, AA", *[2010.5] * 4), (1, 2011, "Alpha, AA", *[2011.5] * 4)]
+    assert sorted(map(tuple, panel.where("geoid = 2").collect())) == [(2, y, "Beta, BB", None, None, None, 7.0) for y in (2010, 2011)]
+    one = landing.panel_of_extracts(spark, str(tmp_path), [2011])
+    assert {r.year for r in one.collect()} == {2011}
+    assert "PartitionFilters: [isnotnull(year" in one._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
