@@ -34,7 +34,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``size`` bytes of text, so that arrays stay small."""
+    """Cut batches into runs of whole rows with about ``size`` bytes of text, so that arrays stay small.
+
+    Workers outlive their tasks, so memory that Arrow keeps for later is given back after each batch.
+    """
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
         row = 0
@@ -42,6 +45,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
             yield batch.slice(row, end - row)
             row = end
+        pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
