@@ -25,6 +25,8 @@ from meridian.sources.tables import read_table
 FIRST_YEAR, LAST_YEAR = 1979, 2025
 # Recession years (the rest are expansion years).
 RECESSION_YEARS = (1980, 1981, 1982, 1990, 1991, 2008, 2009, 2020)
+# Bootstrap replicates that one copy of a series' values serves.
+BLOCK_REPLICATES = 100
 
 
 def parse_levels(wide: DataFrame) -> DataFrame:
@@ -117,35 +119,40 @@ def largest_revisions(series: DataFrame, k: int = 10) -> DataFrame:
 
 
 def bootstrap_draws(sizes: DataFrame, reps: int, seed: int) -> DataFrame:
-    """``n`` drawn positions (``idx``, from 0) for each of ``reps`` replicates of every series in ``sizes``."""
+    """``n`` drawn positions (``idx``, from 0) for each of ``reps`` replicates of every series in ``sizes``.
+
+    Replicates are dealt over all tasks in blocks (``block``) before their draws are made; other columns are kept.
+    """
     tasks = sizes.sparkSession.sparkContext.defaultParallelism
-    replicates = sizes.select("series_id", "n", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep")) \
-        .repartition(tasks, "series_id", "rep")
-    draws = replicates.select("series_id", "rep", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("j"))
+    blocks = sizes.select("*", F.explode(F.sequence(F.lit(0), F.lit((reps - 1) // BLOCK_REPLICATES))).alias("block")) \
+        .repartition(tasks, "series_id", "block")
+    first = F.col("block") * BLOCK_REPLICATES
+    replicates = blocks.select("*", F.explode(F.sequence(first, F.least(first + BLOCK_REPLICATES, F.lit(reps)) - 1)).alias("rep"))
+    draws = replicates.select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("j"))
     h = F.xxhash64(F.lit(seed), F.col("series_id"), F.col("rep"), F.col("j"))
-    return draws.select("series_id", "rep", F.pmod(h, F.col("n")).alias("idx"))
+    return draws.withColumn("idx", F.pmod(h, F.col("n"))).drop("j")
 
 
 def bootstrap_mean_test(series: DataFrame, reps: int = 10_000, seed: int = 20240101) -> DataFrame:
     """Two-sided bootstrap test that the mean revision is zero.
 
     Values are recentred on zero; each replicate draws n indices with
-    replacement from a seeded hash of (series, replicate, draw), and the
-    draws join back to the values on (series, index). The draw table has
-    reps x n rows per series; replicates are dealt over all tasks before
-    their draws are made.
+    replacement from a seeded hash of (series, replicate, draw). A series'
+    values travel with its replicates as one array, in order of date, so the
+    reps x n draws are looked up where they are made and never stored, moved
+    or joined. A series without an id is not tested.
     """
-    rows = series.where(F.col("revision").isNotNull()).select("series_id", "date", "revision")
-    stats = rows.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"), F.avg("revision").alias("obs_mean"))
-    w = Window.partitionBy("series_id").orderBy("date")
-    values = rows.withColumn("idx", F.row_number().over(w) - 1).join(stats, "series_id") \
-        .select("series_id", "idx", (F.col("revision") - F.col("obs_mean")).alias("v"))
-    means = bootstrap_draws(stats, reps, seed).join(values, ["series_id", "idx"]).groupBy("series_id", "rep").agg(F.avg("v").alias("m"))
-    tails = means.join(stats, "series_id").groupBy("series_id").agg(
+    rows = series.where(F.col("revision").isNotNull())
+    stats = rows.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("revision").alias("obs_mean"), F.array_sort(F.collect_list(F.struct("date", "revision"))).alias("dated"))
+    values = stats.select("series_id", "n", "obs_mean", F.transform("dated", lambda x: x["revision"] - F.col("obs_mean")).alias("values"))
+    means = bootstrap_draws(values, reps, seed).groupBy("series_id", "n", "obs_mean", "block", "rep").agg(
+        F.avg(F.get("values", F.col("idx").cast("int"))).alias("m"))
+    tails = means.groupBy("series_id", "n", "obs_mean").agg(
         F.avg((F.col("m") >= F.col("obs_mean")).cast("double")).alias("_hi"),
         F.avg((F.col("m") <= F.col("obs_mean")).cast("double")).alias("_lo"))
-    return stats.join(tails, "series_id", "left").select(
-        "series_id", "n", "obs_mean", F.least(F.lit(1.0), 2.0 * F.least("_hi", "_lo")).alias("p_value"))
+    p_value = F.least(F.lit(1.0), 2.0 * F.least("_hi", "_lo"))
+    return tails.select("series_id", "n", "obs_mean", F.when(F.col("series_id").isNotNull(), p_value).alias("p_value"))
 
 
 def welch_test(series: DataFrame, recession_years=RECESSION_YEARS) -> DataFrame:

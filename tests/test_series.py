@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import re
 from html.parser import HTMLParser
@@ -232,3 +233,12 @@ def test_bootstrap_draws_are_spread(spark):
     draws = S.bootstrap_draws(sizes, 400, 1)
     parts = draws.groupBy(F.spark_partition_id()).count().collect()
     assert len(parts) > 1 and sum(r["count"] for r in parts) == 400 * 50
+
+
+def test_bootstrap_draws_stay_in_their_tasks(spark):
+    rows = [(name, datetime.date(1980 + i // 12, i % 12 + 1, 1), float(i % 7 - 3)) for name in "ab" for i in range(60)]
+    got = S.bootstrap_mean_test(spark.createDataFrame(rows, "series_id string, date date, revision double"), reps=500)
+    assert {r["n"] for r in got.collect()} == {60}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    # A join would send the draws, of which there are reps x n for each series, to the driver or to other tasks.
+    assert "Generate" in plan and "Join" not in plan
