@@ -34,7 +34,10 @@ MIN_MATCHES = 8
 #: How often sets are compared with one of a group's largest component before groups are compared in full.
 APPROACHES = 1
 #: Sets that are compared with each other in one piece.
-BLOCK_SETS = 256
+BLOCK_SETS = 1024
+#: Shingles by which two blocks are compared at a time.
+BLOCK_SHINGLES = 2048
+BOTH_SIDES = 2
 #: So many shingles count as common; the list is sent to all tasks.
 COMMON_SHINGLES = 50_000
 #: One set in so many is read to find common shingles. That decides the order of posting, not what is found.
@@ -178,11 +181,11 @@ def _block_links(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.n
     inside = [(i < len(common)) & (common[np.minimum(i, len(common) - 1)] == x) if len(common) else np.zeros(len(x), bool) for i, x in zip(at, both)]
     rows = [np.repeat(np.arange(len(side)), [len(x) for _, x in side])[k] for side, k in zip((left, right), inside)]
     at = [i[k] for i, k in zip(at, inside)]
-    for low in range(0, len(common), 8192):
+    for low in range(0, len(common), BLOCK_SHINGLES):
         parts = []
         for side, row, column in zip((left, right), rows, at):
-            part = np.zeros((len(side), min(8192, len(common) - low)), np.float32)
-            here = (column >= low) & (column < low + 8192)
+            part = np.zeros((len(side), min(BLOCK_SHINGLES, len(common) - low)), np.float32)
+            here = (column >= low) & (column < low + BLOCK_SHINGLES)
             part[row[here], column[here] - low] = 1
             parts.append(part)
         shared += parts[0] @ parts[1].T
@@ -206,7 +209,8 @@ def _block_links(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.n
 def _across(mixed: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) of sets outside a largest component with all sets that meet in its groups.
 
-    Both sides are cut into blocks of about BLOCK_SETS, and each pair of blocks is compared in one piece.
+    Both sides are cut into blocks of about BLOCK_SETS, and each pair of blocks is compared in one piece. Where one
+    block holds all sets, each is sent once and those outside the largest component stand on both sides.
     """
     met = mixed.groupBy("largest", "set_id").agg(F.min("component").alias("component"))
     outside = met.where("component != largest").select("largest", "set_id")
@@ -215,8 +219,9 @@ def _across(mixed: DataFrame, sets: DataFrame) -> DataFrame:
     )
     block = lambda n: F.pmod(F.xxhash64("set_id"), n).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    left = outside.join(counts, "largest").select("largest", block("n_outside").alias("i"), every(F.col("n")).alias("j"), F.lit(0).alias("side"), "set_id")
-    right = met.join(counts, "largest").select("largest", every(F.col("n_outside")).alias("i"), block("n").alias("j"), F.lit(1).alias("side"), "set_id")
+    left = outside.join(counts.where("n > 1"), "largest").select("largest", block("n_outside").alias("i"), every(F.col("n")).alias("j"), F.lit(0).alias("side"), "set_id")
+    side = F.when((F.col("n") == 1) & (F.col("component") != F.col("largest")), BOTH_SIDES).otherwise(1)
+    right = met.join(counts, "largest").select("largest", every(F.col("n_outside")).alias("i"), block("n").alias("j"), side.alias("side"), "set_id")
     keys = ["largest", "i", "j"]
 
     def compare(batches):
@@ -227,7 +232,8 @@ def _across(mixed: DataFrame, sets: DataFrame) -> DataFrame:
                 if key != current:
                     links += _block_links(*sides) if all(sides) else []
                     current, sides = key, ([], [])
-                sides[side].append((name, values.values.to_numpy()))
+                for chosen in (0, 1) if side == BOTH_SIDES else (side,):
+                    sides[chosen].append((name, values.values.to_numpy()))
             yield _pairs(links)
         yield _pairs(_block_links(*sides) if all(sides) else [])
 

@@ -26,7 +26,9 @@ def components(links: DataFrame) -> DataFrame:
     together cost little more than the first. Turns are stored, so a lost executor costs one.
     """
     spark = links.sparkSession
-    edges = write_table(links.select("a", "b").union(links.select("b", "a")).distinct(), run_dir(spark, "links"))
+    # Both directions come from one pass, since finding the links may be costly.
+    both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    edges = write_table(both.distinct(), run_dir(spark, "links"))
     turns = []
     while not turns or not edges.isEmpty():
         merged = write_table(_merged(edges, len(turns)), run_dir(spark, "merged"))

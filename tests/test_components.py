@@ -27,3 +27,16 @@ def test_long_chain_takes_few_steps(spark, monkeypatch):
 
 def test_no_links(spark):
     assert C.components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
+def test_links_are_found_once(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            found.add(batch.num_rows)
+            yield batch
+
+    links = spark.createDataFrame([(i, i + 1) for i in range(0, 40, 2)], "a long, b long").mapInArrow(count, "a long, b long")
+    assert C.components(links).count() == 40
+    assert found.value == 20
