@@ -37,8 +37,10 @@ def word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     solid = (data > 32) & (data != 127)
     for back, leads in ((1, (0xC2,)), (2, (0xE1, 0xE2, 0xE3))):  # first bytes of all other white space
         solid[back:] &= ~np.isin(data[: len(data) - back], leads)
-    cuts = np.flatnonzero(blank[1:] & solid[:-1]) + 1
-    return np.union1d(cuts, bounds[:-1][np.diff(bounds) > 0])
+    cut = np.zeros(len(data), bool)
+    cut[1:] = blank[1:] & solid[:-1]
+    cut[bounds[:-1][np.diff(bounds) > 0]] = True
+    return np.flatnonzero(cut)
 
 
 class Encoder:
