Benchmark search stores and shuffles only texts that share words with an item

Symptom: op10_benchmark_decontamination shuffled 717 MB for 0.51 GB of documents, nearly all of it text without any benchmark passage.
Evidence: 341,642 stretches of text were stored and shuffled with their words, but the join with benchmark items left only 7,061 pairs. The first lookup used 22 of a hash's 64 bits, so most documents passed it by chance.
Fix: The lookup now tests three parts of each hash, in three tables of fixed size, before a stretch is stored. Every true match still passes, so results are the same.
Effect: at 0.6 GB of input CPU 425 -> 310 s, shuffle 0.79 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.62 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 34 -> 46 MB; at 6 GB of input CPU 1683 -> 1207 s, shuffle 7.92 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 13.87 -> 6.14 GB, longest task 44 -> 35 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 279 -> 252 s, shuffle 0.24 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 36 -> 42 MB.

@@ -24,8 +24,11 @@ SPAN = 8
 MIN_MATCHED = 13
 #: What a differing word costs against an equal one: stretches agree in over three of four words.
 MISMATCH = -3
-#: Seeds are first looked up in a table of so many bits; it is sent to all tasks and never grows.
+#: Hashes are first looked up in tables of so many bits, one for each part of a hash; they are sent to all tasks and
+#: never grow.
 SLOTS = 1 << 22
+#: Where the parts of a hash begin. A hash that only looks like one of the benchmark's seldom agrees in every part.
+PARTS = (0, 21, 42)
 
 
 def _seeds(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +45,24 @@ def _seeds(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.tile(places, len(MASKS)), np.concatenate(found)
 
 
+def _part_tables(hashes: DataFrame) -> np.ndarray:
+    """For each part, a row of bits that marks its values in the only column of ``hashes``."""
+    column = hashes.columns[0]
+    slots = [F.shiftrightunsigned(column, start).bitwiseAND(SLOTS - 1) + k * SLOTS for k, start in enumerate(PARTS)]
+    marked = np.zeros(len(PARTS) * SLOTS, bool)
+    marked[hashes.select(F.explode(F.array(*slots)).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    return np.packbits(marked.reshape(len(PARTS), SLOTS), axis=1)
+
+
+def _look_up(places: np.ndarray, hashes: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keep hashes of which every part is marked, and their places."""
+    for start, table in zip(PARTS, tables):
+        marked = np.unpackbits(table).view(bool)
+        hit = marked[(hashes >> np.uint64(start)) & np.uint64(SLOTS - 1)]
+        places, hashes = places[hit], hashes[hit]
+    return places, hashes
+
+
 def _normal_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = words_of(column, lower=True, punctuation=False)
     return words.hashes(), words.bounds
@@ -67,17 +88,15 @@ def benchmark_words(benchmark: DataFrame) -> DataFrame:
     return items.mapInArrow(hashed, "item long, item_id long, item_words array<long>, places array<long>, seeds array<long>")
 
 
-def _regions(docs: DataFrame, slots: bytes, reach: int) -> DataFrame:
+def _regions(docs: DataFrame, tables: np.ndarray, reach: int) -> DataFrame:
     """Stretches of documents around possible seeds of the benchmark, ``reach`` words to either side."""
 
     def look_up(batches):
-        marked = np.unpackbits(np.frombuffer(slots, np.uint8)).astype(bool)
         for batch in slices(batches):
             hashes, bounds = _normal_words(batch.column("text"))
-            places, seeds = _seeds(hashes, bounds)
-            hit = np.flatnonzero(marked[seeds & np.uint64(SLOTS - 1)])
-            hit = hit[np.argsort(places[hit], kind="stable")]
-            places, seeds = places[hit], seeds[hit].view(np.int64)
+            places, seeds = _look_up(*_seeds(hashes, bounds), tables)
+            order = np.argsort(places, kind="stable")
+            places, seeds = places[order], seeds[order].view(np.int64)
             owners = np.searchsorted(bounds, places, "right") - 1
             low = np.maximum(places - reach, bounds[owners])
             high = np.minimum(places + SPAN + reach, bounds[owners + 1])
@@ -116,19 +135,16 @@ def _short_items(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataF
 
     short = items.where(F.size("item_words").isin(lengths)).select("item_id", "item_words").mapInArrow(hashed, "item_id long, n_words long, whole long")
     short = write_table(short, run_dir(docs.sparkSession, "short-items"))
-    marked = np.zeros(SLOTS, bool)
-    marked[short.select(F.col("whole").bitwiseAND(SLOTS - 1).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    slots = np.packbits(marked).tobytes()
+    tables = _part_tables(short.select("whole"))
 
     def look_up(batches):
-        marked = np.unpackbits(np.frombuffer(slots, np.uint8)).astype(bool)
         for batch in slices(batches):
             hashes, bounds = _normal_words(batch.column("text"))
             for n in lengths:
                 found, enough = ngrams(hashes, bounds, n)
-                places = np.flatnonzero(enough & marked[found & np.uint64(SLOTS - 1)])
+                places, whole = _look_up(np.flatnonzero(enough), found[enough], tables)
                 owners = np.searchsorted(bounds, places, "right") - 1
-                columns = [batch.column("doc_id").take(pa.array(owners)), pa.array(places - bounds[owners]), pa.array(np.full(len(places), n)), pa.array(found[places].view(np.int64))]
+                columns = [batch.column("doc_id").take(pa.array(owners)), pa.array(places - bounds[owners]), pa.array(np.full(len(places), n)), pa.array(whole.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "doc_word", "n_words", "whole"])
 
     copies = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look_up, "doc_id long, doc_word long, n_words long, whole long")
@@ -156,13 +172,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     items = write_table(benchmark_words(benchmark), run_dir(spark, "benchmark-words"))
     seeds = items.select("item", F.inline(F.arrays_zip("places", "seeds")).alias("item_place", "seed"))
-    used = seeds.select(F.col("seed").bitwiseAND(SLOTS - 1).alias("slot")).distinct()
-    marked = np.zeros(SLOTS, bool)
-    marked[used.toPandas()["slot"].to_numpy(np.int64)] = True
     n_words = F.size("item_words")
     reach, lengths = items.agg(F.max(n_words), F.collect_set(F.when(n_words.between(1, SPAN - 1), n_words))).first()
     reach = reach or 0
-    regions = _regions(docs, np.packbits(marked).tobytes(), reach).withColumn("region", F.monotonically_increasing_id())
+    regions = _regions(docs, _part_tables(seeds.select("seed")), reach).withColumn("region", F.monotonically_increasing_id())
     regions = write_table(regions, run_dir(spark, "benchmark-regions"))
     pairs = (
         regions.select("region", F.inline(F.arrays_zip("places", "seeds")).alias("place", "seed"))

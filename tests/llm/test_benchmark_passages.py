@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from meridian.llm import benchmark_leaks
 from meridian.llm.benchmark_leaks import MIN_MATCHED, best_stretch, find_leaks
 
 
@@ -46,3 +47,34 @@ def test_planted_passages(spark):
     expected = laid_everywhere(docs, items)
     assert len(expected) > 30
     assert {(r.doc_id, r.item_id, r.doc_word, r.n_words, r.n_matched) for r in got.collect()} == expected
+
+
+def test_unrelated_texts_are_not_compared(spark, monkeypatch):
+    """Made-up texts: only the few that hold a part of an item are stored for the comparison."""
+    rng = random.Random(4)
+    fresh = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    items = [(i, fresh(60)) for i in range(100)]
+    docs = [(d, f"{fresh(150)} {items[d][1] if d < 5 else fresh(60)} {fresh(150)}") for d in range(100)]
+    stored = {}
+
+    def write_table(df, path):
+        stored[path.split("/")[-2]] = table = original(df, path)
+        return table
+
+    original = benchmark_leaks.write_table
+    monkeypatch.setattr(benchmark_leaks, "write_table", write_table)
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.n_matched) for r in found.collect()) == [(d, d, 60) for d in range(5)]
+    assert sorted(r.doc_id for r in stored["benchmark-regions"].collect()) == [0, 1, 2, 3, 4]
+
+
+def test_null_and_repeated_rows(spark):
+    """Made-up rows: each row with a passage is reported, whatever its id; an item that is stored twice counts once."""
+    long, short = " ".join(f"w{k}" for k in range(20)), "just four short words"
+    docs = [(None, long), (1, long), (1, long), (1, short), (None, short), (2, None), (3, ""), (None, None), (4, "something else")]
+    items = [(7, long), (7, long), (None, long), (8, short), (8, short), (9, None), (None, ""), (None, None)]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = sorted((tuple(r) for r in find_leaks(docs, items).collect()), key=str)
+    rows = [(d, i, 0, 0, 20, 20) for d in (None, 1, 1) for i in (None, 7)] + [(d, 8, 0, 0, 4, 4) for d in (None, 1)]
+    assert found == sorted(rows, key=str)
+    assert find_leaks(docs, items.limit(0)).count() == 0 and find_leaks(docs.limit(0), items).count() == 0
